@@ -12,44 +12,11 @@ def utf16_length(text: Column) -> Column:
 
 
 def java_double_text(value: Column) -> Column:
-    """A double written the way the JVM prints it.
+    """A number written as the JVM writes a double (``Double.toString``).
 
     Shortest round-trip digits with at least one decimal; plain notation for
     magnitudes in [1e-3, 1e7) and computerized scientific notation
     (``1.2E7``, ``5.0E-4``) outside it; ``NaN``, ``Infinity``, ``0.0``.
-
-    Spark's own cast already yields the shortest digits but chooses between
-    plain and scientific notation by length, so the digits and the decimal
-    exponent are read from it and laid out again.
+    Java's formatter prints a boxed double with ``%s`` in exactly that form.
     """
-    text = F.abs(value).cast("string")
-    scientific = text.contains("E")
-    mantissa = F.substring_index(text, "E", 1)
-    int_part = F.substring_index(text, ".", 1)
-    frac_part = F.substring_index(text, ".", -1)
-    leading_zeros = F.length(F.regexp_extract(frac_part, r"^0*", 0))
-    raw_digits = F.when(scientific, F.regexp_replace(mantissa, r"\.", "")).when(
-        int_part != "0", F.concat(int_part, frac_part)).otherwise(
-        F.regexp_replace(frac_part, r"^0+", ""))
-    digits = F.regexp_replace(raw_digits, r"0+$", "")
-    exponent = F.when(scientific, F.substring_index(text, "E", -1).cast("int")).when(
-        int_part != "0", F.length(int_part) - 1).otherwise(-(leading_zeros + 1))
-    rest = F.substr(digits, F.lit(2), F.lit(1 << 20))
-    plain_big = F.concat(
-        F.rpad(F.substr(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0")),
-        F.lit("."),
-        F.coalesce(F.nullif(F.substr(digits, exponent + 2, F.lit(1 << 20)), F.lit("")),
-                   F.lit("0")))
-    plain_small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    sci = F.concat(F.substr(digits, F.lit(1), F.lit(1)), F.lit("."),
-                   F.coalesce(F.nullif(rest, F.lit("")), F.lit("0")), F.lit("E"),
-                   exponent.cast("string"))
-    body = F.when(exponent.between(0, 6), plain_big).when(
-        exponent.between(-3, -1), plain_small).otherwise(sci)
-    signed = F.concat(F.when(value < 0, F.lit("-")).otherwise(F.lit("")), body)
-    return (F.when(value.isNull(), F.lit(None).cast("string"))
-            .when(F.isnan(value), F.lit("NaN"))
-            .when(value == float("inf"), F.lit("Infinity"))
-            .when(value == float("-inf"), F.lit("-Infinity"))
-            .when(value == 0, value.cast("string"))
-            .otherwise(signed))
+    return F.format_string("%s", value.cast("double"))

@@ -18,8 +18,7 @@ def key_text(name: str):
 
 def report_lines(report: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``line``: the keys, then the nine measures as doubles, comma-separated."""
-    parts = [key_text(k) for k in keys]
-    parts += [java_double_text(F.col(m).cast("double")) for m in MEASURES]
+    parts = [key_text(k) for k in keys] + [java_double_text(F.col(m)) for m in MEASURES]
     return report.withColumn("line", F.concat_ws(",", *parts))
 
 

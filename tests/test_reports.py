@@ -77,3 +77,27 @@ def test_hand_built_funnel_rows(spark):
     assert tuple(strict)[1:] == (3, 2, 1, 3, 1, 1, 1, 4.5, 8.5)
     inclusive = kpi_report(df, ["k"], rules="inclusive").first()
     assert tuple(inclusive)[1:] == (4, 3, 1, 3, 2, 1, 1, 4.5, 8.5)
+
+
+def test_double_text_form(spark):
+    from adlens.functions.text import java_double_text
+    vals = [3.0, 1982.91, 1.2e7, 0.0005, 0.001, 123456789.123, 0.0, float("nan"),
+            float("inf"), 1234567.0]
+    want = ["3.0", "1982.91", "1.2E7", "5.0E-4", "0.001", "1.23456789123E8", "0.0", "NaN",
+            "Infinity", "1234567.0"]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    assert [r.t for r in df.select(java_double_text(F.col("v")).alias("t")).collect()] == want
+
+
+def test_report_lines_text(spark, sf_small, tmp_out):
+    lines = reports.kpi_report_lines(spark, sf_small, out_dir=tmp_out)
+    row = reports.region_report(spark, sf_small, out_dir=f"{tmp_out}/again").orderBy(
+        "provincename", "cityname").first()
+    line = lines.where((F.col("provincename") == row.provincename)
+                       & (F.col("cityname") == row.cityname)).first().line
+    parts = line.split(",")
+    assert parts[0] == row.provincename and parts[1] == row.cityname
+    assert [float(x) for x in parts[2:9]] == [float(row[m]) for m in
+                                              ["raw_requests", "valid_requests", "ad_requests",
+                                               "bids", "wins", "impressions", "clicks"]]
+    assert all("." in x or "E" in x for x in parts[2:])
