@@ -81,3 +81,22 @@ def lookup_areas(events: DataFrame, cells: DataFrame) -> DataFrame:
 def area_names(areas: Column) -> Column:
     """The non-empty names of a comma-joined areas text (empty array for NULL)."""
     return F.filter(F.split(F.coalesce(areas, F.lit("")), ",", -1), lambda n: n != "")
+
+
+def resolve_cells(cells: DataFrame, replies: DataFrame) -> DataFrame:
+    """Business areas of every known cell, for lookups by events not yet seen.
+
+    A cell keeps its non-empty cached areas; otherwise it takes the non-empty
+    reply smallest by ``(long, lat, areas)`` among the replies in the cell.
+    For every cell an event falls in, this equals the cache after
+    ``refresh_cache``, which is what lets a stream tag events as they come.
+    """
+    filled = cells.where(F.col("areas") != "").select("geohash", "areas")
+    candidates = (extract_business_areas(replies)
+                  .where(F.col("areas").isNotNull() & (F.col("areas") != ""))
+                  .withColumn("geohash", geohash6(F.col("long"), F.col("lat")))
+                  .where(F.col("geohash").isNotNull())
+                  .join(filled.select("geohash"), "geohash", "left_anti"))
+    resolved = (candidates.groupBy("geohash")
+                .agg(F.min(F.struct("long", "lat", "areas")).getField("areas").alias("areas")))
+    return filled.unionByName(resolved)

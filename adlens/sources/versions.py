@@ -1,0 +1,44 @@
+"""Tables kept as numbered versions, one folder per version (``v=<n>``).
+
+A streaming job writes version ``n`` from version ``n - 1`` and the n-th
+micro-batch, so replaying a batch after a restart rewrites the same version
+from the same inputs instead of applying the batch twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v={version}"
+
+
+def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    """The highest version number under ``root`` (below ``below`` if given)."""
+    try:
+        versions = spark.read.parquet(root).select("v").distinct()
+    except AnalysisException:
+        return None
+    if below is not None:
+        versions = versions.where(F.col("v") < below)
+    row = versions.agg(F.max("v")).first()
+    return None if row is None else row[0]
+
+
+def read_version(spark: SparkSession, root: str, version: int | None, schema: str
+                 ) -> DataFrame:
+    """The rows of one version, or an empty frame with ``schema`` when there is none."""
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(version_path(root, version))
+
+
+def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    return read_version(spark, root, latest_version(spark, root), schema)
+
+
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    df.write.mode("overwrite").parquet(version_path(root, version))
