@@ -11,9 +11,9 @@ from adlens.operators.approx import approx_distinct, approx_quantiles, top_token
 from adlens.operators.identity import identified_events
 from adlens.operators.lookups import backfill_app_name
 from adlens.operators.tags import keyword_tag_rows
+from adlens.plans.lookups import stop_list
 from adlens.plans.reports import published_lookup
-from adlens.sources.dictionaries import load_stopwords
-from adlens.sources.tables import AD_EVENTS, STOP_WORDS, read_table
+from adlens.sources.tables import AD_EVENTS, read_table
 
 TOP_KEYWORDS = 100
 
@@ -62,6 +62,6 @@ def approx_winprice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most frequent kept keyword tokens of the whole log."""
     rows = keyword_tag_rows(read_table(spark, data_dir, AD_EVENTS),
-                            load_stopwords(read_table(spark, data_dir, STOP_WORDS)), keep=())
+                            stop_list(spark, data_dir), keep=())
     tokens = rows.select(F.substring(F.col("tag"), 2, 1 << 20).alias("token"))
     return top_tokens(tokens, "token", TOP_KEYWORDS)

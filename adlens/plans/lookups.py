@@ -61,6 +61,11 @@ def load_app_dict(spark: SparkSession, data_dir: str) -> DataFrame:
     return app_dictionary(spark, data_dir)
 
 
+def stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stop words for filtering tokens (repeats kept; an anti-join ignores them)."""
+    return load_stopwords(read_table(spark, data_dir, STOP_WORDS), distinct=False)
+
+
 def load_stopwords_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword stop list as a set of exact words."""
     return load_stopwords(read_table(spark, data_dir, STOP_WORDS))

@@ -13,12 +13,11 @@ from adlens.operators.profiles import (profile_pairs_text, profile_tab_text, sum
                                        unify_profiles)
 from adlens.operators.tags import enrich_for_tags, event_tag_rows
 from adlens.plans.geo import write_refreshed_cache
-from adlens.plans.lookups import app_dictionary
+from adlens.plans.lookups import app_dictionary, stop_list
 from adlens.session import run_dir
-from adlens.sources.dictionaries import load_stopwords
 from adlens.sources.profile_store import merge_day, seed_store
 from adlens.sources.sinks import write_parquet, write_text
-from adlens.sources.tables import (AD_EVENTS, GEO_CELLS, PROFILE_SNAPSHOT, STOP_WORDS,
+from adlens.sources.tables import (AD_EVENTS, GEO_CELLS, PROFILE_SNAPSHOT,
                                    read_table, table_path)
 
 # The day the profile jobs store their profiles under.
@@ -32,7 +31,7 @@ def identified_tag_rows(spark: SparkSession, data_dir: str, cells: DataFrame) ->
     """
     events = with_ids(read_table(spark, data_dir, AD_EVENTS))
     enriched = enrich_for_tags(events, app_dictionary(spark, data_dir), cells)
-    return event_tag_rows(enriched, load_stopwords(read_table(spark, data_dir, STOP_WORDS)),
+    return event_tag_rows(enriched, stop_list(spark, data_dir),
                           keep=("first_id",))
 
 

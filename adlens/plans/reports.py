@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.labels import device_type_label, os_label
-from adlens.functions.measures import INCLUSIVE, MEASURES
 from adlens.operators.kpi import (all_dimensions_report, event_measures, kpi_report,
                                   report_totals)
 from adlens.operators.lookups import backfill_app_name, publish_app_lookup

@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators.geo import resolve_cells
-from adlens.plans.lookups import app_dictionary, write_app_lookup
+from adlens.plans.lookups import app_dictionary, stop_list, write_app_lookup
 from adlens.session import run_dir
-from adlens.sources.dictionaries import load_stopwords
 from adlens.sources.tables import (AD_EVENTS, APP_LOOKUP, GEO_CELLS, GEO_RESPONSES,
-                                   STOP_WORDS, read_table, table_path)
+                                   read_table, table_path)
 from adlens.sources.versions import read_latest
 from adlens.streaming.profiles import (PROFILE_SCHEMA, UNIFIED_SCHEMA, ProfileSideInputs,
                                        start_unified_profiles, start_user_profiles)
@@ -70,7 +69,7 @@ def profile_side_inputs(spark: SparkSession, data_dir: str) -> ProfileSideInputs
     areas = resolve_cells(read_table(spark, data_dir, GEO_CELLS),
                           read_table(spark, data_dir, GEO_RESPONSES))
     return ProfileSideInputs(app_dictionary(spark, data_dir),
-                             load_stopwords(read_table(spark, data_dir, STOP_WORDS)),
+                             stop_list(spark, data_dir),
                              areas)
 
 

@@ -11,9 +11,8 @@ from adlens.operators.lookups import backfill_app_name
 from adlens.operators.tags import (ad_space_tags, app_tags, channel_tags, device_tags,
                                    enrich_for_tags, event_tag_rows, family_rows,
                                    keyword_tag_rows, region_tags, tag, tags_of)
-from adlens.plans.lookups import app_dictionary
-from adlens.sources.dictionaries import load_stopwords
-from adlens.sources.tables import AD_EVENTS, GEO_CELLS, STOP_WORDS, read_table
+from adlens.plans.lookups import app_dictionary, stop_list
+from adlens.sources.tables import AD_EVENTS, GEO_CELLS, read_table
 
 TAG_REGION_SQL = """
 SELECT sessionid, 'ZP' || provincename AS tag, 1 AS weight FROM ad_events
@@ -91,7 +90,7 @@ def tag_app(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword tags of 3 to 8 characters that are not stop words."""
     return keyword_tag_rows(_events(spark, data_dir),
-                            load_stopwords(read_table(spark, data_dir, STOP_WORDS)))
+                            stop_list(spark, data_dir))
 
 
 def event_tags(spark: SparkSession, data_dir: str, extra: Sequence[Column] = (),
@@ -100,7 +99,7 @@ def event_tags(spark: SparkSession, data_dir: str, extra: Sequence[Column] = (),
     enriched = enrich_for_tags(_events(spark, data_dir), app_dictionary(spark, data_dir),
                                cells if cells is not None
                                else read_table(spark, data_dir, GEO_CELLS))
-    return event_tag_rows(enriched, load_stopwords(read_table(spark, data_dir, STOP_WORDS)),
+    return event_tag_rows(enriched, stop_list(spark, data_dir),
                           extra=extra)
 
 

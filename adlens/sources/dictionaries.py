@@ -29,6 +29,11 @@ def parse_app_dict(lines: DataFrame) -> DataFrame:
             .agg(F.max_by("appname", "line_no").alias("appname")))
 
 
-def load_stopwords(words: DataFrame) -> DataFrame:
-    """The stop list as a set of exact words ('' included, nothing trimmed)."""
-    return words.select("word").where(F.col("word").isNotNull()).distinct()
+def load_stopwords(words: DataFrame, distinct: bool = True) -> DataFrame:
+    """The stop list as a set of exact words ('' included, nothing trimmed).
+
+    ``distinct=False`` keeps repeated words, which is enough for filtering
+    with an anti-join and saves the shuffle of the de-duplication.
+    """
+    kept = words.select("word").where(F.col("word").isNotNull())
+    return kept.distinct() if distinct else kept

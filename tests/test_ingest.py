@@ -1,8 +1,7 @@
-import pytest
 from pyspark.sql import functions as F
 
 from adlens.functions.measures import MEASURES
-from adlens.plans import ingest, reports
+from adlens.plans import ingest
 from adlens.sources.layout import log_schema
 from adlens.sources.raw_log import rejected_lines, split_raw_fields, type_log
 from tests.oracle import assert_same_rows, duck
