@@ -27,7 +27,10 @@ def read_store(spark: SparkSession, path: str, key: str) -> DataFrame | None:
 
 def seed_store(spark: SparkSession, rows: DataFrame, path: str, key: str) -> None:
     """Create a store at ``path`` from ``(key, day, tags)`` rows (exact copies dropped)."""
+    # Range partitioning by (day, key) gives each task a contiguous slice of
+    # days and keys, so a large store is written with few files per day.
     (rows.dropDuplicates([key, "day"]).select(key, F.col("tags").cast(TAGS_TYPE), "day")
+     .repartitionByRange("day", key)
      .write.mode("overwrite").partitionBy("day").parquet(path))
 
 

@@ -27,8 +27,25 @@ def write_text(df: DataFrame, path: str, column: str = "line") -> None:
     df.select(F.col(column).cast("string")).write.mode("overwrite").text(path)
 
 
+def clustered_by(df: DataFrame, columns: Sequence[str], files_per_folder: int = 1) -> DataFrame:
+    """Hash-partition rows by the output folder columns before a partitioned write.
+
+    Each task then writes the folders of its own keys only: the output has
+    about ``files_per_folder`` files per folder (instead of one per task and
+    folder) and the folders are written by all tasks in parallel.  A
+    ``files_per_folder`` above 1 spreads each folder over that many tasks,
+    for outputs where one folder holds a large share of the rows.  The
+    partition count is explicit so that adaptive execution keeps the
+    parallelism even for small outputs.
+    """
+    keys = [F.col(c) for c in columns]
+    if files_per_folder > 1:
+        keys.append((F.rand(seed=17) * files_per_folder).cast("int"))
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("overwrite")
+    writer = (clustered_by(df, partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -36,7 +53,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def write_json(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """JSON lines; with ``partition_by`` one directory level per column."""
-    writer = df.write.mode("overwrite")
+    writer = (clustered_by(df, partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
@@ -61,5 +78,5 @@ def append_jdbc(df: DataFrame, url: str, table: str,
 
 def write_keyed_text(df: DataFrame, path: str, record: str = "record") -> None:
     """Write each record as a text line into a directory named by the record."""
-    (df.select(F.col(record).alias("value"), F.col(record).alias(record))
-       .write.mode("overwrite").partitionBy(record).text(path))
+    rows = df.select(F.col(record).alias("value"), F.col(record).alias(record))
+    clustered_by(rows, [record]).write.mode("overwrite").partitionBy(record).text(path)
