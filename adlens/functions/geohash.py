@@ -33,12 +33,14 @@ def geohash6(long_text: Column, lat_text: Column) -> Column:
     """The 6-character cell of a text position, NULL when it has no cell.
 
     The position needs finite decimal numbers inside [-180, 180] and [-90, 90].
+    An invalid coordinate is NULL, and the NULL carries through the bit
+    arithmetic; the expression has no outer condition, so Spark evaluates the
+    parsed coordinates once per row and shares them across all 30 bits.
     """
     lon = parse_coordinate(long_text)
     lat = parse_coordinate(lat_text)
-    valid = lon.between(-180.0, 180.0) & lat.between(-90.0, 90.0)
-    x = _grid(lon, -180.0, 360.0)
-    y = _grid(lat, -90.0, 180.0)
+    x = _grid(F.when(lon.between(-180.0, 180.0), lon), -180.0, 360.0)
+    y = _grid(F.when(lat.between(-90.0, 90.0), lat), -90.0, 180.0)
     chars = []
     for k in range(CELL_CHARS):
         index = F.lit(0)
@@ -48,4 +50,4 @@ def geohash6(long_text: Column, lat_text: Column) -> Column:
             shift = _AXIS_BITS - 1 - bit // 2
             index = index + F.shiftright(axis, shift).bitwiseAND(1) * (1 << (4 - j))
         chars.append(F.substr(F.lit(BASE32), index + 1, F.lit(1)))
-    return F.when(valid, F.concat(*chars))
+    return F.concat(*chars)
