@@ -26,7 +26,9 @@ def parse_coordinate(text: Column) -> Column:
 
 
 def _grid(value: Column, low: float, span: float) -> Column:
-    return F.least(F.floor((value - low) / span * _GRID), F.lit(_GRID - 1))
+    """Grid index of a coordinate, the top edge folded into the last cell (NULL stays NULL)."""
+    index = F.floor((value - low) / span * _GRID)
+    return F.when(index > _GRID - 1, F.lit(_GRID - 1).cast("long")).otherwise(index)
 
 
 def geohash6(long_text: Column, lat_text: Column) -> Column:
