@@ -8,6 +8,11 @@ and ``Double.parseDouble`` do and turn any failure into 0 or 0.0:
 * a double may be surrounded by control characters and spaces, may use an
   exponent and a trailing ``d``/``f`` type suffix, and may be exactly ``NaN``
   or ``Infinity`` (``"inf"`` and ``"nan"`` fail).
+
+Spark's ``try_cast`` already parses these forms; it differs only in
+trimming white space around ints and in also accepting other spellings of
+NaN and infinity.  Those two cases are guarded with cheap checks, so the
+common path is a single cast per field.
 """
 
 from __future__ import annotations
@@ -15,17 +20,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_TEXT = r"\A[+-]?[0-9]+\z"
-DOUBLE_TEXT = r"\A[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)\z"
+# The only spellings of the special values the JVM parser accepts.
+JVM_SPECIAL_DOUBLES = ["NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity"]
 _EDGE_BLANKS = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def lenient_int(text: Column) -> Column:
-    return F.coalesce(F.when(text.rlike(INT_TEXT), text.try_cast("int")), F.lit(0))
+    """``text`` as an int when it is a plain signed ASCII integer in range, else 0."""
+    no_edge_blank = (F.substring(text, 1, 1) > " ") & (F.substring(text, -1, 1) > " ")
+    return F.coalesce(F.when(no_edge_blank, text.try_cast("int")), F.lit(0))
 
 
 def lenient_double(text: Column) -> Column:
-    trimmed = F.regexp_replace(text, _EDGE_BLANKS, "")
-    number = F.regexp_replace(trimmed, r"[fFdD]\z", "")
-    return F.coalesce(F.when(trimmed.rlike(DOUBLE_TEXT), number.try_cast("double")),
-                      F.lit(0.0))
+    """``text`` as a double under the JVM rules, else 0.0."""
+    value = text.try_cast("double")
+    special = (F.isnan(value) | (F.abs(value) == float("inf"))) & F.lower(text).contains("n")
+    spelled_right = F.regexp_replace(text, _EDGE_BLANKS, "").isin(*JVM_SPECIAL_DOUBLES)
+    return F.coalesce(F.when(~special | spelled_right, value), F.lit(0.0))

@@ -66,3 +66,20 @@ def test_rejected_and_split_match_sql(spark, sf_small, tmp_out):
                      duck(ingest.REJECTED_LINES_SQL, sf_small))
     assert_same_rows(ingest.split_raw_fields_job(spark, sf_small),
                      duck(ingest.SPLIT_RAW_FIELDS_SQL, sf_small))
+
+
+def test_lenient_numbers_follow_jvm_parsers(spark):
+    from adlens.functions.lenient import lenient_double, lenient_int
+    cases = {"+7": (7, 7.0), "007": (7, 7.0), " 12": (0, 12.0), "12 ": (0, 12.0),
+             "1.5": (0, 1.5), "1.5d": (0, 1.5), "1e3": (0, 1000.0),
+             "2147483648": (0, 2147483648.0), "": (0, 0.0), "abc": (0, 0.0),
+             "nan": (0, 0.0), "inf": (0, 0.0), "Infinity": (0, float("inf")),
+             "-Infinity": (0, float("-inf")), "7\r": (0, 7.0), "-3": (-3, -3.0),
+             "1e400": (0, float("inf")), "INF": (0, 0.0)}
+    df = spark.createDataFrame([(k,) for k in cases], "s string")
+    got = df.select("s", lenient_int(F.col("s")).alias("i"), lenient_double(F.col("s")).alias("d"))
+    for r in got.collect():
+        assert (r.i, r.d) == cases[r.s], r
+    nan = df.sparkSession.createDataFrame([("NaN",), (" NaN",)], "s string").select(
+        lenient_double(F.col("s")).alias("d")).collect()
+    assert all(r.d != r.d for r in nan)
