@@ -13,6 +13,52 @@ from adlens.sources.tables import (AD_EVENTS, GEO_CELLS, GEO_RESPONSES, read_tab
                                    table_path)
 
 
+# The 6-character geohash of a text position as SQL: plain decimal text within
+# range, 15-bit grid indexes, bits interleaved longitude first.
+_X = ("least(floor((CAST(long AS DOUBLE) + 180) / 360 * 32768), 32767)::BIGINT")
+_Y = ("least(floor((CAST(lat AS DOUBLE) + 90) / 180 * 32768), 32767)::BIGINT")
+_CHAR = ("substr('0123456789bcdefghjkmnpqrstuvwxyz', 1 + {bits}, 1)")
+
+
+def _cell_sql() -> str:
+    chars = []
+    for k in range(6):
+        terms = []
+        for j in range(5):
+            bit = 5 * k + j
+            axis = _X if bit % 2 == 0 else _Y
+            terms.append(f"((({axis}) >> {14 - bit // 2}) & 1) * {1 << (4 - j)}")
+        chars.append(_CHAR.format(bits=" + ".join(terms)))
+    valid = ("regexp_full_match(long, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') AND "
+             "regexp_full_match(lat, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') AND "
+             "CAST(long AS DOUBLE) BETWEEN -180 AND 180 AND CAST(lat AS DOUBLE) BETWEEN -90 AND 90")
+    return f"CASE WHEN {valid} THEN {' || '.join(chars)} END"
+
+
+GEOHASH_CELLS_SQL = f"SELECT sessionid, long, lat, {_cell_sql()} AS geohash FROM ad_events"
+
+LOOKUP_BUSINESS_AREA_SQL = f"""
+SELECT e.sessionid, e.geohash, nullif(c.areas, '') AS areas
+FROM ({GEOHASH_CELLS_SQL}) e LEFT JOIN geo_cells c ON e.geohash = c.geohash"""
+
+TAG_BUSINESS_AREA_SQL = f"""
+SELECT sessionid, tag, 1 AS weight FROM (
+  SELECT sessionid, unnest(string_split(areas, ',')) AS tag
+  FROM ({LOOKUP_BUSINESS_AREA_SQL}) WHERE areas IS NOT NULL)
+WHERE tag <> ''"""
+
+EXTRACT_BUSINESS_AREAS_SQL = """
+SELECT long, lat,
+  CASE WHEN response IS NULL OR NOT json_valid(response) THEN NULL
+       WHEN json_extract_string(response, '$.status') IS NULL
+            OR json_extract_string(response, '$.status') = '0' THEN ''
+       ELSE coalesce(array_to_string(list_filter(
+              json_extract_string(response, '$.regeocode.addressComponent.businessAreas[*].name'),
+              lambda n: n IS NOT NULL), ','), '')
+  END AS areas
+FROM geo_responses"""
+
+
 def geohash_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its 6-character geohash cell (NULL without a valid position)."""
     events = read_table(spark, data_dir, AD_EVENTS).select("sessionid", "long", "lat")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators.kpi import kpi_report
-from adlens.plans.reports import publish_report
+from adlens.plans.reports import STRICT_MEASURES_SQL, publish_report
 from adlens.session import run_dir
 from adlens.sources.raw_log import rejected_lines, split_raw_fields, type_log
 from adlens.sources.sinks import write_parquet
@@ -21,6 +21,29 @@ SELECT file_name, line_no, string_split(line, ',') AS fields,
 FROM raw_log_lines"""
 
 
+# Lenient JVM-style numbers as SQL: a plain signed integer in range, or a
+# double (blanks trimmed, optional d/f suffix, exactly NaN or Infinity).
+_INT = "coalesce(CASE WHEN regexp_full_match(f[{i}], '[+-]?[0-9]+') THEN TRY_CAST(f[{i}] AS INTEGER) END, 0)"
+_DOUBLE = ("coalesce(CASE WHEN regexp_full_match(trim(f[{i}], chr(9) || chr(10) || chr(13) || ' '), "
+           "'[+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)') "
+           "THEN TRY_CAST(regexp_replace(trim(f[{i}], chr(9) || chr(10) || chr(13) || ' '), "
+           "'[fFdD]$', '') AS DOUBLE) END, 0.0)")
+_REGION_FIELDS = {"provincename": (24, None), "cityname": (25, None), "adorderid": (2, _INT),
+                  "requestmode": (8, _INT), "iseffective": (30, _INT), "isbilling": (31, _INT),
+                  "processnode": (35, _INT), "isbid": (39, _INT), "winprice": (41, _DOUBLE),
+                  "iswin": (42, _INT), "adpayment": (75, _DOUBLE)}
+_TYPED_REGION_FIELDS = ", ".join(
+    (f"f[{pos + 1}]" if kind is None else kind.format(i=pos + 1)) + f" AS {name}"
+    for name, (pos, kind) in _REGION_FIELDS.items())
+
+RAW_LOG_REGION_REPORT_SQL = f"""
+SELECT provincename, cityname, {STRICT_MEASURES_SQL} FROM (
+  SELECT {_TYPED_REGION_FIELDS}
+  FROM (SELECT string_split(line, ',') AS f FROM raw_log_lines)
+  WHERE len(f) >= 85)
+GROUP BY provincename, cityname"""
+
+
 def ingest_raw_log(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write the typed log and its quarantine table side by side.
 

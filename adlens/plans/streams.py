@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators.geo import resolve_cells
 from adlens.plans.lookups import app_dictionary, stop_list, write_app_lookup
+from adlens.plans.reports import STRICT_MEASURES_SQL
 from adlens.session import run_dir
 from adlens.sources.tables import (AD_EVENTS, APP_LOOKUP, GEO_CELLS, GEO_RESPONSES,
                                    read_table, table_path)
@@ -24,6 +25,16 @@ from adlens.streaming.reports import (hourly_channel_stream, media_stream, regio
 from adlens.streaming.source import event_stream
 
 
+# Final hourly measures as SQL (event time read in UTC, malformed times left out).
+HOURLY_CHANNEL_KPI_SQL = f"""
+SELECT date_trunc('hour', try_strptime(requestdate, '%Y-%m-%d %H:%M:%S')) AS hour,
+       adplatformproviderid, {STRICT_MEASURES_SQL}
+FROM ad_events
+WHERE regexp_full_match(requestdate, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+  AND try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY 1, 2"""
+
+
 def _events(spark: SparkSession, data_dir: str, source: str | None,
             max_files_per_trigger: int | None) -> DataFrame:
     if source:

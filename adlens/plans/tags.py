@@ -56,6 +56,19 @@ WHERE length(token) + length(regexp_replace(token, '[^\\x{10000}-\\x{10FFFF}]',
   AND token NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)"""
 
 
+TAG_APP_SQL = """
+SELECT e.sessionid,
+       'APP' || coalesce(CASE WHEN e.appname <> '' THEN e.appname ELSE d.appname END, '未知')
+           AS tag,
+       1 AS weight
+FROM ad_events e LEFT JOIN (
+  SELECT appid, arg_max(appname, line_no) AS appname FROM (
+    SELECT line_no, string_split(line, chr(9))[5] AS appid,
+           string_split(line, chr(9))[2] AS appname
+    FROM app_dict_lines WHERE len(string_split(line, chr(9))) >= 5)
+  GROUP BY appid) d ON e.appid = d.appid"""
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, AD_EVENTS)
 

@@ -149,3 +149,13 @@ def test_custom_family_adds_rows(spark, sf_small):
     extra = custom.where(F.col("tag").rlike("^H[0-9]{2}$") | (F.col("tag") == "EGclick"))
     assert custom.count() == base + extra.count()
     assert extra.where((F.col("tag") == "EGclick") & (F.col("weight") != 3)).count() == 0
+
+
+@pytest.mark.parametrize("job,sql", [
+    (geo.geohash_cells, geo.GEOHASH_CELLS_SQL),
+    (geo.lookup_business_area, geo.LOOKUP_BUSINESS_AREA_SQL),
+    (geo.tag_business_area, geo.TAG_BUSINESS_AREA_SQL),
+    (geo.extract_business_areas_job, geo.EXTRACT_BUSINESS_AREAS_SQL),
+    (tags.tag_app, tags.TAG_APP_SQL)])
+def test_geo_and_app_tags_match_sql(spark, sf_mid, job, sql):
+    assert_same_rows(job(spark, sf_mid), duck(sql, sf_mid))

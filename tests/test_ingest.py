@@ -83,3 +83,8 @@ def test_lenient_numbers_follow_jvm_parsers(spark):
     nan = df.sparkSession.createDataFrame([("NaN",), (" NaN",)], "s string").select(
         lenient_double(F.col("s")).alias("d")).collect()
     assert all(r.d != r.d for r in nan)
+
+
+def test_raw_log_report_matches_sql(spark, sf_mid, tmp_out):
+    assert_same_rows(ingest.raw_log_region_report(spark, sf_mid, out_dir=tmp_out),
+                     duck(ingest.RAW_LOG_REGION_REPORT_SQL, sf_mid))

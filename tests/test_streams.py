@@ -87,3 +87,9 @@ def test_unified_stream_matches_batch(spark, sf_small, landing, tmp_out):
                                           max_files_per_trigger=1)
     want = profiles.build_unified_profiles(spark, sf_small, f"{tmp_out}/batch")
     assert_same_rows(got, want.toPandas())
+
+
+def test_hourly_stream_matches_sql(spark, sf_mid, tmp_out):
+    from tests.oracle import duck
+    got = streams.hourly_channel_kpi(spark, sf_mid, f"{tmp_out}/out")
+    assert_same_rows(got, duck(streams.HOURLY_CHANNEL_KPI_SQL, sf_mid))
