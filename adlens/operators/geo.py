@@ -43,6 +43,27 @@ def with_cell(events: DataFrame, name: str = "geohash") -> DataFrame:
     return events.withColumn(name, geohash6(F.col("long"), F.col("lat")))
 
 
+def best_replies(replies: DataFrame) -> DataFrame:
+    """``(geohash, areas)``: per cell, the non-empty reply smallest by ``(long, lat, areas)``."""
+    return (extract_business_areas(replies)
+            .where(F.col("areas").isNotNull() & (F.col("areas") != ""))
+            .withColumn("geohash", geohash6(F.col("long"), F.col("lat")))
+            .where(F.col("geohash").isNotNull())
+            .groupBy("geohash")
+            .agg(F.min(F.struct("long", "lat", "areas")).getField("areas").alias("areas")))
+
+
+def _fill(cells: DataFrame, replies_by_cell: DataFrame) -> DataFrame:
+    """Cache rows with non-empty areas kept; other cells take their reply if any."""
+    cache = cells.select("geohash", F.col("areas").alias("_cached"))
+    fresh = replies_by_cell.select("geohash", F.col("areas").alias("_reply"))
+    merged = cache.join(fresh, "geohash", "full_outer")
+    cached = F.col("_cached")
+    areas = F.when(cached.isNotNull() & (cached != ""), cached).otherwise(
+        F.coalesce(F.col("_reply"), cached))
+    return merged.select("geohash", areas.alias("areas"))
+
+
 def refresh_cache(events: DataFrame, cells: DataFrame, replies: DataFrame) -> DataFrame:
     """The business-area cache with missing or empty cells of events resolved.
 
@@ -50,20 +71,15 @@ def refresh_cache(events: DataFrame, cells: DataFrame, replies: DataFrame) -> Da
     holds as ''.  A reply belongs to the cell of its own position; a needed
     cell with replies of non-empty areas takes the reply smallest by
     ``(long, lat, areas)``.  Other cache rows are kept as they are.
+
+    Plan: the best reply per cell (one aggregation over the replies), kept
+    for cells that events fall in (a semi-join with the distinct event
+    cells), then one full outer join with the cache.
     """
     event_cells = (events.select(geohash6(F.col("long"), F.col("lat")).alias("geohash"))
                    .where(F.col("geohash").isNotNull()).distinct())
-    filled = cells.where(F.col("areas") != "").select("geohash")
-    needed = event_cells.join(filled, "geohash", "left_anti")
-    candidates = (extract_business_areas(replies)
-                  .where(F.col("areas").isNotNull() & (F.col("areas") != ""))
-                  .withColumn("geohash", geohash6(F.col("long"), F.col("lat")))
-                  .join(needed, "geohash", "left_semi"))
-    resolved = (candidates.groupBy("geohash")
-                .agg(F.min(F.struct("long", "lat", "areas")).getField("areas").alias("areas")))
-    kept = cells.select("geohash", "areas").join(resolved.select("geohash"), "geohash",
-                                                 "left_anti")
-    return kept.unionByName(resolved)
+    needed_replies = best_replies(replies).join(event_cells, "geohash", "left_semi")
+    return _fill(cells, needed_replies)
 
 
 def lookup_areas(events: DataFrame, cells: DataFrame) -> DataFrame:
@@ -91,12 +107,4 @@ def resolve_cells(cells: DataFrame, replies: DataFrame) -> DataFrame:
     For every cell an event falls in, this equals the cache after
     ``refresh_cache``, which is what lets a stream tag events as they come.
     """
-    filled = cells.where(F.col("areas") != "").select("geohash", "areas")
-    candidates = (extract_business_areas(replies)
-                  .where(F.col("areas").isNotNull() & (F.col("areas") != ""))
-                  .withColumn("geohash", geohash6(F.col("long"), F.col("lat")))
-                  .where(F.col("geohash").isNotNull())
-                  .join(filled.select("geohash"), "geohash", "left_anti"))
-    resolved = (candidates.groupBy("geohash")
-                .agg(F.min(F.struct("long", "lat", "areas")).getField("areas").alias("areas")))
-    return filled.unionByName(resolved)
+    return _fill(cells, best_replies(replies))
