@@ -31,18 +31,8 @@ def _grid(value: Column, low: float, span: float) -> Column:
     return F.when(index > _GRID - 1, F.lit(_GRID - 1).cast("long")).otherwise(index)
 
 
-def geohash6(long_text: Column, lat_text: Column) -> Column:
-    """The 6-character cell of a text position, NULL when it has no cell.
-
-    The position needs finite decimal numbers inside [-180, 180] and [-90, 90].
-    An invalid coordinate is NULL, and the NULL carries through the bit
-    arithmetic; the expression has no outer condition, so Spark evaluates the
-    parsed coordinates once per row and shares them across all 30 bits.
-    """
-    lon = parse_coordinate(long_text)
-    lat = parse_coordinate(lat_text)
-    x = _grid(F.when(lon.between(-180.0, 180.0), lon), -180.0, 360.0)
-    y = _grid(F.when(lat.between(-90.0, 90.0), lat), -90.0, 180.0)
+def _spell(x: Column, y: Column) -> Column:
+    """Interleave two 15-bit grid indexes and spell them in base 32."""
     chars = []
     for k in range(CELL_CHARS):
         index = F.lit(0)
@@ -53,3 +43,33 @@ def geohash6(long_text: Column, lat_text: Column) -> Column:
             index = index + F.shiftright(axis, shift).bitwiseAND(1) * (1 << (4 - j))
         chars.append(F.substr(F.lit(BASE32), index + 1, F.lit(1)))
     return F.concat(*chars)
+
+
+def geohash6(long_text: Column, lat_text: Column) -> Column:
+    """The 6-character cell of a text position, NULL when it has no cell.
+
+    The position needs finite decimal numbers inside [-180, 180] and [-90, 90].
+    An invalid coordinate is NULL and the NULL carries through the bit
+    arithmetic; there is no outer condition, so Spark evaluates the parsed
+    coordinates once per row and shares them across all 30 bits.
+    """
+    lon = parse_coordinate(long_text)
+    lat = parse_coordinate(lat_text)
+    x = _grid(F.when(lon.between(-180.0, 180.0), lon), -180.0, 360.0)
+    y = _grid(F.when(lat.between(-90.0, 90.0), lat), -90.0, 180.0)
+    return _spell(x, y)
+
+
+# Join key of a position without a cell.  No cached cell is ''.
+NO_CELL = ""
+
+
+def cell_key(long_text: Column, lat_text: Column) -> Column:
+    """The cell as a join key that is never NULL (``NO_CELL`` without a cell).
+
+    Catalyst adds ``key IS NOT NULL`` filters below joins on nullable keys
+    and pushes them into the scan, where the cell expression would be
+    evaluated again without shared subexpressions.  A non-NULL key gets no
+    such filter, and ``NO_CELL`` matches no cached cell.
+    """
+    return F.coalesce(geohash6(long_text, lat_text), F.lit(NO_CELL))

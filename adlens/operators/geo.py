@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.geohash import geohash6
+from adlens.functions.geohash import NO_CELL, cell_key, geohash6
 
 AREAS_PATH = "$.regeocode.addressComponent.businessAreas"
 
@@ -40,6 +40,7 @@ def extract_business_areas(replies: DataFrame) -> DataFrame:
 
 
 def with_cell(events: DataFrame, name: str = "geohash") -> DataFrame:
+    """Add the cell of each row's position (NULL without a valid position)."""
     return events.withColumn(name, geohash6(F.col("long"), F.col("lat")))
 
 
@@ -47,8 +48,8 @@ def best_replies(replies: DataFrame) -> DataFrame:
     """``(geohash, areas)``: per cell, the non-empty reply smallest by ``(long, lat, areas)``."""
     return (extract_business_areas(replies)
             .where(F.col("areas").isNotNull() & (F.col("areas") != ""))
-            .withColumn("geohash", geohash6(F.col("long"), F.col("lat")))
-            .where(F.col("geohash").isNotNull())
+            .withColumn("geohash", cell_key(F.col("long"), F.col("lat")))
+            .where(F.col("geohash") != NO_CELL)
             .groupBy("geohash")
             .agg(F.min(F.struct("long", "lat", "areas")).getField("areas").alias("areas")))
 
@@ -76,8 +77,7 @@ def refresh_cache(events: DataFrame, cells: DataFrame, replies: DataFrame) -> Da
     for cells that events fall in (a semi-join with the distinct event
     cells), then one full outer join with the cache.
     """
-    event_cells = (events.select(geohash6(F.col("long"), F.col("lat")).alias("geohash"))
-                   .where(F.col("geohash").isNotNull()).distinct())
+    event_cells = events.select(cell_key(F.col("long"), F.col("lat")).alias("geohash")).distinct()
     needed_replies = best_replies(replies).join(event_cells, "geohash", "left_semi")
     return _fill(cells, needed_replies)
 
@@ -89,9 +89,11 @@ def lookup_areas(events: DataFrame, cells: DataFrame) -> DataFrame:
     its estimate is small and shuffles both sides on the cell otherwise.
     """
     cache = cells.select(F.col("geohash").alias("_cell"), F.col("areas").alias("_areas"))
-    joined = with_cell(events).join(cache, F.col("geohash") == F.col("_cell"), "left")
-    return (joined.withColumn("areas", F.nullif(F.col("_areas"), F.lit("")))
-            .drop("_cell", "_areas"))
+    keyed = events.withColumn("_key", cell_key(F.col("long"), F.col("lat")))
+    joined = keyed.join(cache, F.col("_key") == F.col("_cell"), "left")
+    return (joined.withColumns({"geohash": F.nullif(F.col("_key"), F.lit(NO_CELL)),
+                                "areas": F.nullif(F.col("_areas"), F.lit(""))})
+            .drop("_key", "_cell", "_areas"))
 
 
 def area_names(areas: Column) -> Column:
