@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
@@ -22,9 +23,28 @@ DEFAULT_CONF = {
 }
 
 
+# Target bytes per shuffle partition before adaptive coalescing.
+SHUFFLE_BYTES_PER_PARTITION = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, minimum: int = 200) -> int:
+    """An upper bound for ``spark.sql.shuffle.partitions`` for an input size.
+
+    Adaptive execution coalesces small partitions at run time, so the setting
+    only needs to be large enough that no partition of the largest shuffle
+    outgrows executor memory: about one partition per 128 MB of input
+    (100 TB of Parquet gives about 800,000).
+    """
+    return max(minimum, -(-input_bytes // SHUFFLE_BYTES_PER_PARTITION))
+
+
 def build_session(app_name: str = "adlens", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the adlens defaults applied."""
+    """Create (or reuse) a session with the adlens defaults applied.
+
+    For large inputs also pass ``spark.sql.shuffle.partitions`` from
+    ``shuffle_partitions_for(input_bytes)``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

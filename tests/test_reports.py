@@ -101,3 +101,9 @@ def test_report_lines_text(spark, sf_small, tmp_out):
                                               ["raw_requests", "valid_requests", "ad_requests",
                                                "bids", "wins", "impressions", "clicks"]]
     assert all("." in x or "E" in x for x in parts[2:])
+
+
+def test_shuffle_partition_sizing():
+    from adlens.session import shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 200
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 100 * 1024 ** 4 // (128 * 1024 ** 2)
