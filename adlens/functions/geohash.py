@@ -31,18 +31,31 @@ def _grid(value: Column, low: float, span: float) -> Column:
     return F.when(index > _GRID - 1, F.lit(_GRID - 1).cast("long")).otherwise(index)
 
 
+# Bit spreading of a byte: bit i of the index moves to bit 2i of the entry.
+_SPREAD_BYTE = [sum(((b >> i) & 1) << (2 * i) for i in range(8)) for b in range(256)]
+
+# Digits of Spark's ``conv`` to base 32, in digit order.
+_CONV_DIGITS = "0123456789abcdefghijklmnopqrstuv"
+
+
+def _spread(v: Column) -> Column:
+    """A 15-bit index with its bits moved to the even positions of 30 bits (NULL stays NULL)."""
+    table = F.lit(_SPREAD_BYTE)
+    low = F.get(table, v.bitwiseAND(255).cast("int"))
+    high = F.get(table, F.shiftright(v, 8).cast("int"))
+    return F.when(v.isNotNull(), low.cast("long") + F.shiftleft(high.cast("long"), 16))
+
+
 def _spell(x: Column, y: Column) -> Column:
-    """Interleave two 15-bit grid indexes and spell them in base 32."""
-    chars = []
-    for k in range(CELL_CHARS):
-        index = F.lit(0)
-        for j in range(5):
-            bit = 5 * k + j
-            axis = x if bit % 2 == 0 else y
-            shift = _AXIS_BITS - 1 - bit // 2
-            index = index + F.shiftright(axis, shift).bitwiseAND(1) * (1 << (4 - j))
-        chars.append(F.substr(F.lit(BASE32), index + 1, F.lit(1)))
-    return F.concat(*chars)
+    """Interleave two 15-bit grid indexes (x bit first) and spell them in base 32.
+
+    The interleaved 30-bit number is written with ``conv`` in base 32 and
+    its digits are mapped to the geohash alphabet, which keeps the generated
+    code small.
+    """
+    interleaved = F.shiftleft(_spread(x), 1) + _spread(y)
+    digits = F.lpad(F.lower(F.conv(interleaved.cast("string"), 10, 32)), CELL_CHARS, "0")
+    return F.translate(digits, _CONV_DIGITS, BASE32)
 
 
 def geohash6(long_text: Column, lat_text: Column) -> Column:
