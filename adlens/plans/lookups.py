@@ -52,6 +52,33 @@ SELECT appname, {STRICT_MEASURES_SQL} FROM (
 GROUP BY appname"""
 
 
+# All seven strict reports as one table: report name, group key as text.
+_MEDIA_NAME = "CASE WHEN e.appname <> '' THEN e.appname ELSE d.appname END"
+_DIMENSION_KEYS = {
+    "region": "e.provincename || ',' || e.cityname",
+    "carrier": "e.ispname",
+    "network": "e.networkmannername",
+    "device_type": "CASE e.devicetype WHEN 1 THEN '手机' WHEN 2 THEN '平板' ELSE '其他' END",
+    "os": "CASE e.client WHEN 1 THEN 'android' WHEN 2 THEN 'ios' ELSE '其他' END",
+    "media": _MEDIA_NAME,
+    "channel": "CAST(e.adplatformproviderid AS VARCHAR)",
+}
+KPI_ALL_DIMENSIONS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS report, dim_value, {STRICT_MEASURES_SQL}
+FROM (SELECT {key} AS dim_value, e.* FROM ad_events e
+      LEFT JOIN ({PUBLISHED_LOOKUP_SQL}) d ON e.appid = d.appid)
+GROUP BY dim_value""" for name, key in _DIMENSION_KEYS.items())
+
+REPORT_TOTALS_SQL = f"""
+SELECT report, CAST(sum(raw_requests) AS BIGINT) AS raw_requests,
+       CAST(sum(valid_requests) AS BIGINT) AS valid_requests,
+       CAST(sum(ad_requests) AS BIGINT) AS ad_requests, CAST(sum(bids) AS BIGINT) AS bids,
+       CAST(sum(wins) AS BIGINT) AS wins, CAST(sum(impressions) AS BIGINT) AS impressions,
+       CAST(sum(clicks) AS BIGINT) AS clicks, sum(win_amount) AS win_amount,
+       sum(payment_amount) AS payment_amount
+FROM ({KPI_ALL_DIMENSIONS_SQL}) GROUP BY report"""
+
+
 def app_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_app_dict(read_table(spark, data_dir, APP_DICT_LINES))
 

@@ -56,3 +56,11 @@ def test_region_counts_outputs(spark, sf_small, tmp_out):
     assert back.where(F.col("value") != F.col("record")).count() == 0
     assert back.count() == keyed.count()
     assert len([d for d in os.listdir(f"{tmp_out}/k/records") if d.startswith("record=")]) == keyed.count()
+
+
+def test_all_dimensions_match_sql(spark, sf_mid):
+    from adlens.plans import reports
+    assert_same_rows(reports.kpi_all_dimensions(spark, sf_mid),
+                     duck(lookups.KPI_ALL_DIMENSIONS_SQL, sf_mid))
+    assert_same_rows(reports.report_totals_check(spark, sf_mid),
+                     duck(lookups.REPORT_TOTALS_SQL, sf_mid))
