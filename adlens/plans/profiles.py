@@ -120,6 +120,28 @@ SELECT DISTINCT user_ids[1] AS src, unnest(user_ids) AS dst
 FROM ({ALL_USER_IDS_SQL}) WHERE len(user_ids) > 0"""
 
 
+# Components by reachability over the undirected edges, labelled by the
+# smallest reachable id (a closure; fine for checking, quadratic per component).
+DEVICE_ID_COMPONENTS_SQL = f"""
+WITH RECURSIVE links AS (
+  SELECT src AS a, dst AS b FROM ({IDENTITY_EDGES_SQL})
+  UNION SELECT dst, src FROM ({IDENTITY_EDGES_SQL})),
+reach(id, other) AS (
+  SELECT a, a FROM links
+  UNION
+  SELECT r.id, l.b FROM reach r JOIN links l ON r.other = l.a)
+SELECT id, min(other) AS component FROM reach GROUP BY id"""
+
+ATTACH_COMPONENT_SQL = f"""
+SELECT e.sessionid, e.user_ids[1] AS first_id, c.component
+FROM ({ALL_USER_IDS_SQL}) e JOIN ({DEVICE_ID_COMPONENTS_SQL}) c ON e.user_ids[1] = c.id
+WHERE len(e.user_ids) > 0"""
+
+COMPONENT_MEMBERS_SQL = f"""
+SELECT component, list_sort(list(id)) AS members, CAST(count(*) AS BIGINT) AS size
+FROM ({DEVICE_ID_COMPONENTS_SQL}) GROUP BY component"""
+
+
 def primary_user_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's primary user id: the first present device id, prefixed."""
     return read_table(spark, data_dir, AD_EVENTS).select(

@@ -157,3 +157,12 @@ def test_text_forms(spark):
     assert pairs == {"IM:1": "(APP未知,2),(CN100001,3)", "IM:2": "(ZP,1)"}
     tab = {r.user_id: r.line for r in profile_tab_text(df).collect()}
     assert tab["IM:1"] == "IM:1\tAPP未知:2 CN100001:3"
+
+
+def test_components_match_sql(spark, sf_mid, tmp_out):
+    assert_same_rows(profiles.device_id_components(spark, sf_mid, f"{tmp_out}/a"),
+                     duck(profiles.DEVICE_ID_COMPONENTS_SQL, sf_mid))
+    assert_same_rows(profiles.attach_component(spark, sf_mid, f"{tmp_out}/b"),
+                     duck(profiles.ATTACH_COMPONENT_SQL, sf_mid))
+    assert_same_rows(profiles.component_members_job(spark, sf_mid, f"{tmp_out}/c"),
+                     duck(profiles.COMPONENT_MEMBERS_SQL, sf_mid))
