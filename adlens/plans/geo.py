@@ -35,7 +35,35 @@ def _cell_sql() -> str:
     return f"CASE WHEN {valid} THEN {' || '.join(chars)} END"
 
 
-GEOHASH_CELLS_SQL = f"SELECT sessionid, long, lat, {_cell_sql()} AS geohash FROM ad_events"
+EXTRACT_BUSINESS_AREAS_SQL = """
+SELECT long, lat,
+  CASE WHEN response IS NULL OR NOT json_valid(response) THEN NULL
+       WHEN json_extract_string(response, '$.status') IS NULL
+            OR json_extract_string(response, '$.status') = '0' THEN ''
+       ELSE coalesce(array_to_string(list_filter(
+              json_extract_string(response, '$.regeocode.addressComponent.businessAreas[*].name'),
+              lambda n: n IS NOT NULL), ','), '')
+  END AS areas
+FROM geo_responses"""
+
+CELL_SQL = _cell_sql()
+
+GEOHASH_CELLS_SQL = f"SELECT sessionid, long, lat, {CELL_SQL} AS geohash FROM ad_events"
+
+# The cache after refreshing the cells of events from the best stored replies.
+REFRESHED_CACHE_SQL = f"""
+WITH replies AS (
+  SELECT long, lat, areas, {CELL_SQL} AS geohash FROM ({EXTRACT_BUSINESS_AREAS_SQL})
+  WHERE areas IS NOT NULL AND areas <> ''),
+best AS (
+  SELECT geohash, min({{'long': long, 'lat': lat, 'areas': areas}}).areas AS areas
+  FROM replies WHERE geohash IS NOT NULL GROUP BY geohash),
+needed AS (
+  SELECT DISTINCT geohash FROM ({GEOHASH_CELLS_SQL}) WHERE geohash IS NOT NULL
+  EXCEPT SELECT geohash FROM geo_cells WHERE areas <> ''),
+resolved AS (SELECT b.geohash, b.areas FROM best b JOIN needed n ON b.geohash = n.geohash)
+SELECT geohash, areas FROM geo_cells WHERE geohash NOT IN (SELECT geohash FROM resolved)
+UNION ALL SELECT geohash, areas FROM resolved"""
 
 LOOKUP_BUSINESS_AREA_SQL = f"""
 SELECT e.sessionid, e.geohash, nullif(c.areas, '') AS areas
@@ -47,16 +75,7 @@ SELECT sessionid, tag, 1 AS weight FROM (
   FROM ({LOOKUP_BUSINESS_AREA_SQL}) WHERE areas IS NOT NULL)
 WHERE tag <> ''"""
 
-EXTRACT_BUSINESS_AREAS_SQL = """
-SELECT long, lat,
-  CASE WHEN response IS NULL OR NOT json_valid(response) THEN NULL
-       WHEN json_extract_string(response, '$.status') IS NULL
-            OR json_extract_string(response, '$.status') = '0' THEN ''
-       ELSE coalesce(array_to_string(list_filter(
-              json_extract_string(response, '$.regeocode.addressComponent.businessAreas[*].name'),
-              lambda n: n IS NOT NULL), ','), '')
-  END AS areas
-FROM geo_responses"""
+
 
 
 def geohash_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from adlens.operators.components import connected_components
 from adlens.operators.profiles import (profile_pairs_text, profile_tab_text, sum_profiles,
                                        unify_profiles)
 from adlens.operators.tags import enrich_for_tags, event_tag_rows
-from adlens.plans.geo import write_refreshed_cache
-from adlens.plans.lookups import app_dictionary, stop_list
+from adlens.plans.geo import CELL_SQL, REFRESHED_CACHE_SQL, write_refreshed_cache
+from adlens.plans.lookups import APP_DICT_SQL, app_dictionary, stop_list
 from adlens.session import run_dir
 from adlens.sources.profile_store import merge_day, seed_store
 from adlens.sources.sinks import write_parquet, write_text
@@ -142,6 +142,67 @@ SELECT component, list_sort(list(id)) AS members, CAST(count(*) AS BIGINT) AS si
 FROM ({DEVICE_ID_COMPONENTS_SQL}) GROUP BY component"""
 
 
+_IDENTIFIED = "(imei <> '' OR mac <> '' OR idfa <> '' OR openudid <> '' OR androidid <> '')"
+_PRIMARY_ID = ("coalesce(CASE WHEN imei <> '' THEN 'IM:' || imei END, "
+               "CASE WHEN mac <> '' THEN 'MC:' || mac END, "
+               "CASE WHEN idfa <> '' THEN 'ID:' || idfa END, "
+               "CASE WHEN openudid <> '' THEN 'OP:' || openudid END, "
+               "CASE WHEN androidid <> '' THEN 'AD:' || androidid END)")
+
+# Every tag of every identified event, keyed by its primary user id, with
+# business areas from the refreshed cache.
+IDENTIFIED_TAG_ROWS_SQL = f"""
+WITH ev AS (SELECT *, {_PRIMARY_ID} AS k, {CELL_SQL} AS cell FROM ad_events WHERE {_IDENTIFIED}),
+dict AS ({APP_DICT_SQL}),
+cache AS ({REFRESHED_CACHE_SQL})
+SELECT k, 'LC' || CASE WHEN adspacetype < 10 THEN lpad(CAST(adspacetype AS VARCHAR), 2, '0')
+                       ELSE CAST(adspacetype AS VARCHAR) END AS tag
+FROM ev WHERE adspacetype > 0
+UNION ALL SELECT k, 'LN' || adspacetypename FROM ev WHERE adspacetypename <> ''
+UNION ALL SELECT ev.k, 'APP' || coalesce(CASE WHEN ev.appname <> '' THEN ev.appname
+                                              ELSE d.appname END, '未知')
+FROM ev LEFT JOIN dict d ON ev.appid = d.appid
+UNION ALL SELECT k, CASE WHEN adplatformproviderid = 0 THEN 'CN未知'
+                         ELSE 'CN' || CAST(adplatformproviderid AS VARCHAR) END FROM ev
+UNION ALL SELECT k, CASE client WHEN 1 THEN 'D00010001' WHEN 2 THEN 'D00010002'
+                    WHEN 3 THEN 'D00010003' ELSE 'D00010004' END FROM ev
+UNION ALL SELECT k, CASE networkmannername WHEN 'Wifi' THEN 'D00020001' WHEN '4G' THEN 'D00020002'
+                    WHEN '3G' THEN 'D00020003' WHEN '2G' THEN 'D00020004' ELSE 'D00020005' END FROM ev
+UNION ALL SELECT k, CASE ispname WHEN '移动' THEN 'D00030001' WHEN '联通' THEN 'D00030002'
+                    WHEN '电信' THEN 'D00030003' ELSE 'D00030004' END FROM ev
+UNION ALL SELECT k, 'K' || token FROM (SELECT k, unnest(string_split(keywords, '|')) AS token FROM ev)
+WHERE length(token) + length(regexp_replace(token, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g'))
+      BETWEEN 3 AND 8
+  AND token NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
+UNION ALL SELECT k, 'ZP' || provincename FROM ev
+UNION ALL SELECT k, 'ZC' || CASE WHEN cityname = '' THEN '未知' ELSE cityname END FROM ev
+UNION ALL SELECT k, tag FROM (
+  SELECT ev.k, unnest(string_split(c.areas, ',')) AS tag
+  FROM ev JOIN cache c ON ev.cell = c.geohash WHERE c.areas <> '')
+WHERE tag <> ''"""
+
+USER_PROFILES_SQL = f"""
+SELECT k AS user_id, tag, CAST(count(*) AS BIGINT) AS weight
+FROM ({IDENTIFIED_TAG_ROWS_SQL}) GROUP BY k, tag"""
+
+PROFILE_TEXT_PAIRS_SQL = f"""
+SELECT user_id, string_agg('(' || tag || ',' || CAST(weight AS VARCHAR) || ')', ',' ORDER BY tag)
+           AS profile
+FROM ({USER_PROFILES_SQL}) GROUP BY user_id"""
+
+PROFILE_TEXT_TAB_SQL = f"""
+SELECT user_id, user_id || chr(9) || string_agg(tag || ':' || CAST(weight AS VARCHAR), ' '
+                                                 ORDER BY tag) AS line
+FROM ({USER_PROFILES_SQL}) GROUP BY user_id"""
+
+UNIFIED_PROFILES_SQL = f"""
+WITH comps AS ({DEVICE_ID_COMPONENTS_SQL})
+SELECT component, tag, CAST(sum(weight) AS BIGINT) AS weight FROM (
+  SELECT c.component, u.tag, u.weight FROM ({USER_PROFILES_SQL}) u JOIN comps c ON u.user_id = c.id
+  UNION ALL SELECT component, id, 0 FROM comps)
+GROUP BY component, tag"""
+
+
 def primary_user_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's primary user id: the first present device id, prefixed."""
     return read_table(spark, data_dir, AD_EVENTS).select(

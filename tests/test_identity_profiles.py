@@ -1,3 +1,4 @@
+import os
 import random
 
 import pytest
@@ -5,6 +6,7 @@ from pyspark.sql import functions as F
 
 from adlens.operators.components import connected_components
 from adlens.plans import profiles
+from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck
 
 IDS_SQL = """
@@ -166,3 +168,16 @@ def test_components_match_sql(spark, sf_mid, tmp_out):
                      duck(profiles.ATTACH_COMPONENT_SQL, sf_mid))
     assert_same_rows(profiles.component_members_job(spark, sf_mid, f"{tmp_out}/c"),
                      duck(profiles.COMPONENT_MEMBERS_SQL, sf_mid))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_profiles_match_sql(spark, scale, tmp_out):
+    sf_small = os.path.join(data_root(), scale)
+    assert_same_rows(profiles.build_user_profiles(spark, sf_small, f"{tmp_out}/u"),
+                     duck(profiles.USER_PROFILES_SQL, sf_small))
+    assert_same_rows(profiles.profile_text_pairs(spark, sf_small, f"{tmp_out}/p"),
+                     duck(profiles.PROFILE_TEXT_PAIRS_SQL, sf_small))
+    assert_same_rows(profiles.profile_text_tab(spark, sf_small, f"{tmp_out}/t"),
+                     duck(profiles.PROFILE_TEXT_TAB_SQL, sf_small))
+    assert_same_rows(profiles.build_unified_profiles(spark, sf_small, f"{tmp_out}/c"),
+                     duck(profiles.UNIFIED_PROFILES_SQL, sf_small))
