@@ -203,6 +203,25 @@ SELECT component, tag, CAST(sum(weight) AS BIGINT) AS weight FROM (
 GROUP BY component, tag"""
 
 
+PROFILE_STORE_MERGE_SQL = f"""
+WITH fresh AS (
+  SELECT user_id, DATE '{PROFILE_DAY}' AS day,
+         list({{'tag': tag, 'weight': weight}} ORDER BY tag) AS tags
+  FROM ({USER_PROFILES_SQL}) GROUP BY user_id),
+old AS (SELECT DISTINCT user_id, day, tags FROM profile_snapshot)
+SELECT user_id, day, tags FROM old
+WHERE day <> DATE '{PROFILE_DAY}' OR user_id NOT IN (SELECT user_id FROM fresh)
+UNION ALL SELECT user_id, day, tags FROM fresh"""
+
+PROFILE_WEIGHT_CHECK_SQL = f"""
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM ({IDENTIFIED_TAG_ROWS_SQL})) AS tag_occurrences,
+       (SELECT CAST(sum(weight) AS BIGINT) FROM ({USER_PROFILES_SQL})) AS user_weight,
+       (SELECT CAST(sum(weight) AS BIGINT) FROM ({UNIFIED_PROFILES_SQL})) AS unified_weight,
+       (SELECT CAST(count(DISTINCT user_id) AS BIGINT) FROM ({USER_PROFILES_SQL})) AS users,
+       (SELECT CAST(count(DISTINCT component) AS BIGINT) FROM ({UNIFIED_PROFILES_SQL}))
+           AS components"""
+
+
 def primary_user_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's primary user id: the first present device id, prefixed."""
     return read_table(spark, data_dir, AD_EVENTS).select(

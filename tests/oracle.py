@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -21,6 +22,14 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return ("0null",)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, (datetime.datetime, pd.Timestamp)):
+        if (v.hour, v.minute, v.second, v.microsecond) == (0, 0, 0, 0):
+            return ("6time", v.date().isoformat())
+        return ("6time", v.isoformat(sep=" "))
+    if isinstance(v, datetime.date):
+        return ("6time", v.isoformat())
     if isinstance(v, float):
         if math.isnan(v):
             return ("2nan",)

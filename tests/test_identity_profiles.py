@@ -181,3 +181,10 @@ def test_profiles_match_sql(spark, scale, tmp_out):
                      duck(profiles.PROFILE_TEXT_TAB_SQL, sf_small))
     assert_same_rows(profiles.build_unified_profiles(spark, sf_small, f"{tmp_out}/c"),
                      duck(profiles.UNIFIED_PROFILES_SQL, sf_small))
+
+
+def test_store_and_check_match_sql(spark, sf_small, tmp_out):
+    assert_same_rows(profiles.profile_store_merge(spark, sf_small, f"{tmp_out}/s"),
+                     duck(profiles.PROFILE_STORE_MERGE_SQL, sf_small))
+    assert_same_rows(profiles.profile_weight_check(spark, sf_small, f"{tmp_out}/w"),
+                     duck(profiles.PROFILE_WEIGHT_CHECK_SQL, sf_small))
