@@ -61,7 +61,7 @@ def propensity_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline
 
 def holdout_split(df: DataFrame, test_share: float = 0.2) -> tuple[DataFrame, DataFrame]:
     """A deterministic split by a hash of the event, stable across runs and partitionings."""
-    bucket = F.abs(F.xxhash64("sessionid", "requestdate", "user_id")) % 1000
+    bucket = F.pmod(F.xxhash64("sessionid", "requestdate", "user_id"), F.lit(1000))
     test = bucket < int(test_share * 1000)
     return df.where(~test), df.where(test)
 

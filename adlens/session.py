@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -80,18 +79,3 @@ def run_dir(spark: SparkSession, job: str) -> str:
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/adlens-runs/{job}-{uuid.uuid4().hex[:12]}"
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be handed to Python I/O."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable table (checked through Spark)."""
-    if path.startswith("file:") or "://" not in path:
-        return os.path.exists(local_path(path))
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
