@@ -47,13 +47,17 @@ def small_star(edges: DataFrame) -> DataFrame:
 
 
 def is_star_forest(edges: DataFrame) -> bool:
-    """True when every vertex has at most one smaller neighbour, and that one is a root."""
-    parents = edges.select(F.col("lo").alias("v"))
-    children = edges.select(F.col("hi").alias("v"))
-    two_parents = (edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n"))
-                   .where(F.col("n") > 1).select(F.col("hi").alias("v")))
-    deep = parents.join(children, "v", "left_semi")
-    return two_parents.unionByName(deep).isEmpty()
+    """True when every vertex has at most one smaller neighbour, and that one is a root.
+
+    One aggregation over both ends of every edge: per vertex, how many
+    smaller neighbours it has and whether it is anyone's smaller neighbour.
+    """
+    ends = edges.select(F.col("hi").alias("v"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.unionByName(
+        edges.select(F.col("lo").alias("v"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    roles = ends.groupBy("v").agg(F.sum("up").alias("ups"), F.max("down").alias("is_parent"))
+    bad = roles.where((F.col("ups") > 1) | ((F.col("ups") == 1) & (F.col("is_parent") == 1)))
+    return bad.isEmpty()
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
