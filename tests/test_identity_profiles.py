@@ -188,3 +188,17 @@ def test_store_and_check_match_sql(spark, sf_small, tmp_out):
                      duck(profiles.PROFILE_STORE_MERGE_SQL, sf_small))
     assert_same_rows(profiles.profile_weight_check(spark, sf_small, f"{tmp_out}/w"),
                      duck(profiles.PROFILE_WEIGHT_CHECK_SQL, sf_small))
+
+
+def test_components_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    node = st.sampled_from([f"{p}:{i}" for p in ("AD", "ID", "IM", "MC", "OP") for i in range(6)])
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.tuples(node, node), min_size=1, max_size=25))
+    def check(pairs):
+        assert _components(spark, pairs) == union_find(pairs)
+
+    check()
