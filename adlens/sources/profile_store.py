@@ -1,9 +1,13 @@
 """A profile store: Parquet partitioned by ``day``, one row per key and day.
 
 A day is rewritten as a whole partition: the merged rows are first written
-to a staging copy (so the job never overwrites files it is reading), then
-the staged copy replaces that one ``day`` partition with a dynamic
-partition overwrite; other days are not touched.
+to a staging copy in the run's own folder (so the job never overwrites files
+it is reading), then the staged copy replaces that one ``day`` partition
+with a dynamic partition overwrite; other days are not touched.
+
+A rerun of the same run (same staging folder) after a stop finishes from the
+staged copy once it is committed, instead of merging again from a store
+whose day partition the stop may have left half replaced.
 """
 
 from __future__ import annotations
@@ -34,21 +38,34 @@ def seed_store(spark: SparkSession, rows: DataFrame, path: str, key: str) -> Non
      .write.mode("overwrite").partitionBy("day").parquet(path))
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark write to ``folder`` committed (its ``_SUCCESS`` marker exists)."""
+    try:
+        spark.read.text(f"{folder}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
 def merge_day(spark: SparkSession, path: str, profiles: DataFrame, key: str, day: str,
               staging: str) -> DataFrame:
     """Upsert one day's long-form ``profiles`` (``key, tag, weight``) into the store.
 
     Keys written that day replace their stored rows; other keys of the day
     and all other days stay.  Creates the store if it does not exist.
+    ``staging`` is a folder of this run; when it already holds a committed
+    copy (a rerun after a stop), the swap is finished from that copy.
     Returns the store as it is afterwards.
     """
-    stored = read_store(spark, path, key)
-    if stored is None:
-        stored = spark.createDataFrame([], f"{key} string, day date, tags {TAGS_TYPE}")
-    store_day = stored.where(F.col("day") == F.lit(day).cast("date"))
-    merged = merge_store_day(store_day, profiles, [key], day)
-    (merged.select(key, F.col("tags").cast(TAGS_TYPE), "day")
-     .write.mode("overwrite").partitionBy("day").parquet(staging))
+    if not _committed(spark, staging):
+        stored = read_store(spark, path, key)
+        if stored is None:
+            stored = spark.createDataFrame([], f"{key} string, day date, tags {TAGS_TYPE}")
+        store_day = stored.where(F.col("day") == F.lit(day).cast("date"))
+        merged = merge_store_day(store_day, profiles, [key], day)
+        (merged.select(key, F.col("tags").cast(TAGS_TYPE), "day")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("day").parquet(staging))
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
     return read_store(spark, path, key)

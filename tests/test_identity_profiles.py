@@ -202,3 +202,29 @@ def test_components_property(spark):
         assert _components(spark, pairs) == union_find(pairs)
 
     check()
+
+
+def test_store_rerun_after_lost_partition(spark, tmp_out):
+    from adlens.sources.profile_store import merge_day, read_store, seed_store
+    day = "2026-11-07"
+    old = spark.createDataFrame(
+        [("u1", day, [("A", 1)]), ("u2", day, [("B", 2)]), ("u1", "2026-11-06", [("C", 3)])],
+        "user_id string, day string, tags array<struct<tag:string,weight:bigint>>"
+    ).withColumn("day", F.col("day").cast("date"))
+    store = f"{tmp_out}/store"
+    seed_store(spark, old, store, "user_id")
+    fresh = spark.createDataFrame([("u1", "Z", 5)], "user_id string, tag string, weight long")
+    first = sorted(map(str, merge_day(spark, store, fresh, "user_id", day,
+                                      f"{tmp_out}/staging").collect()))
+    # Simulate a stop that lost the day partition in the middle of the swap.
+    (spark.createDataFrame([], "user_id string, tags array<struct<tag:string,weight:bigint>>")
+     .withColumn("day", F.lit(day).cast("date"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(store))
+    spark.createDataFrame([("x", [("Q", 1)])],
+                          "user_id string, tags array<struct<tag:string,weight:bigint>>").withColumn(
+        "day", F.lit(day).cast("date")).write.mode("append").partitionBy("day").parquet(store)
+    again = merge_day(spark, store, fresh, "user_id", day, f"{tmp_out}/staging")
+    assert sorted(map(str, again.collect())) == first
+    assert sorted(r.user_id for r in read_store(spark, store, "user_id").collect()) == [
+        "u1", "u1", "u2"]
