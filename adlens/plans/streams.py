@@ -18,8 +18,9 @@ from adlens.session import run_dir
 from adlens.sources.tables import (AD_EVENTS, APP_LOOKUP, GEO_CELLS, GEO_RESPONSES,
                                    read_table, table_path)
 from adlens.sources.versions import read_latest
-from adlens.streaming.profiles import (PROFILE_SCHEMA, UNIFIED_SCHEMA, ProfileSideInputs,
-                                       start_unified_profiles, start_user_profiles)
+from adlens.streaming.profiles import (UNIFIED_SCHEMA, ProfileSideInputs,
+                                       current_user_profiles, start_unified_profiles,
+                                       start_user_profiles)
 from adlens.streaming.reports import (hourly_channel_stream, media_stream, region_stream,
                                       start_hourly_report, start_report)
 from adlens.streaming.source import event_stream
@@ -87,12 +88,12 @@ def profile_side_inputs(spark: SparkSession, data_dir: str) -> ProfileSideInputs
 def stream_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          source: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-user profiles updated batch by batch into a versioned profile table."""
+    """Per-user profiles kept as running totals, changes logged batch by batch."""
     out_dir = out_dir or run_dir(spark, "stream_user_profiles")
     events = _events(spark, data_dir, source, max_files_per_trigger)
     start_user_profiles(events, profile_side_inputs(spark, data_dir),
-                        f"{out_dir}/user_profiles", f"{out_dir}/checkpoint")
-    return read_latest(spark, f"{out_dir}/user_profiles", PROFILE_SCHEMA).select(
+                        f"{out_dir}/profile_changes", f"{out_dir}/checkpoint")
+    return current_user_profiles(spark, f"{out_dir}/profile_changes").select(
         "user_id", "tag", "weight")
 
 

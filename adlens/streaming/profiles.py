@@ -1,10 +1,17 @@
 """Streaming user profiles and identity-merged profiles.
 
-Each micro-batch is tagged like the batch jobs (stream-static joins with the
-app dictionary, stop list and business-area table) and merged into
-numbered table versions: version ``n`` = version ``n - 1`` plus batch ``n``.
-A batch replayed after a restart rewrites its own version from the same
-inputs, so nothing is counted twice.
+Events are tagged like the batch jobs (stream-static joins with the app
+dictionary, stop list and business-area table).
+
+User profiles are a stateful streaming aggregation: Spark keeps the running
+weight of every (user, tag) in its state store under the checkpoint, and
+each micro-batch appends only the totals it changed to a change log, one
+folder per batch id (a replayed batch rewrites its own folder).  Weights
+only grow, so the current profile is the largest logged total per key.
+
+Identity-merged profiles need a global view of the components, so each
+micro-batch is merged into numbered table versions: version ``n`` = version
+``n - 1`` plus batch ``n``.
 
 For identity-merged profiles, a batch's new links only touch the
 components of the ids they mention: those components are re-labelled with
@@ -16,6 +23,7 @@ disappear with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql import functions as F
 
 from adlens.operators.components import connected_components
@@ -45,28 +53,30 @@ class ProfileSideInputs:
         return event_tag_rows(enriched, self.stopwords, keep=("first_id",))
 
 
-def merge_user_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
-                     side: ProfileSideInputs) -> None:
-    """Add one batch's tag weights to the user profiles (version ``batch_id``)."""
-    previous = read_version(spark, root, latest_version(spark, root, below=batch_id),
-                            PROFILE_SCHEMA)
-    delta = sum_profiles(side.tag_rows(batch).withColumnRenamed("first_id", "user_id"),
-                         "user_id")
-    merged = sum_profiles(previous.select("user_id", "tag", "weight").unionByName(delta),
-                          "user_id")
-    write_version(merged, root, batch_id)
+def _log_changes(root: str):
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+    return write
 
 
 def start_user_profiles(events: DataFrame, side: ProfileSideInputs, root: str,
                         checkpoint: str, available_now: bool = True):
-    spark = events.sparkSession
+    """Run the per-user profile stream, logging changed totals under ``root``."""
+    rows = side.tag_rows(events).withColumnRenamed("first_id", "user_id")
+    totals = rows.groupBy("user_id", "tag").agg(F.sum("weight").cast("long").alias("weight"))
+    writer = (totals.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(_log_changes(root)))
+    return run_until_caught_up(writer, available_now)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_user_batch(spark, batch, batch_id, root, side)
 
-    writer = (events.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(on_batch))
-    return run_until_caught_up(writer, available_now)
+def current_user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The profiles as of the last logged batch: the largest total per (user, tag)."""
+    try:
+        log = spark.read.parquet(root)
+    except AnalysisException:
+        return spark.createDataFrame([], PROFILE_SCHEMA)
+    return log.groupBy("user_id", "tag").agg(F.max("weight").alias("weight"))
 
 
 def merge_unified_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
