@@ -7,6 +7,11 @@ tags are the only family filtered against a table (the stop list); that is
 an anti-join on the keyword token, which Catalyst broadcasts when the stop
 list is small.
 
+On the all-families path no lambda functions are used (they are evaluated
+without generated code): keyword tokens and area names are paired with
+their family mark by ``arrays_zip``, exploded with the other tags, and
+filtered and prefixed as plain column expressions.
+
 Families and their tags:
 
 * ad slot: ``LC`` + slot type padded to two digits (types <= 0 give none),
@@ -29,7 +34,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.labels import UNKNOWN
 from adlens.functions.text import utf16_length
-from adlens.operators.geo import area_names, lookup_areas
+from adlens.operators.geo import lookup_areas
 from adlens.operators.lookups import backfill_app_name
 
 # Device tag codes: operating system by client code, network by exact network
@@ -44,7 +49,6 @@ CARRIER_OTHER = "D00030004"
 KEYWORD_MIN, KEYWORD_MAX = 3, 8
 KEYWORD_FAMILY = "K"
 
-TAG_TYPE = "array<struct<tag:string,weight:int>>"
 
 
 def tag(text: Column, weight: int | Column = 1) -> Column:
@@ -92,17 +96,6 @@ def device_tags() -> Column:
         tag(_coded(F.col("ispname"), CARRIER_CODES, CARRIER_OTHER)))
 
 
-def keyword_tokens() -> Column:
-    """Tokens of 3 to 8 UTF-16 units of ``keywords`` split at every ``|``."""
-    tokens = F.split(F.coalesce(F.col("keywords"), F.lit("")), r"\|", -1)
-    return F.filter(tokens, lambda t: utf16_length(t).between(KEYWORD_MIN, KEYWORD_MAX))
-
-
-def keyword_tags() -> Column:
-    """Keyword tags before stop words are removed (see ``drop_stopword_tags``)."""
-    return F.transform(keyword_tokens(), lambda t: tag(F.concat(F.lit(KEYWORD_FAMILY), t)))
-
-
 def region_tags() -> Column:
     city = F.col("cityname")
     return tags_of(
@@ -110,50 +103,66 @@ def region_tags() -> Column:
         tag(F.concat(F.lit("ZC"), F.when(city == "", F.lit(UNKNOWN)).otherwise(city))))
 
 
-def business_area_tags(areas: Column) -> Column:
-    return F.transform(area_names(areas), lambda n: tag(n))
-
-
 def family_rows(events: DataFrame, family: Column, keep: Sequence[str] = ("sessionid",)
                 ) -> DataFrame:
     """One ``(keep..., tag, weight)`` row per tag of one family column."""
     return events.select(*keep, F.inline(family))
 
 
-def drop_stopword_tags(rows: DataFrame, stopwords: DataFrame,
-                       family_col: str = "_family") -> DataFrame:
-    """Remove keyword tag rows whose token is a stop word (exact match)."""
-    stop = stopwords.select(F.col("word").alias("_stop"))
-    probe = F.when(F.col(family_col) == KEYWORD_FAMILY, F.substring(F.col("tag"), 2, 1 << 20))
-    return (rows.withColumn("_token", probe)
-            .join(stop, F.col("_token") == F.col("_stop"), "left_anti")
-            .drop("_token", family_col))
+def enrich_for_tags(events: DataFrame, dictionary: DataFrame, cells: DataFrame) -> DataFrame:
+    """Join the two lookups the tags need: app names and cached business areas."""
+    return lookup_areas(backfill_app_name(events, dictionary), cells)
 
 
-def keyword_tag_rows(events: DataFrame, stopwords: DataFrame,
-                     keep: Sequence[str] = ("sessionid",)) -> DataFrame:
-    rows = family_rows(events, keyword_tags(), keep).withColumn("_family",
-                                                                F.lit(KEYWORD_FAMILY))
-    return drop_stopword_tags(rows, stopwords)
+# Element type of the marked tag arrays: tag text, weight and family mark.
+MARKED_TYPE = "array<struct<tag:string,weight:int,_family:string>>"
+AREA_FAMILY = "BA"
 
 
-def _marked(family: Column, mark: str) -> Column:
-    return F.transform(family, lambda t: F.struct(t["tag"].alias("tag"),
-                                                  t["weight"].alias("weight"),
-                                                  F.lit(mark).alias("_family")))
+def _marked(tag_array: Column, mark: str) -> Column:
+    """A tag array with each element's family mark added, without a lambda."""
+    size = F.size(tag_array)
+    return F.arrays_zip(tag_array.getField("tag"), tag_array.getField("weight"),
+                        F.array_repeat(F.lit(mark), size)).cast(MARKED_TYPE)
 
 
-def enrich_for_tags(events: DataFrame, dictionary: DataFrame, cells: DataFrame) -> DataFrame:
-    """Join the two lookups the tags need: app names and cached business areas."""
-    return lookup_areas(backfill_app_name(events, dictionary), cells)
+def _raw_items(items: Column, mark: str) -> Column:
+    """Raw text items (keyword tokens, area names) as weight-1 marked tags."""
+    size = F.size(items)
+    return F.arrays_zip(items, F.array_repeat(F.lit(1), size),
+                        F.array_repeat(F.lit(mark), size)).cast(MARKED_TYPE)
+
+
+def _keyword_items() -> Column:
+    return F.split(F.coalesce(F.col("keywords"), F.lit("")), r"\|", -1)
+
+
+def _finish(rows: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Filter and prefix the raw keyword and area rows; drop stop-word keywords."""
+    family, text = F.col("_family"), F.col("tag")
+    keep = (((family != KEYWORD_FAMILY) | utf16_length(text).between(KEYWORD_MIN, KEYWORD_MAX))
+            & ((family != AREA_FAMILY) | (text != "")))
+    stop = stopwords.select(F.col("word").alias("_stop"))
+    token = F.when(family == KEYWORD_FAMILY, text)
+    return (rows.where(keep)
+            .withColumn("_token", token)
+            .join(stop, F.col("_token") == F.col("_stop"), "left_anti")
+            .withColumn("tag", F.when(family == KEYWORD_FAMILY,
+                                      F.concat(F.lit(KEYWORD_FAMILY), text)).otherwise(text))
+            .drop("_token", "_family"))
+
+
+def keyword_tag_rows(events: DataFrame, stopwords: DataFrame,
+                     keep: Sequence[str] = ("sessionid",)) -> DataFrame:
+    """``K`` + each kept keyword token of every event, repeats kept."""
+    rows = events.select(*keep, F.inline(_raw_items(_keyword_items(), KEYWORD_FAMILY)))
+    return _finish(rows, stopwords)
 
 
 def all_tag_families(extra: Sequence[Column] = ()) -> list[tuple[str, Column]]:
-    """(family mark, tag array) of the seven built-in families, then ``extra``."""
+    """(family mark, tag array) of the families with ready tags, then ``extra``."""
     families = [("LC", ad_space_tags()), ("APP", app_tags(F.col("app_name"))),
-                ("CN", channel_tags()), ("D", device_tags()),
-                (KEYWORD_FAMILY, keyword_tags()), ("Z", region_tags()),
-                ("BA", business_area_tags(F.col("areas")))]
+                ("CN", channel_tags()), ("D", device_tags()), ("Z", region_tags())]
     families += [(f"X{i}", fam) for i, fam in enumerate(extra)]
     return families
 
@@ -167,6 +176,9 @@ def event_tag_rows(enriched: DataFrame, stopwords: DataFrame,
     families: ``Column`` expressions of type
     ``array<struct<tag string, weight int>>`` over the event row.
     """
-    tagged = F.concat(*[_marked(fam, mark) for mark, fam in all_tag_families(extra)])
-    rows = enriched.select(*keep, F.inline(tagged))
-    return drop_stopword_tags(rows, stopwords)
+    arrays = [_marked(fam, mark) for mark, fam in all_tag_families(extra)]
+    arrays.append(_raw_items(_keyword_items(), KEYWORD_FAMILY))
+    arrays.append(_raw_items(F.split(F.coalesce(F.col("areas"), F.lit("")), ",", -1),
+                             AREA_FAMILY))
+    rows = enriched.select(*keep, F.inline(F.concat(*arrays)))
+    return _finish(rows, stopwords)
