@@ -159,3 +159,8 @@ def test_custom_family_adds_rows(spark, sf_small):
     (tags.tag_app, tags.TAG_APP_SQL)])
 def test_geo_and_app_tags_match_sql(spark, sf_mid, job, sql):
     assert_same_rows(job(spark, sf_mid), duck(sql, sf_mid))
+
+
+def test_refreshed_cache_matches_sql(spark, sf_mid, tmp_out):
+    assert_same_rows(geo.refresh_geo_cache(spark, sf_mid, tmp_out),
+                     duck(geo.REFRESHED_CACHE_SQL, sf_mid))

@@ -9,23 +9,6 @@ from adlens.plans import profiles
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck
 
-IDS_SQL = """
-SELECT sessionid, list_filter([
-    CASE WHEN imei <> '' THEN 'IM:' || imei END, CASE WHEN mac <> '' THEN 'MC:' || mac END,
-    CASE WHEN idfa <> '' THEN 'ID:' || idfa END,
-    CASE WHEN openudid <> '' THEN 'OP:' || openudid END,
-    CASE WHEN androidid <> '' THEN 'AD:' || androidid END], lambda x: x IS NOT NULL) AS ids
-FROM ad_events"""
-
-VERTICES_SQL = f"""
-SELECT id, CAST(count(*) FILTER (WHERE pos = 1) AS BIGINT) AS first_events FROM (
-  SELECT unnest(ids) AS id, generate_subscripts(ids, 1) AS pos FROM ({IDS_SQL}) WHERE len(ids) > 0)
-GROUP BY id"""
-
-EDGES_SQL = f"""
-SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst FROM ({IDS_SQL}) WHERE len(ids) > 0"""
-
-
 def union_find(pairs):
     parent = {}
 
@@ -85,12 +68,14 @@ def test_user_ids_match_sql(spark, sf_small):
 
 
 def test_identity_tables_match_sql(spark, sf_mid):
-    assert_same_rows(profiles.identity_vertices_job(spark, sf_mid), duck(VERTICES_SQL, sf_mid))
-    assert_same_rows(profiles.identity_edges_job(spark, sf_mid), duck(EDGES_SQL, sf_mid))
+    assert_same_rows(profiles.identity_vertices_job(spark, sf_mid),
+                     duck(profiles.IDENTITY_VERTICES_SQL, sf_mid))
+    assert_same_rows(profiles.identity_edges_job(spark, sf_mid),
+                     duck(profiles.IDENTITY_EDGES_SQL, sf_mid))
 
 
 def test_device_components_on_log(spark, sf_mid, tmp_out):
-    edges = duck(EDGES_SQL, sf_mid)
+    edges = duck(profiles.IDENTITY_EDGES_SQL, sf_mid)
     expected = union_find(list(zip(edges.src, edges.dst)))
     got = {r.id: r.component for r in profiles.device_id_components(spark, sf_mid, tmp_out).collect()}
     assert got == expected
