@@ -5,10 +5,9 @@ import contextlib
 import io
 import re
 
-from pyspark.sql import functions as F
 
 from adlens.operators.kpi import kpi_report
-from adlens.plans import geo, profiles, reports, tags
+from adlens.plans import geo, reports, tags
 from tests.oracle import assert_same_rows
 
 
