@@ -5,7 +5,6 @@ import contextlib
 import io
 import re
 
-
 from adlens.operators.kpi import kpi_report
 from adlens.plans import geo, reports, tags
 from tests.oracle import assert_same_rows
