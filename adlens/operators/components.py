@@ -6,7 +6,8 @@ a star around its smallest vertex in O(log^2 n) rounds.  Each round is a
 few aggregations and equi-joins on the vertex id; no vertex ever collects
 its neighbours into one array, so a hub with millions of edges is spread by
 the shuffle (and split further by adaptive skew-join handling).  Each round
-is checkpointed to cut the lineage.
+is persisted; every third round is checkpointed to cut the lineage, so a
+lost executor costs at most three rounds of recomputation.
 
 Vertices are labelled by the smallest id of their component in the ids'
 natural order (UTF-8 byte order for strings).
@@ -14,10 +15,12 @@ natural order (UTF-8 byte order for strings).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_ROUNDS = 100
+CHECKPOINT_EVERY = 3
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -69,9 +72,18 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     ``max_rounds``.
     """
     current = _undirected(edges).checkpoint()
-    for _ in range(max_rounds):
-        current = small_star(large_star(current)).checkpoint()
-        if is_star_forest(current):
+    kept = None
+    for round_no in range(1, max_rounds + 1):
+        current = small_star(large_star(current))
+        if round_no % CHECKPOINT_EVERY == 0:
+            current = current.checkpoint()
+        else:
+            current = current.persist(StorageLevel.MEMORY_AND_DISK)
+        converged = is_star_forest(current)
+        if kept is not None:
+            kept.unpersist()
+        kept = current if round_no % CHECKPOINT_EVERY else None
+        if converged:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
