@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.llm import (decontaminate, licenses, mixing, neighbours, personal_data, quality,
-                        sharding, toxicity)
+                        repeats, sharding, toxicity)
 from adlens.llm.common import held_out, if_small, saved, with_row_ids
 from adlens.sources.tables import read_table
 
@@ -145,3 +145,9 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.find_items(with_row_ids(read_table(spark, data_dir, "documents")),
                                     read_table(spark, data_dir, "benchmark")
                                     ).drop("row_file", "row_index")
+
+
+def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 400-byte strings that occur twice."""
+    docs = with_row_ids(read_table(spark, data_dir, "documents"))
+    return repeats.remove_repeats(docs, 400).drop("kept")
