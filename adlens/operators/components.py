@@ -4,9 +4,12 @@ Alternating *large-star* and *small-star* rounds (Kiveris et al., "Connected
 Components in MapReduce and Beyond", SoCC 2014) contract every component to
 a star around its smallest vertex in O(log^2 n) rounds.  Each round is a
 few aggregations and equi-joins on the vertex id; no vertex ever collects
-its neighbours into one array, so a hub with millions of edges is spread by
-the shuffle (and split further by adaptive skew-join handling).  Each round
-is checkpointed to cut the lineage.
+its neighbours into one array.  The smallest neighbour of every vertex is
+written down before it is joined to the edges: both sides of the join are
+then plain shuffles, and adaptive execution can split the edges of a hub over
+several tasks.  Each round is checkpointed to cut the lineage; with
+``spark.cleaner.referenceTracking.cleanCheckpoints`` Spark deletes the copies
+of earlier rounds.
 
 Vertices are labelled by the smallest id of their component in the ids'
 natural order (UTF-8 byte order for strings).
@@ -31,7 +34,7 @@ def large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of ``u`` to the smallest of ``u`` and its neighbours."""
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-    smallest = both.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = both.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     return (both.join(smallest, "u")
             .where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("hi"), F.least("m", "u").alias("lo"))
@@ -40,7 +43,7 @@ def large_star(edges: DataFrame) -> DataFrame:
 
 def small_star(edges: DataFrame) -> DataFrame:
     """Link ``u`` and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    smallest = edges.groupBy("hi").agg(F.min("lo").alias("m")).checkpoint()
     moved = (edges.join(smallest, "hi").where(F.col("lo") != F.col("m"))
              .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
     return moved.unionByName(smallest.select("hi", F.col("m").alias("lo"))).distinct()
