@@ -11,8 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlens.llm import (decontaminate, licenses, mixing, neighbours, personal_data, quality,
-                        repeats, sharding, toxicity)
+from adlens.llm import (decontaminate, licenses, mixing, near_duplicates, neighbours,
+                        personal_data, quality, repeats, sharding, toxicity)
 from adlens.llm.common import held_out, if_small, saved, with_row_ids
 from adlens.sources.tables import read_table
 
@@ -151,3 +151,10 @@ def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the 400-byte strings that occur twice."""
     docs = with_row_ids(read_table(spark, data_dir, "documents"))
     return repeats.remove_repeats(docs, 400).drop("kept")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near-duplicates and number of links of every document."""
+    return near_duplicates.near_duplicates(
+        with_row_ids(read_table(spark, data_dir, "documents"))
+    ).select("doc_id", "class_id", "n_links")
