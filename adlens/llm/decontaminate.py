@@ -23,18 +23,33 @@ BITS = 64
 RADIUS = 15
 
 
-def fingerprint(words: Column) -> Column:
-    """64-bit SimHash of an array of words, each word weighted by its count."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
+def with_features(texts: DataFrame, words: str) -> DataFrame:
+    """``texts`` with the fingerprint and the shingles of their array of ``words``.
+
+    ``print`` is a 64-bit SimHash, each word weighted by its count.
+    ``shingles`` holds the five-word shingles; the n-th repeat of a shingle is
+    an element of its own, so that set operations respect weights.
+    """
+    hashes, runs = F.col("_hashes"), F.col("_runs")
 
     def bit(place: Column) -> Column:
         ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, place).cast("int"))
-        return F.when(ones * 2 > F.size(words), F.lit("1")).otherwise(F.lit("0"))
+        return F.when(ones * 2 > F.size(hashes), F.lit("1")).otherwise(F.lit("0"))
+
+    def half(start: int) -> Column:  # conv() knows no negative numbers
+        return F.conv(F.substring("_digits", start, 32), 2, 10).cast("long")
 
-    digits = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(BITS - 1)), bit), "")
-    # Two halves, as conv() knows no negative numbers.
-    high, low = (F.conv(F.substring(digits, start, 32), 2, 10).cast("long") for start in (1, 33))
-    return F.shiftleft(high, 32).bitwiseOR(low)
+    # Each step is a column of its own, so that it is computed once for a text.
+    return (texts.withColumn("_hashes", F.transform(words, lambda w: F.xxhash64(w)))
+            .withColumn("_runs", F.transform(gram_starts(F.col(words), SHINGLE),
+                                             lambda i: gram_hash(F.col(words), i, SHINGLE)))
+            .withColumn("_digits", F.array_join(F.transform(
+                F.sequence(F.lit(0), F.lit(BITS - 1)), bit), ""))
+            .withColumn("print", F.shiftleft(half(1), 32).bitwiseOR(half(33)))
+            .withColumn("shingles", F.transform(runs, lambda h, i: F.struct(
+                h.alias("shingle"),
+                F.size(F.filter(F.slice(runs, 1, i), lambda x: x == h)).alias("repeat"))))
+            .drop("_hashes", "_runs", "_digits"))
 
 
 def blocks(print_: Column, radius: int = RADIUS) -> Column:
@@ -45,13 +60,6 @@ def blocks(print_: Column, radius: int = RADIUS) -> Column:
         for i, (low, high) in enumerate(zip(cuts, cuts[1:]))])
 
 
-def shingles(words: Column) -> Column:
-    """Five-word shingles; the n-th repeat of a shingle is an element of its own."""
-    hashes = F.transform(gram_starts(words, SHINGLE), lambda i: gram_hash(words, i, SHINGLE))
-    return F.transform(hashes, lambda h, i: F.struct(h.alias("shingle"), F.size(
-        F.filter(F.slice(hashes, 1, i), lambda x: x == h)).alias("repeat")))
-
-
 def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Places in ``docs`` that hold an item of ``items(item_id, text)``.
 
@@ -62,10 +70,10 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
     five words have no shingles and are never found, nor are items without an
     id.  Repeated items count once.
     """
-    items = saved(items.where(F.col("item_id").isNotNull())
-                  .select("item_id", text_words(F.col("text")).alias("item_words"))
-                  .where(F.size("item_words") >= SHINGLE).distinct()
-                  .withColumn("item_print", fingerprint(F.col("item_words"))), "benchmark-items")
+    items = saved(with_features(
+        items.where(F.col("item_id").isNotNull())
+        .select("item_id", text_words(F.col("text")).alias("item_words"))
+        .where(F.size("item_words") >= SHINGLE).distinct(), "item_words"), "benchmark-items")
     item_words, place = F.col("item_words"), F.col("place")
     runs = saved(items.select("item_words", F.explode(gram_starts(item_words, SHINGLE))
                               .alias("place"))
@@ -88,22 +96,21 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
                 F.array_join(F.slice(words, first + 1, F.col("length")), " ").alias("window")),
         "benchmark-windows")
 
-    different = (windows.select("window").distinct()
-                 .withColumn("words", F.split("window", " "))
-                 .withColumn("print", fingerprint(F.col("words"))))
-    near = (different.select("window", "words", "print", F.inline(blocks(F.col("print"))))
-            .join(if_small(items.select("item_id", "item_words", "item_print",
-                                        F.inline(blocks(F.col("item_print"))))),
-                  ["block", "bits"])
-            .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-            .select("window", "words", "item_id", "item_words").distinct())
-    own, other = shingles(F.col("words")), shingles(item_words)
-    matches = (near.withColumn("own", own).withColumn("other", other)
-               .withColumn("common", F.size(F.array_intersect("own", "other")))
-               .withColumn("similarity", F.col("common")
-                           / (F.size("own") + F.size("other") - F.col("common")))
+    different = saved(with_features(
+        windows.select("window").distinct().withColumn("words", F.split("window", " ")), "words")
+        .drop("words"), "different-windows")
+    sought = items.select("item_id", F.col("print").alias("item_print"),
+                          F.col("shingles").alias("item_shingles"))
+    common = F.size(F.array_intersect("shingles", "item_shingles"))
+    matches = (different.select("*", F.inline(blocks(F.col("print"))))
+               .join(if_small(sought.select("*", F.inline(blocks(F.col("item_print"))))),
+                     ["block", "bits"])
+               .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+               .withColumn("common", common)
+               .withColumn("similarity", F.col("common") / (
+                   F.size("shingles") + F.size("item_shingles") - F.col("common")))
                .where(F.col("similarity") >= similarity)
-               .select("window", "item_id", "similarity"))
+               .select("window", "item_id", "similarity").distinct())
     return (windows.join(if_small(saved(matches, "benchmark-matches")), "window")
             .select("row_file", "row_index", "doc_id", "item_id", "first_word",
                     F.size(F.split("window", " ")).alias("n_words"), "similarity").distinct())
