@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from adlens.session import run_dir
 
-# A broadcast side may have this many rows at most; larger ones are shuffled.
+# A broadcast side may have this many rows, or elements in its lists, at most (some 50 MB);
+# larger ones are shuffled.
 BROADCAST_ROWS = 500_000
+BROADCAST_ELEMENTS = 2_000_000
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -22,9 +24,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def if_small(df: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if its counted rows are few; otherwise as it is."""
-    return F.broadcast(df) if df.count() <= most_rows else df
+def if_small(df: DataFrame, lists: str | None = None) -> DataFrame:
+    """``df`` marked for broadcast if its counted rows are few; otherwise as it is.
+
+    ``lists`` names an array column whose elements are counted instead.
+    """
+    if lists is None:
+        small = df.count() <= BROADCAST_ROWS
+    else:
+        small = (df.agg(F.sum(F.size(lists) + 1)).first()[0] or 0) <= BROADCAST_ELEMENTS
+    return F.broadcast(df) if small else df
 
 
 def _reads_parquet(df: DataFrame) -> bool:

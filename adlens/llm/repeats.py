@@ -219,7 +219,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         """The documents with stretches for the next round, and these stretches."""
         lists = stretches.where("opened").groupBy(*ROW).agg(
             F.collect_list(F.struct("first", "last", "anchor")).alias("open"))
-        return docs.select(*ROW, "text").join(if_small(saved(lists, "suffixes-open")), ROW)
+        return docs.select(*ROW, "text").join(if_small(saved(lists, "suffixes-open"), "open"), ROW)
 
     stretches = round_of(_each_suffix(docs, anchored_suffixes, length, SUFFIX, "text"), "suffixes")
     parts = round_of(_each_suffix(left_open(stretches), block_suffixes, length, SUFFIX,
@@ -271,7 +271,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     ``docs`` has ``doc_id, text`` and the row ids of ``with_row_ids``.
     """
-    spans = if_small(saved(repeated_spans(docs, length), "repeated-spans"))
+    spans = if_small(saved(repeated_spans(docs, length), "repeated-spans"), "spans")
     return (docs.select(*ROW, "doc_id", "text").join(spans, ROW, "left")
             .select("doc_id", without_spans(F.col("text"), F.col("spans")).alias("cut"))
             .select("doc_id", "cut.*"))
