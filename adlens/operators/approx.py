@@ -1,7 +1,7 @@
 """Approximate statistics with bounded error, computed with mergeable sketches.
 
 Every estimate here is a Spark aggregate whose partial state is a small
-sketch (HyperLogLog++ for distinct counts, a Greenwald-Khanna summary for
+sketch (HyperLogLog for distinct counts, a Greenwald-Khanna summary for
 quantiles), so a hot group is merged map-side like any other aggregate and
 no group's rows are ever gathered in one place.
 """
@@ -10,51 +10,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch.  At 1% the
-# estimate stays within 5% of the exact count with overwhelming probability
-# (five standard deviations), and small groups are counted exactly.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch as a power of two: a standard error of
+# about 0.8%, and exact counts while a group's values fit the sketch's list.
+DISTINCT_SKETCH_LOG2 = 14
 
 # Rank accuracy of the quantile summary: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-# Groups whose sketch estimate is below this size are recounted exactly: in
-# a small group one register collision is already a large relative error,
-# while counting its distinct values exactly is cheap.
-EXACT_BELOW = 1000
-
-
-def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def approx_distinct(df: DataFrame, keys: Sequence[str], value: str,
-                    name: str = "estimate", rsd: float = DISTINCT_RSD,
-                    exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated number of distinct ``value`` per group (NULL keys form groups).
-
-    Every group gets a HyperLogLog++ estimate; groups estimated below
-    ``exact_below`` are then counted exactly from their distinct
-    ``(group, value)`` pairs, which are few for such groups.  Large groups
-    keep the sketch estimate, so no large distinct set is ever built.
-    """
-    rows = df.select(*keys, value).where(F.col(value).isNotNull())
-    sketch = rows.groupBy(*keys).agg(
-        F.approx_count_distinct(value, rsd).cast("double").alias("_sketch"))
-    small = sketch.where(F.col("_sketch") < exact_below).select(*keys)
-    exact = (rows.join(small, _same_keys(rows, small, keys), "left_semi")
-             .groupBy(*keys).agg(F.count_distinct(value).cast("double").alias("_exact")))
-    joined = sketch.join(exact, _same_keys(sketch, exact, keys), "left")
-    return joined.select(*[sketch[k] for k in keys],
-                         F.coalesce(exact["_exact"], sketch["_sketch"]).alias(name))
+def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, name: str = "estimate",
+                    log2_size: int = DISTINCT_SKETCH_LOG2) -> DataFrame:
+    """Estimated number of distinct ``value`` per group (NULL keys form groups)."""
+    return (df.where(F.col(value).isNotNull()).groupBy(*keys)
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, log2_size)).cast("double")
+                 .alias(name)))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,

@@ -24,7 +24,11 @@ def business_areas(response: Column) -> Column:
     when a level is missing, or when no name remains.  Elements that are not
     objects or have no ``name`` are skipped.
     """
-    reply = F.try_parse_json(response)
+    # The parser stops after the first value, so text or a second reply behind it
+    # would pass unseen; as one of two elements a reply must be whole.
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), response, F.lit(",0]"))),
+                             "$", "array<variant>")
+    reply = F.when(F.size(pair) == 2, F.get(pair, F.lit(0)))
     status = F.try_variant_get(reply, "$.status", "string")
     elements = F.try_variant_get(reply, AREAS_PATH, "array<variant>")
     names = F.filter(F.transform(elements, lambda e: F.try_variant_get(e, "$.name", "string")),
@@ -35,7 +39,12 @@ def business_areas(response: Column) -> Column:
 
 
 def extract_business_areas(replies: DataFrame) -> DataFrame:
-    """``(long, lat, response)`` to ``(long, lat, areas)``, one row per reply."""
+    """``(long, lat, response)`` to ``(long, lat, areas)``, one row per reply.
+
+    Of a key that a reply repeats, the last value counts; the session setting
+    that allows this is switched on.
+    """
+    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return replies.select("long", "lat", business_areas(F.col("response")).alias("areas"))
 
 

@@ -65,3 +65,18 @@ def merge_store_day(store_day: DataFrame, day_profiles: DataFrame, keys: Sequenc
     kept = (store_day.dropDuplicates([key, "day"])
             .join(fresh.select(key), key, "left_anti"))
     return kept.unionByName(fresh.select(*kept.columns))
+
+
+def decayed_profiles(store: DataFrame, key: str, decay: float) -> DataFrame:
+    """``(key, tag, weight)`` over all days of a profile store ``(key, day, tags)``.
+
+    A weight counts ``decay`` to the power of the days between its day and the
+    latest day of the store.  NULL lists, tags and weights add nothing.
+    """
+    last = store.agg(F.max("day")).first()[0]
+    age = F.date_diff(F.lit(last).cast("date"), "day")
+    return (store.select(key, age.alias("age"), F.inline("tags"))
+            .where(F.col("tag").isNotNull() & F.col("weight").isNotNull()
+                   & F.col("age").isNotNull())
+            .groupBy(key, "tag")
+            .agg(F.sum(F.col("weight") * F.pow(F.lit(decay), "age")).alias("weight")))

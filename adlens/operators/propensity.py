@@ -2,7 +2,8 @@
 
 Label: an effective impression (``iseffective = 1``, ``requestmode = 2``)
 is positive when the same primary user clicks (``requestmode = 3``) the same
-ad (``adorderid``) at or after the impression time.  The latest click time
+ad (``adorderid``) at or after the impression time.  Impressions without a valid time are left
+out.  The latest click time
 per (user, ad) is an aggregate, so the label is one equi-join, never a scan
 of a user's events.
 
@@ -18,7 +19,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import is_identified, primary_user_id
@@ -29,17 +30,27 @@ HASH_FEATURES = 1 << 16
 KEYWORD_FEATURES = 1 << 12
 
 
+# Columns that labels and features are made of.
+EVENT_COLUMNS = ["sessionid", "requestdate", "iseffective", "requestmode", "adorderid", "imei",
+                 "mac", "idfa", "openudid", "androidid", "keywords", *CATEGORICAL]
+
+
+def event_time() -> Column:
+    """``requestdate`` as a time, with ``-`` or ``/`` in the date; NULL if it is neither."""
+    return F.try_to_timestamp(F.translate("requestdate", "/", "-"), F.lit("yyyy-MM-dd HH:mm:ss"))
+
+
 def labelled_impressions(events: DataFrame) -> DataFrame:
     """Effective impressions of identified users with ``label`` 1.0 or 0.0."""
-    identified = events.where(is_identified() & (F.col("iseffective") == 1)).withColumn(
-        "user_id", primary_user_id())
+    identified = events.where(is_identified() & (F.col("iseffective") == 1)).withColumns(
+        {"user_id": primary_user_id(), "_time": event_time()}).where(F.col("_time").isNotNull())
     key = ["user_id", "adorderid"]
     last_click = (identified.where(F.col("requestmode") == 3).groupBy(*key)
-                  .agg(F.max("requestdate").alias("_last_click")))
+                  .agg(F.max("_time").alias("_last_click")))
     impressions = identified.where(F.col("requestmode") == 2)
     joined = impressions.join(last_click, key, "left")
-    label = F.when(F.col("_last_click") >= F.col("requestdate"), 1.0).otherwise(0.0)
-    return joined.withColumn("label", label).drop("_last_click")
+    label = F.when(F.col("_last_click") >= F.col("_time"), 1.0).otherwise(0.0)
+    return joined.withColumn("label", label).drop("_last_click", "_time")
 
 
 def with_feature_inputs(impressions: DataFrame) -> DataFrame:

@@ -2,40 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import all_user_ids, primary_user_id
 from adlens.operators.identity import (attach_components, component_members,
                                        identity_edges, identity_vertices, with_ids)
 from adlens.operators.components import connected_components
-from adlens.operators.profiles import (profile_pairs_text, profile_tab_text, sum_profiles,
-                                       unify_profiles)
+from adlens.operators.profiles import (decayed_profiles, profile_pairs_text, profile_tab_text,
+                                       sum_profiles, unify_profiles)
 from adlens.operators.tags import enrich_for_tags, event_tag_rows
 from adlens.plans.geo import CELL_SQL, REFRESHED_CACHE_SQL, write_refreshed_cache
 from adlens.plans.lookups import APP_DICT_SQL, app_dictionary, stop_list
 from adlens.session import run_dir
-from adlens.sources.profile_store import merge_day, seed_store
+from adlens.sources.profile_store import TAGS_TYPE, merge_day
 from adlens.sources.sinks import write_parquet, write_text
-from adlens.sources.tables import (AD_EVENTS, GEO_CELLS, PROFILE_SNAPSHOT,
+from adlens.sources.tables import (AD_EVENTS, GEO_CELLS, PROFILE_DAYS, PROFILE_SNAPSHOT,
                                    read_table, table_path)
 
 # The day the profile jobs store their profiles under.
 PROFILE_DAY = "2026-11-07"
 
 
-def identified_tag_rows(spark: SparkSession, data_dir: str, cells: DataFrame) -> DataFrame:
+def identified_tag_rows(spark: SparkSession, data_dir: str, cells: DataFrame,
+                        extra: Sequence[Column] = ()) -> DataFrame:
     """``(first_id, tag, weight)``: every tag of every identified event.
 
+    ``extra`` adds user-defined tag families, as in ``event_tag_rows``.
+
     The first id of an event is its primary user id.
     """
     events = with_ids(read_table(spark, data_dir, AD_EVENTS))
     enriched = enrich_for_tags(events, app_dictionary(spark, data_dir), cells)
     return event_tag_rows(enriched, stop_list(spark, data_dir),
-                          keep=("first_id",))
+                          keep=("first_id",), extra=extra)
 
 
-def build_user_profiles(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def build_user_profiles(spark: SparkSession, data_dir: str, out_dir: str,
+                        extra: Sequence[Column] = ()) -> DataFrame:
     """Refresh the business-area cache, tag identified events, sum per user.
 
     Writes the refreshed cache and the profiles under ``out_dir`` and returns
@@ -43,38 +49,49 @@ def build_user_profiles(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     """
     cells = write_refreshed_cache(spark, data_dir, table_path(data_dir, GEO_CELLS),
                                   f"{out_dir}/geo_cells")
-    rows = identified_tag_rows(spark, data_dir, cells)
+    rows = identified_tag_rows(spark, data_dir, cells, extra)
     profiles = sum_profiles(rows.withColumnRenamed("first_id", "user_id"), "user_id")
     write_parquet(profiles, f"{out_dir}/user_profiles")
     return spark.read.parquet(f"{out_dir}/user_profiles")
 
 
 def user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                  store: str | None = None, day: str = PROFILE_DAY) -> DataFrame:
+                  store: str | None = None, day: str = PROFILE_DAY, run_id: str | None = None,
+                  extra: Sequence[Column] = ()) -> DataFrame:
     """Per-user profiles of the identified events, merged into the store for ``day``.
 
-    ``store`` defaults to a new store under ``out_dir`` seeded with the
-    earlier profile snapshot.
+    ``store`` defaults to one under ``out_dir`` that takes over the day's rows
+    of the earlier profile snapshot.  ``extra`` adds user-defined tag families.
     """
     out_dir = out_dir or run_dir(spark, "user_profiles")
-    profiles = build_user_profiles(spark, data_dir, out_dir)
-    if store is None:
-        store = f"{out_dir}/profile_store"
-        seed_store(spark, read_table(spark, data_dir, PROFILE_SNAPSHOT), store, "user_id")
-    merge_day(spark, store, profiles, "user_id", day, f"{out_dir}/staging/profile_store")
+    profiles = build_user_profiles(spark, data_dir, out_dir, extra)
+    earlier = read_table(spark, data_dir, PROFILE_SNAPSHOT) if store is None else None
+    merge_day(spark, store or f"{out_dir}/profile_store", profiles, "user_id", day,
+              f"{out_dir}/staging/profile_store", run_id, earlier)
     return profiles
 
 
 def profile_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         day: str = PROFILE_DAY) -> DataFrame:
-    """The profile store after upserting the day's user profiles into the snapshot."""
+    """The profile store after upserting the day's user profiles into the snapshot.
+
+    Only that day is written; the other days are the snapshot's own rows.
+    """
     out_dir = out_dir or run_dir(spark, "profile_store_merge")
     store = f"{out_dir}/profile_store"
-    seed_store(spark, read_table(spark, data_dir, PROFILE_SNAPSHOT), store, "user_id")
+    earlier = read_table(spark, data_dir, PROFILE_SNAPSHOT).select(
+        "user_id", "day", F.col("tags").cast(TAGS_TYPE))
     profiles = build_user_profiles(spark, data_dir, out_dir)
+    today = F.col("day").eqNullSafe(F.lit(day).cast("date"))
     merged = merge_day(spark, store, profiles, "user_id", day,
-                       f"{out_dir}/staging/profile_store")
-    return merged.select("user_id", "day", "tags")
+                       f"{out_dir}/staging/profile_store", earlier=earlier).where(today)
+    return merged.select("user_id", "day", "tags").unionByName(
+        earlier.where(~today).dropDuplicates(["user_id", "day"]))
+
+
+def profile_store_history(spark: SparkSession, data_dir: str, decay: float = 0.9) -> DataFrame:
+    """Tag weights of every user over all stored days, older days counting less."""
+    return decayed_profiles(read_table(spark, data_dir, PROFILE_DAYS), "user_id", decay)
 
 
 def profile_text_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -203,6 +220,13 @@ SELECT component, tag, CAST(sum(weight) AS BIGINT) AS weight FROM (
 GROUP BY component, tag"""
 
 
+# Tag weights over all days, each day counting 0.9 times the next one.
+PROFILE_STORE_HISTORY_SQL = """
+SELECT user_id, t.tag AS tag,
+       sum(t.weight * pow(0.9, date_diff('day', day, (SELECT max(day) FROM profile_days)))) AS weight
+FROM (SELECT user_id, day, unnest(tags) AS t FROM profile_days)
+WHERE t.tag IS NOT NULL AND t.weight IS NOT NULL GROUP BY ALL"""
+
 PROFILE_STORE_MERGE_SQL = f"""
 WITH fresh AS (
   SELECT user_id, DATE '{PROFILE_DAY}' AS day,
@@ -274,25 +298,27 @@ def component_members_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     return component_members(device_id_components(spark, data_dir, out_dir))
 
 
-def build_unified_profiles(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def build_unified_profiles(spark: SparkSession, data_dir: str, out_dir: str,
+                           extra: Sequence[Column] = ()) -> DataFrame:
     """Per-component profiles, written under ``out_dir``."""
-    users = build_user_profiles(spark, data_dir, out_dir)
+    users = build_user_profiles(spark, data_dir, out_dir, extra)
     components = write_components(spark, data_dir, out_dir)
     write_parquet(unify_profiles(users, components), f"{out_dir}/unified_profiles")
     return spark.read.parquet(f"{out_dir}/unified_profiles")
 
 
 def unified_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     store: str | None = None, day: str = PROFILE_DAY) -> DataFrame:
+                     store: str | None = None, day: str = PROFILE_DAY,
+                     run_id: str | None = None, extra: Sequence[Column] = ()) -> DataFrame:
     """Profiles summed per identity component, member ids as zero-weight tags.
 
     Stored for ``day`` in their own store keyed by component (created under
     ``out_dir`` unless ``store`` is given), replacing only the components written.
     """
     out_dir = out_dir or run_dir(spark, "unified_profiles")
-    unified = build_unified_profiles(spark, data_dir, out_dir)
+    unified = build_unified_profiles(spark, data_dir, out_dir, extra)
     merge_day(spark, store or f"{out_dir}/component_store", unified, "component", day,
-              f"{out_dir}/staging/component_store")
+              f"{out_dir}/staging/component_store", run_id)
     return unified
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators.propensity import fit_and_score, labelled_impressions
+from adlens.operators.propensity import EVENT_COLUMNS, fit_and_score, labelled_impressions
 from adlens.session import run_dir
 from adlens.sources.tables import AD_EVENTS, read_table
 
@@ -19,7 +19,8 @@ def click_propensity_model(spark: SparkSession, data_dir: str, out_dir: str | No
     the ROC curve.
     """
     out_dir = out_dir or run_dir(spark, "click_propensity_model")
-    impressions = labelled_impressions(read_table(spark, data_dir, AD_EVENTS))
+    impressions = labelled_impressions(
+        read_table(spark, data_dir, AD_EVENTS).select(*EVENT_COLUMNS))
     impressions.write.mode("overwrite").parquet(f"{out_dir}/impressions")
     impressions = spark.read.parquet(f"{out_dir}/impressions")
     model, scored, auc = fit_and_score(impressions)

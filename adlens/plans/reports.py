@@ -14,6 +14,7 @@ from adlens.operators.lookups import backfill_app_name, publish_app_lookup
 from adlens.session import run_dir
 from adlens.sources.dictionaries import parse_app_dict
 from adlens.sources.sinks import report_lines, write_parquet, write_text
+from adlens.streaming.reports import event_hour
 from adlens.sources.tables import (AD_EVENTS, APP_DICT_LINES, APP_LOOKUP,
                                    read_table)
 
@@ -131,6 +132,13 @@ def _report_job(spark: SparkSession, data_dir: str, name: str, dims: dict,
     return publish_report(spark, report, list(dims), out_dir or run_dir(spark, name))
 
 
+def daily_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict measures per UTC day and ad platform provider; rows without a valid time are left out."""
+    day = F.date_from_unix_date((F.unix_timestamp(event_hour()) / 86400).cast("int"))
+    events = read_table(spark, data_dir, AD_EVENTS).withColumn("day", day)
+    return kpi_report(events.where(F.col("day").isNotNull()), ["day", "adplatformproviderid"])
+
+
 def region_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Strict measures per (province, city), written as Parquet and text lines."""
     return _report_job(spark, data_dir, "region_report",

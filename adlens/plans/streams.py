@@ -21,8 +21,9 @@ from adlens.sources.versions import read_latest
 from adlens.streaming.profiles import (UNIFIED_SCHEMA, ProfileSideInputs,
                                        current_user_profiles, start_unified_profiles,
                                        start_user_profiles)
-from adlens.streaming.reports import (hourly_channel_stream, media_stream, region_stream,
-                                      start_hourly_report, start_report)
+from adlens.sources.sinks import write_parquet
+from adlens.streaming.reports import (final_hours, hourly_channel_stream, media_stream,
+                                      region_stream, start_report)
 from adlens.streaming.source import event_stream
 
 
@@ -68,13 +69,19 @@ def stream_media_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def hourly_channel_kpi(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        source: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Strict measures per channel and event hour; late rows count in their own hour."""
+                       max_files_per_trigger: int | None = None,
+                       complete_until: str | None = None) -> DataFrame:
+    """Strict measures per channel and event hour; late rows count in their own hour.
+
+    Hours that end by ``complete_until`` ('yyyy-MM-dd HH:mm:ss', UTC) are also
+    written to ``final_hours``; by default the input counts as finished.
+    """
     out_dir = out_dir or run_dir(spark, "hourly_channel_kpi")
     events = _events(spark, data_dir, source, max_files_per_trigger)
-    start_hourly_report(hourly_channel_stream(events), f"{out_dir}/hours",
-                        f"{out_dir}/final_hours", f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/hours")
+    start_report(hourly_channel_stream(events), f"{out_dir}/hours", f"{out_dir}/checkpoint")
+    hours = spark.read.parquet(f"{out_dir}/hours")
+    write_parquet(final_hours(hours, complete_until), f"{out_dir}/final_hours")
+    return hours
 
 
 def profile_side_inputs(spark: SparkSession, data_dir: str) -> ProfileSideInputs:

@@ -12,6 +12,7 @@ from adlens.operators.tags import (ad_space_tags, app_tags, channel_tags, device
                                    enrich_for_tags, event_tag_rows, family_rows,
                                    keyword_tag_rows, region_tags, tag, tags_of)
 from adlens.plans.lookups import app_dictionary, stop_list
+from adlens.plans.profiles import user_profiles
 from adlens.sources.tables import AD_EVENTS, GEO_CELLS, read_table
 
 TAG_REGION_SQL = """
@@ -131,6 +132,7 @@ def daypart_engagement_tags() -> Column:
                    F.when(clicked, tag(F.lit("EGclick"), CLICK_WEIGHT)))
 
 
-def custom_tag_family(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event tags with a user-defined family added beside the seven built-in ones."""
-    return event_tags(spark, data_dir, extra=[daypart_engagement_tags()])
+def custom_tag_family(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                      ) -> DataFrame:
+    """User profiles with a user-defined tag family beside the seven built-in ones."""
+    return user_profiles(spark, data_dir, out_dir, extra=[daypart_engagement_tags()])

@@ -5,13 +5,16 @@ to a staging copy in the run's own folder (so the job never overwrites files
 it is reading), then the staged copy replaces that one ``day`` partition
 with a dynamic partition overwrite; other days are not touched.
 
-A rerun of the same run (same staging folder) after a stop finishes from the
-staged copy once it is committed, instead of merging again from a store
-whose day partition the stop may have left half replaced.
+Every merge stages its copy in a folder of its own, named by day and run.  A
+caller that repeats a stopped run with the same ``run_id`` finishes from the
+staged copy once it is committed, instead of merging again from a store whose
+day partition the stop may have left half replaced.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -48,24 +51,33 @@ def _committed(spark: SparkSession, folder: str) -> bool:
 
 
 def merge_day(spark: SparkSession, path: str, profiles: DataFrame, key: str, day: str,
-              staging: str) -> DataFrame:
+              staging: str, run_id: str | None = None, earlier: DataFrame | None = None
+              ) -> DataFrame:
     """Upsert one day's long-form ``profiles`` (``key, tag, weight``) into the store.
 
     Keys written that day replace their stored rows; other keys of the day
-    and all other days stay.  Creates the store if it does not exist.
-    ``staging`` is a folder of this run; when it already holds a committed
-    copy (a rerun after a stop), the swap is finished from that copy.
+    stay, and other days are neither read nor written.  Creates the store if
+    it does not exist.  ``earlier`` holds rows of a former store; those of the
+    day whose keys this store lacks are taken over.
+
+    ``staging`` is a folder for unfinished merges.  Only a repeated
+    ``run_id`` resumes one; by default every call is a run of its own.
     Returns the store as it is afterwards.
     """
-    if not _committed(spark, staging):
+    staged = f"{staging}/{day}-{run_id or uuid.uuid4().hex}"
+    if not _committed(spark, staged):
+        today = F.col("day") == F.lit(day).cast("date")
         stored = read_store(spark, path, key)
         if stored is None:
             stored = spark.createDataFrame([], f"{key} string, day date, tags {TAGS_TYPE}")
-        store_day = stored.where(F.col("day") == F.lit(day).cast("date"))
+        store_day = stored.where(today)
+        if earlier is not None:
+            former = earlier.where(today).select(key, "day", F.col("tags").cast(TAGS_TYPE))
+            store_day = store_day.unionByName(former.join(store_day.select(key), key, "left_anti"))
         merged = merge_store_day(store_day, profiles, [key], day)
         (merged.select(key, F.col("tags").cast(TAGS_TYPE), "day")
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("day").parquet(staging))
-    (spark.read.parquet(staging).write.mode("overwrite")
+         .partitionBy("day").parquet(staged))
+    (spark.read.parquet(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
     return read_store(spark, path, key)

@@ -8,6 +8,7 @@ AD_EVENTS = "ad_events"
 RAW_LOG_LINES = "raw_log_lines"
 GEO_RESPONSES = "geo_responses"
 PROFILE_SNAPSHOT = "profile_snapshot"
+PROFILE_DAYS = "profile_days"
 APP_DICT_LINES = "app_dict_lines"
 STOP_WORDS = "stop_words"
 GEO_CELLS = "geo_cells"

@@ -143,12 +143,33 @@ def test_event_tags_is_union_of_families(spark, sf_small):
     assert per_event.where(F.col("count") < 7).count() == 0
 
 
-def test_custom_family_adds_rows(spark, sf_small):
-    base = tags.event_tags(spark, sf_small).count()
-    custom = tags.custom_tag_family(spark, sf_small)
-    extra = custom.where(F.col("tag").rlike("^H[0-9]{2}$") | (F.col("tag") == "EGclick"))
-    assert custom.count() == base + extra.count()
-    assert extra.where((F.col("tag") == "EGclick") & (F.col("weight") != 3)).count() == 0
+def test_custom_family_reaches_the_profiles(spark, sf_small, tmp_out):
+    from adlens.functions.ids import is_identified, primary_user_id
+    from adlens.plans import profiles
+    custom = tags.custom_tag_family(spark, sf_small, f"{tmp_out}/custom")
+    own = F.col("tag").rlike("^H[0-9]{2}$") | (F.col("tag") == "EGclick")
+    plain = profiles.build_user_profiles(spark, sf_small, f"{tmp_out}/plain")
+    assert_same_rows(custom.where(~own), plain.toPandas())
+    clicks = (spark.read.parquet(f"{sf_small}/ad_events.parquet")
+              .where(is_identified() & F.expr("iseffective = 1 AND requestmode = 3"))
+              .groupBy(primary_user_id().alias("user_id")).agg((3 * F.count("*")).alias("weight")))
+    assert_same_rows(custom.where("tag = 'EGclick'").select("user_id", "weight"), clicks.toPandas())
+    unified = profiles.build_unified_profiles(spark, sf_small, f"{tmp_out}/unified",
+                                              [tags.daypart_engagement_tags()])
+    assert unified.where(own).agg(F.sum("weight")).first() == custom.where(own).agg(
+        F.sum("weight")).first()
+
+
+def test_only_whole_replies_are_valid(spark):
+    # Replies made up for this test.
+    good = '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}]}}}'
+    replies = {good: "A", good + " stray": None, good + good: None, good + "," + good: None,
+               good[:-1]: None, "": None, "[]": "", '{"status":"0"}': "",
+               good.replace('"status":"1"', '"status":"0","status":"1"'): "A"}
+    from adlens.operators.geo import extract_business_areas
+    df = spark.createDataFrame([("1", "2", r) for r in replies], "long string, lat string, response string")
+    got = extract_business_areas(df).collect()
+    assert [r.areas for r in got] == list(replies.values())
 
 
 @pytest.mark.parametrize("job,sql", [

@@ -129,10 +129,10 @@ def test_store_merge_and_rerun(spark, sf_small, tmp_out):
     today = first.where(F.col("day") == day)
     written = today.join(users.select("user_id").distinct(), "user_id", "left_semi")
     assert written.count() == users.select("user_id").distinct().count()
-    before = sorted(map(str, first.collect()))
+    before = sorted(map(str, today.collect()))
     from adlens.sources.profile_store import merge_day
     again = merge_day(spark, f"{tmp_out}/a/profile_store", users, "user_id",
-                      profiles.PROFILE_DAY, f"{tmp_out}/a/staging2")
+                      profiles.PROFILE_DAY, f"{tmp_out}/a/staging")
     assert sorted(map(str, again.collect())) == before
 
 
@@ -200,7 +200,7 @@ def test_store_rerun_after_lost_partition(spark, tmp_out):
     seed_store(spark, old, store, "user_id")
     fresh = spark.createDataFrame([("u1", "Z", 5)], "user_id string, tag string, weight long")
     first = sorted(map(str, merge_day(spark, store, fresh, "user_id", day,
-                                      f"{tmp_out}/staging").collect()))
+                                      f"{tmp_out}/staging", run_id="one").collect()))
     # Simulate a stop that lost the day partition in the middle of the swap.
     (spark.createDataFrame([], "user_id string, tags array<struct<tag:string,weight:bigint>>")
      .withColumn("day", F.lit(day).cast("date"))
@@ -209,7 +209,63 @@ def test_store_rerun_after_lost_partition(spark, tmp_out):
     spark.createDataFrame([("x", [("Q", 1)])],
                           "user_id string, tags array<struct<tag:string,weight:bigint>>").withColumn(
         "day", F.lit(day).cast("date")).write.mode("append").partitionBy("day").parquet(store)
-    again = merge_day(spark, store, fresh, "user_id", day, f"{tmp_out}/staging")
+    again = merge_day(spark, store, fresh, "user_id", day, f"{tmp_out}/staging", run_id="one")
     assert sorted(map(str, again.collect())) == first
     assert sorted(r.user_id for r in read_store(spark, store, "user_id").collect()) == [
         "u1", "u1", "u2"]
+
+
+def test_store_keeps_every_merge_of_one_folder(spark, tmp_out):
+    from adlens.sources.profile_store import merge_day
+
+    def merge(user, weight, day):
+        rows = spark.createDataFrame([(user, "A", weight)], "user_id string, tag string, weight long")
+        return merge_day(spark, f"{tmp_out}/store", rows, "user_id", day, f"{tmp_out}/staging")
+
+    merge("u1", 1, "2026-11-07")
+    merge("u2", 2, "2026-11-08")
+    merge("u3", 3, "2026-11-07")
+    got = merge("u1", 4, "2026-11-07").collect()
+    assert sorted((r.user_id, str(r.day), r.tags[0].weight) for r in got) == [
+        ("u1", "2026-11-07", 4), ("u2", "2026-11-08", 2), ("u3", "2026-11-07", 3)]
+
+
+def test_history_by_hand(spark):
+    from adlens.operators.profiles import decayed_profiles
+    rows = [("u", "2026-11-01", [("A", 10), ("A", 10), (None, 5)]), ("u", "2026-11-03", [("A", 1)]),
+            ("v", "2026-11-02", [("B", 10), ("C", None)]), ("w", "2026-11-03", None)]
+    store = spark.createDataFrame(
+        rows, "user_id string, day string, tags array<struct<tag:string,weight:bigint>>"
+    ).withColumn("day", F.col("day").cast("date"))
+    got = {(r.user_id, r.tag): round(r.weight, 9)
+           for r in decayed_profiles(store, "user_id", 0.9).collect()}
+    assert got == {("u", "A"): 17.2, ("v", "B"): 9.0}
+
+
+def test_history_matches_sql(spark, sf_mid):
+    assert_same_rows(profiles.profile_store_history(spark, sf_mid),
+                     duck(profiles.PROFILE_STORE_HISTORY_SQL, sf_mid))
+
+
+def test_hub_edges_are_split(spark, tmp_out):
+    from adlens.operators.components import connected_components
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        edges = spark.range(1, 200_000).select(F.lit(0).cast("long").alias("src"),
+                                               F.col("id").alias("dst"))
+        both = edges.select(F.col("src").alias("u"), "dst").union(edges.select("dst", "src"))
+        smallest = both.groupBy("u").agg(F.min("dst").alias("m")).checkpoint()
+        joined = both.join(smallest, "u").groupBy("dst").count()
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+        assert connected_components(edges).where("component <> 0").count() == 0
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -12,9 +12,13 @@ def test_labels_follow_clicks(spark):
             ("i3", "u1", "", "", "", "", 1, 2, 8, "a", "2026-11-01 09:00:00"),
             ("i4", "u2", "", "", "", "", 1, 2, 7, "a", "2026-11-01 09:00:00"),
             ("i5", "", "", "", "", "", 1, 2, 7, "a", "2026-11-01 09:00:00"),
-            ("i6", "u1", "", "", "", "", 0, 2, 7, "a", "2026-11-01 09:00:00")]
+            ("i6", "u1", "", "", "", "", 0, 2, 7, "a", "2026-11-01 09:00:00"),
+            ("i7", "u3", "", "", "", "", 1, 2, 7, "a", "2026-11-05 09:00:00"),
+            ("i8", "u3", "", "", "", "", 1, 2, 7, "a", "2026/11/01 09:00:00"),
+            ("i9", "u3", "", "", "", "", 1, 2, 7, "a", ""),
+            ("c2", "u3", "", "", "", "", 1, 3, 7, "a", "2026/11/01 10:00:00")]
     got = {r.sessionid: r.label for r in labelled_impressions(spark.createDataFrame(rows, cols)).collect()}
-    assert got == {"i1": 1.0, "i2": 0.0, "i3": 0.0, "i4": 0.0}
+    assert got == {"i1": 1.0, "i2": 0.0, "i3": 0.0, "i4": 0.0, "i7": 0.0, "i8": 1.0}
 
 
 def test_model_beats_chance_on_held_out_rows(spark, sf_mid, tmp_out):

@@ -62,8 +62,31 @@ def test_hourly_stream(spark, sf_small, landing, tmp_out):
                         (F.col("raw_requests") >= F.col("ad_requests")).alias("ok"))
     assert counts.count() == len(expected)
     assert counts.where(~F.col("ok")).count() == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_out}/out/final_hours"), got.toPandas())
+
+
+def test_hours_become_final_as_declared(spark, sf_small, landing, tmp_out):
+    _, paths = landing
+    src, until = f"{tmp_out}/src", "2026-11-04 12:00:00"
+    _feed(spark, paths[:2], src)
+    streams.hourly_channel_kpi(spark, sf_small, f"{tmp_out}/out", source=src, complete_until=until)
+    _feed(spark, paths[2:], src)  # a restart goes on where the first run ended
+    got = streams.hourly_channel_kpi(spark, sf_small, f"{tmp_out}/out", source=src,
+                                     complete_until=until)
+    from tests.oracle import duck
+    assert_same_rows(got, duck(streams.HOURLY_CHANNEL_KPI_SQL, sf_small))
     final = spark.read.parquet(f"{tmp_out}/out/final_hours")
-    assert final.count() <= got.count()
+    assert_same_rows(final, got.where(F.col("hour") < F.lit(until).cast("timestamp")).toPandas())
+
+
+def test_daily_report_sums_the_hours(spark, sf_small, tmp_out):
+    from adlens.plans.reports import daily_channel_report
+    hours = streams.hourly_channel_kpi(spark, sf_small, f"{tmp_out}/out")
+    keys = ["day", "adplatformproviderid"]
+    daily = daily_channel_report(spark, sf_small)
+    want = hours.withColumn("day", F.to_date("hour")).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in daily.columns if c not in keys])
+    assert_same_rows(daily, want.toPandas())
 
 
 def test_user_profile_stream_matches_batch(spark, sf_small, landing, tmp_out):
