@@ -71,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(["ingest-text", *sorted(JOBS)]))
         return 0
 
-    from adlens.session import build_session
+    from adlens.session import build_session, run_dir
     spark = build_session(f"adlens-{args.job}", master=args.master)
     if args.job == "ingest-text":
         from pyspark.sql import functions as F
@@ -79,7 +79,9 @@ def main(argv: list[str] | None = None) -> int:
         from adlens.sources.raw_log import read_log_text
         lines = read_log_text(spark, args.data_dir).withColumn(
             "line_no", F.lit(None).cast("long"))
-        events, rejected = ingest.ingest_raw_log(spark, lines, args.out_dir or args.out_opt)
+        out_dir = args.out_dir or args.out_opt or run_dir(spark, "ingest-text")
+        events, rejected = ingest.ingest_raw_log(spark, lines, out_dir)
+        print(f"written to: {out_dir}")
         print(f"typed events: {events}\nrejected lines: {rejected}")
         return 0
     job = JOBS[args.job]

@@ -18,11 +18,6 @@ from adlens.streaming.reports import event_hour
 from adlens.sources.tables import (AD_EVENTS, APP_DICT_LINES, APP_LOOKUP,
                                    read_table)
 
-# Output names of the SQL form of the region report, in report order.
-SQL_REPORT_NAMES = ["original_request", "valid_request", "advertisement_request",
-                    "participating_bidding_num", "successful_bidding_num", "show_num",
-                    "click_num", "dsp_advertising_cost", "dsp_advertising_consumption"]
-
 # The inclusive region report as SQL; ``{ad_events}`` names the log.
 REGION_REPORT_SQL = """
 SELECT provincename, cityname,

@@ -27,20 +27,16 @@ def write_text(df: DataFrame, path: str, column: str = "line") -> None:
     df.select(F.col(column).cast("string")).write.mode("overwrite").text(path)
 
 
-def clustered_by(df: DataFrame, columns: Sequence[str], files_per_folder: int = 1) -> DataFrame:
+def clustered_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Hash-partition rows by the output folder columns before a partitioned write.
 
     Each task then writes the folders of its own keys only: the output has
-    about ``files_per_folder`` files per folder (instead of one per task and
+    about one file per folder (instead of one per task and
     folder) and the folders are written by all tasks in parallel.  A
-    ``files_per_folder`` above 1 spreads each folder over that many tasks,
-    for outputs where one folder holds a large share of the rows.  The
-    partition count is explicit so that adaptive execution keeps the
+    The partition count is explicit so that adaptive execution keeps the
     parallelism even for small outputs.
     """
     keys = [F.col(c) for c in columns]
-    if files_per_folder > 1:
-        keys.append((F.rand(seed=17) * files_per_folder).cast("int"))
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 

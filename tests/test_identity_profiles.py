@@ -32,15 +32,12 @@ def _components(spark, pairs, schema="src string, dst string"):
     return {r.id: r.component for r in got}
 
 
-def test_demo_graph(spark):
-    edges = [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (21, 138),
-             (44, 138), (1, 158), (1, 158)]
-    verts = spark.createDataFrame([(v,) for v in [1, 2, 5, 6, 7, 9, 16, 21, 44, 133, 138, 158]],
-                                  "id long")
-    got = connected_components(spark.createDataFrame(edges, "src long, dst long"), verts)
-    labels = {r.id: r.component for r in got.collect()}
-    assert labels[5] == 5 and labels[7] == 7
-    assert {labels[v] for v in [1, 2, 6, 9, 16, 21, 44, 133, 138, 158]} == {1}
+def test_two_groups_and_a_lone_vertex(spark):
+    edges = spark.createDataFrame([(8, 3), (3, 5), (5, 8), (10, 20), (20, 10), (30, 30)],
+                                  "src long, dst long")
+    vertices = spark.createDataFrame([(40,)], "id long")
+    labels = {r.id: r.component for r in connected_components(edges, vertices).collect()}
+    assert labels == {3: 3, 5: 3, 8: 3, 10: 10, 20: 10, 30: 30, 40: 40}
 
 
 @pytest.mark.parametrize("shape", ["chain", "hub", "random"])
