@@ -31,9 +31,8 @@ def clustered_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Hash-partition rows by the output folder columns before a partitioned write.
 
     Each task then writes the folders of its own keys only: the output has
-    about one file per folder (instead of one per task and
-    folder) and the folders are written by all tasks in parallel.  A
-    The partition count is explicit so that adaptive execution keeps the
+    about one file per folder (instead of one per task and folder) and the
+    folders are written by all tasks in parallel.  The partition count is explicit so that adaptive execution keeps the
     parallelism even for small outputs.
     """
     keys = [F.col(c) for c in columns]
