@@ -17,7 +17,7 @@ from adlens.operators.tags import enrich_for_tags, event_tag_rows
 from adlens.plans.geo import CELL_SQL, REFRESHED_CACHE_SQL, write_refreshed_cache
 from adlens.plans.lookups import APP_DICT_SQL, app_dictionary, stop_list
 from adlens.session import run_dir
-from adlens.sources.profile_store import TAGS_TYPE, merge_day
+from adlens.sources.profile_store import TAGS_TYPE, merge_day, merge_day_rows
 from adlens.sources.sinks import write_parquet, write_text
 from adlens.sources.tables import (AD_EVENTS, GEO_CELLS, PROFILE_DAYS, PROFILE_SNAPSHOT,
                                    read_table, table_path)
@@ -160,7 +160,7 @@ FROM ({DEVICE_ID_COMPONENTS_SQL}) GROUP BY component"""
 
 
 _IDENTIFIED = "(imei <> '' OR mac <> '' OR idfa <> '' OR openudid <> '' OR androidid <> '')"
-_PRIMARY_ID = ("coalesce(CASE WHEN imei <> '' THEN 'IM:' || imei END, "
+FIRST_ID_SQL = ("coalesce(CASE WHEN imei <> '' THEN 'IM:' || imei END, "
                "CASE WHEN mac <> '' THEN 'MC:' || mac END, "
                "CASE WHEN idfa <> '' THEN 'ID:' || idfa END, "
                "CASE WHEN openudid <> '' THEN 'OP:' || openudid END, "
@@ -169,7 +169,7 @@ _PRIMARY_ID = ("coalesce(CASE WHEN imei <> '' THEN 'IM:' || imei END, "
 # Every tag of every identified event, keyed by its primary user id, with
 # business areas from the refreshed cache.
 IDENTIFIED_TAG_ROWS_SQL = f"""
-WITH ev AS (SELECT *, {_PRIMARY_ID} AS k, {CELL_SQL} AS cell FROM ad_events WHERE {_IDENTIFIED}),
+WITH ev AS (SELECT *, {FIRST_ID_SQL} AS k, {CELL_SQL} AS cell FROM ad_events WHERE {_IDENTIFIED}),
 dict AS ({APP_DICT_SQL}),
 cache AS ({REFRESHED_CACHE_SQL})
 SELECT k, 'LC' || CASE WHEN adspacetype < 10 THEN lpad(CAST(adspacetype AS VARCHAR), 2, '0')
@@ -299,9 +299,14 @@ def component_members_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def build_unified_profiles(spark: SparkSession, data_dir: str, out_dir: str,
-                           extra: Sequence[Column] = ()) -> DataFrame:
-    """Per-component profiles, written under ``out_dir``."""
-    users = build_user_profiles(spark, data_dir, out_dir, extra)
+                           extra: Sequence[Column] = (), users: DataFrame | None = None
+                           ) -> DataFrame:
+    """Per-component profiles, written under ``out_dir``.
+
+    ``users`` are the finished user profiles of the same events, if there are any.
+    """
+    if users is None:
+        users = build_user_profiles(spark, data_dir, out_dir, extra)
     components = write_components(spark, data_dir, out_dir)
     write_parquet(unify_profiles(users, components), f"{out_dir}/unified_profiles")
     return spark.read.parquet(f"{out_dir}/unified_profiles")
@@ -309,16 +314,17 @@ def build_unified_profiles(spark: SparkSession, data_dir: str, out_dir: str,
 
 def unified_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      store: str | None = None, day: str = PROFILE_DAY,
-                     run_id: str | None = None, extra: Sequence[Column] = ()) -> DataFrame:
+                     run_id: str | None = None, extra: Sequence[Column] = (),
+                     users: DataFrame | None = None) -> DataFrame:
     """Profiles summed per identity component, member ids as zero-weight tags.
 
     Stored for ``day`` in their own store keyed by component (created under
     ``out_dir`` unless ``store`` is given), replacing only the components written.
     """
     out_dir = out_dir or run_dir(spark, "unified_profiles")
-    unified = build_unified_profiles(spark, data_dir, out_dir, extra)
-    merge_day(spark, store or f"{out_dir}/component_store", unified, "component", day,
-              f"{out_dir}/staging/component_store", run_id)
+    unified = build_unified_profiles(spark, data_dir, out_dir, extra, users)
+    merge_day_rows(spark, store or f"{out_dir}/component_store", unified, "component", day,
+                   f"{out_dir}/staging/component_store", run_id)
     return unified
 
 

@@ -12,7 +12,9 @@ from adlens.operators.tags import (ad_space_tags, app_tags, channel_tags, device
                                    enrich_for_tags, event_tag_rows, family_rows,
                                    keyword_tag_rows, region_tags, tag, tags_of)
 from adlens.plans.lookups import app_dictionary, stop_list
-from adlens.plans.profiles import user_profiles
+from adlens.plans.profiles import (FIRST_ID_SQL, USER_PROFILES_SQL, unified_profiles,
+                                   user_profiles)
+from adlens.session import run_dir
 from adlens.sources.tables import AD_EVENTS, GEO_CELLS, read_table
 
 TAG_REGION_SQL = """
@@ -132,6 +134,31 @@ def daypart_engagement_tags() -> Column:
                    F.when(clicked, tag(F.lit("EGclick"), CLICK_WEIGHT)))
 
 
+CUSTOM_TAG_PROFILES_SQL = f"""
+SELECT user_id, tag, CAST(sum(weight) AS BIGINT) AS weight FROM (
+  FROM ({USER_PROFILES_SQL}) UNION ALL
+  SELECT {FIRST_ID_SQL}, 'DM' || device, 2 FROM ad_events WHERE device <> '')
+WHERE user_id IS NOT NULL GROUP BY user_id, tag"""
+
+
+def device_model_tags() -> Column:
+    """``DM`` + device model as logged, weighted 2; none for an empty model."""
+    return tags_of(F.when(F.col("device") != "", tag(F.concat(F.lit("DM"), F.col("device")), 2)))
+
+
+def custom_tag_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                        ) -> DataFrame:
+    """The day's user profiles with device models as a family of their own.
+
+    The profiles are merged into the profile store, and the unified profiles
+    are built from them, so both hold the same tags.
+    """
+    out_dir = out_dir or run_dir(spark, "custom_tag_profiles")
+    users = user_profiles(spark, data_dir, out_dir, extra=[device_model_tags()])
+    unified_profiles(spark, data_dir, out_dir, users=users)
+    return users
+
+
 def custom_tag_family(spark: SparkSession, data_dir: str, out_dir: str | None = None
                       ) -> DataFrame:
     """User profiles with a user-defined tag family beside the seven built-in ones."""

@@ -24,14 +24,20 @@ from adlens.operators.profiles import merge_store_day
 TAGS_TYPE = "array<struct<tag:string,weight:bigint>>"
 
 
-def read_store(spark: SparkSession, path: str, key: str) -> DataFrame | None:
-    """The store at ``path`` as ``(key, day, tags)``, or None when it does not exist."""
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when it does not exist."""
     try:
-        return spark.read.parquet(path).select(key, "day", F.col("tags").cast(TAGS_TYPE))
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
+def read_store(spark: SparkSession, path: str, key: str) -> DataFrame | None:
+    """The store at ``path`` as ``(key, day, tags)``, or None when it does not exist."""
+    stored = _stored(spark, path)
+    return None if stored is None else stored.select(key, "day", F.col("tags").cast(TAGS_TYPE))
+
+
 def seed_store(spark: SparkSession, rows: DataFrame, path: str, key: str) -> None:
     """Create a store at ``path`` from ``(key, day, tags)`` rows (exact copies dropped)."""
     # Range partitioning by (day, key) gives each task a contiguous slice of
@@ -50,6 +56,12 @@ def _committed(spark: SparkSession, folder: str) -> bool:
         return False
 
 
+def _replace_day(spark: SparkSession, path: str, staged: str) -> None:
+    """Put the staged copy of a day in the place of that day's partition."""
+    (spark.read.parquet(staged).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+
+
 def merge_day(spark: SparkSession, path: str, profiles: DataFrame, key: str, day: str,
               staging: str, run_id: str | None = None, earlier: DataFrame | None = None
               ) -> DataFrame:
@@ -78,6 +90,27 @@ def merge_day(spark: SparkSession, path: str, profiles: DataFrame, key: str, day
         (merged.select(key, F.col("tags").cast(TAGS_TYPE), "day")
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("day").parquet(staged))
-    (spark.read.parquet(staged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    _replace_day(spark, path, staged)
     return read_store(spark, path, key)
+
+
+def merge_day_rows(spark: SparkSession, path: str, profiles: DataFrame, key: str, day: str,
+                   staging: str, run_id: str | None = None) -> DataFrame:
+    """``merge_day`` for a store with a row for each tag: ``key, tag, weight, day``.
+
+    No profile is ever held in one row, so a key may have any number of tags.
+    """
+    staged = f"{staging}/{day}-{run_id or uuid.uuid4().hex}"
+    if not _committed(spark, staged):
+        today = F.lit(day).cast("date")
+        rows = profiles.select(key, "tag", "weight", today.alias("day"))
+        stored = _stored(spark, path)
+        if stored is not None:
+            # Written down before the join, so that the rows of a large key can be split.
+            fresh = profiles.select(key).distinct().checkpoint()
+            rows = rows.unionByName(
+                stored.where(F.col("day") == today).join(fresh, key, "left_anti"))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("day").parquet(staged))
+    _replace_day(spark, path, staged)
+    return spark.read.parquet(path)
