@@ -15,8 +15,8 @@ import argparse
 import inspect
 import sys
 
-from adlens.plans import (approx, counts, geo, ingest, lookups, profiles, propensity, reports,
-                          streams, tags)
+from adlens.plans import (approx, audience, counts, geo, ingest, lookups, profiles, propensity,
+                          reports, streams, tags)
 
 JOBS = {
     "region_report": reports.region_report,
@@ -53,6 +53,12 @@ JOBS = {
     "hourly_channel_kpi": streams.hourly_channel_kpi,
     "stream_user_profiles": streams.stream_user_profiles,
     "stream_unified_profiles": streams.stream_unified_profiles,
+    "stream_raw_log_ingest": streams.stream_raw_log_ingest,
+    "advertiser_reach": audience.advertiser_reach,
+    "lookalike_audience": audience.lookalike_audience,
+    "custom_tag_profiles": tags.custom_tag_profiles,
+    "daily_channel_report": reports.daily_channel_report,
+    "profile_store_history": profiles.profile_store_history,
     "click_propensity_model": propensity.click_propensity_model,
 }
 
@@ -74,11 +80,8 @@ def main(argv: list[str] | None = None) -> int:
     from adlens.session import build_session, run_dir
     spark = build_session(f"adlens-{args.job}", master=args.master)
     if args.job == "ingest-text":
-        from pyspark.sql import functions as F
-
         from adlens.sources.raw_log import read_log_text
-        lines = read_log_text(spark, args.data_dir).withColumn(
-            "line_no", F.lit(None).cast("long"))
+        lines = read_log_text(spark, args.data_dir)
         out_dir = args.out_dir or args.out_opt or run_dir(spark, "ingest-text")
         events, rejected = ingest.ingest_raw_log(spark, lines, out_dir)
         print(f"written to: {out_dir}")

@@ -65,7 +65,7 @@ def rejected_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Ingest the raw lines and return the quarantined (too short) ones."""
     out_dir = out_dir or run_dir(spark, "ingest")
     _, rejected_path = ingest_raw_log(spark, read_table(spark, data_dir, RAW_LOG_LINES), out_dir)
-    return spark.read.parquet(rejected_path)
+    return spark.read.parquet(rejected_path).select("file_name", "line_no", "field_count")
 
 
 def raw_log_region_report(spark: SparkSession, data_dir: str,

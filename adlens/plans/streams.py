@@ -16,11 +16,10 @@ from adlens.plans.lookups import app_dictionary, stop_list, write_app_lookup
 from adlens.plans.reports import STRICT_MEASURES_SQL
 from adlens.session import run_dir
 from adlens.sources.tables import (AD_EVENTS, APP_LOOKUP, GEO_CELLS, GEO_RESPONSES,
-                                   read_table, table_path)
-from adlens.sources.versions import read_latest
-from adlens.streaming.profiles import (UNIFIED_SCHEMA, ProfileSideInputs,
-                                       current_user_profiles, start_unified_profiles,
-                                       start_user_profiles)
+                                   RAW_LOG_LINES, read_table, table_path)
+from adlens.streaming.ingest import raw_line_stream, start_ingest, text_line_stream
+from adlens.streaming.profiles import (ProfileSideInputs, current_unified_profiles,
+                                       current_user_profiles, start_profiles)
 from adlens.sources.sinks import write_parquet
 from adlens.streaming.reports import (final_hours, hourly_channel_stream, media_stream,
                                       region_stream, start_report)
@@ -85,23 +84,29 @@ def hourly_channel_kpi(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def profile_side_inputs(spark: SparkSession, data_dir: str) -> ProfileSideInputs:
+    """The side tables, written once so that no micro-batch has to parse them again."""
+    out_dir = run_dir(spark, "profile-side-inputs")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        write_parquet(df, f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}")
+
     areas = resolve_cells(read_table(spark, data_dir, GEO_CELLS),
                           read_table(spark, data_dir, GEO_RESPONSES))
-    return ProfileSideInputs(app_dictionary(spark, data_dir),
-                             stop_list(spark, data_dir),
-                             areas)
+    return ProfileSideInputs(written(app_dictionary(spark, data_dir), "dictionary"),
+                             written(stop_list(spark, data_dir), "stop_words"),
+                             written(areas, "areas"))
 
 
 def stream_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          source: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-user profiles kept as running totals, changes logged batch by batch."""
+    """Per-user profiles in a store that every micro-batch brings up to date."""
     out_dir = out_dir or run_dir(spark, "stream_user_profiles")
     events = _events(spark, data_dir, source, max_files_per_trigger)
-    start_user_profiles(events, profile_side_inputs(spark, data_dir),
-                        f"{out_dir}/profile_changes", f"{out_dir}/checkpoint")
-    return current_user_profiles(spark, f"{out_dir}/profile_changes").select(
-        "user_id", "tag", "weight")
+    start_profiles(events, profile_side_inputs(spark, data_dir), f"{out_dir}/profile_store",
+                   f"{out_dir}/checkpoint", unified=False)
+    return current_user_profiles(spark, f"{out_dir}/profile_store")
 
 
 def stream_unified_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -110,7 +115,22 @@ def stream_unified_profiles(spark: SparkSession, data_dir: str, out_dir: str | N
     """Identity-merged profiles, re-merged as new events link device ids."""
     out_dir = out_dir or run_dir(spark, "stream_unified_profiles")
     events = _events(spark, data_dir, source, max_files_per_trigger)
-    start_unified_profiles(events, profile_side_inputs(spark, data_dir),
-                           f"{out_dir}/identity", f"{out_dir}/checkpoint")
-    return read_latest(spark, f"{out_dir}/identity/unified", UNIFIED_SCHEMA).select(
-        "component", "tag", "weight")
+    start_profiles(events, profile_side_inputs(spark, data_dir), f"{out_dir}/profile_store",
+                   f"{out_dir}/checkpoint", unified=True)
+    return current_unified_profiles(spark, f"{out_dir}/profile_store")
+
+
+def stream_raw_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          source: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw log lines typed as they arrive; too short ones go to ``rejected_lines``.
+
+    ``source`` is a folder of text files; by default the lines of the
+    ``raw_log_lines`` table are read.
+    """
+    out_dir = out_dir or run_dir(spark, "stream_raw_log_ingest")
+    lines = (text_line_stream(spark, source, max_files_per_trigger) if source
+             else raw_line_stream(spark, data_dir, f"{RAW_LOG_LINES}.parquet",
+                                  max_files_per_trigger))
+    start_ingest(lines, out_dir, f"{out_dir}/checkpoint")
+    return spark.read.parquet(f"{out_dir}/ad_events").drop("batch")

@@ -34,10 +34,9 @@ def split_raw_fields(lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Lines ingest drops: fewer than 85 fields, with their position and count."""
-    count = F.size(raw_fields(F.col("line")))
-    return lines.where(count < FIELD_COUNT).select(
-        "file_name", "line_no", count.alias("field_count"))
+    """Lines ingest drops: fewer than 85 fields, with their number of fields."""
+    count = F.length("line") - F.length(F.replace("line", F.lit(","))) + 1
+    return lines.withColumn("field_count", count).where(F.col("field_count") < FIELD_COUNT)
 
 
 def _typed(field: Column, kind: str) -> Column:

@@ -1,138 +1,106 @@
 """Streaming user profiles and identity-merged profiles.
 
-Events are tagged like the batch jobs (stream-static joins with the app
-dictionary, stop list and business-area table).
-
-User profiles are a stateful streaming aggregation: Spark keeps the running
-weight of every (user, tag) in its state store under the checkpoint, and
-each micro-batch appends only the totals it changed to a change log, one
-folder per batch id (a replayed batch rewrites its own folder).  Weights
-only grow, so the current profile is the largest logged total per key.
-
-Identity-merged profiles need a global view of the components, so each
-micro-batch is merged into numbered table versions: version ``n`` = version
-``n - 1`` plus batch ``n``.
-
-For identity-merged profiles, a batch's new links only touch the
-components of the ids they mention: those components are re-labelled with
-connected components over their current labels plus the new links, and
-their merged profiles are rebuilt; rows under labels absorbed by a merge
-disappear with them.
+Events are tagged like in the batch jobs (stream-static joins with the app
+dictionary, stop list and business-area table).  Every micro-batch updates
+two tables, of which it rewrites only the parts that it touches:
+
+* ``users``: the summed weight of every (user, tag);
+* ``labels``: the component of every device id.
+
+A batch's links join whole components, so connected components run over the
+labels of the ids that the batch mentions, not over their members.  Rows of
+``labels`` change only for ids that are new or whose component was absorbed.
+The unified profiles are the sum of ``users`` by ``labels``; no row can stay
+under an old label.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 from pyspark.sql import functions as F
 
 from adlens.operators.components import connected_components
-from adlens.operators.identity import with_ids
+from adlens.operators.identity import identity_edges, with_ids
 from adlens.operators.profiles import sum_profiles, unify_profiles
 from adlens.operators.tags import enrich_for_tags, event_tag_rows
-from adlens.sources.versions import (latest_version, read_version, version_path,
-                                     write_version)
+from adlens.sources.parts import fold_batch, read_parts
 from adlens.streaming.source import run_until_caught_up
 
 PROFILE_SCHEMA = "user_id string, tag string, weight bigint"
-UNIFIED_SCHEMA = "component string, tag string, weight bigint"
 LABEL_SCHEMA = "id string, component string"
 
 
+@dataclass(frozen=True)
 class ProfileSideInputs:
     """The fixed side inputs of tagging: dictionary, stop list, business areas."""
 
-    def __init__(self, dictionary: DataFrame, stopwords: DataFrame, areas: DataFrame):
-        self.dictionary = dictionary
-        self.stopwords = stopwords
-        self.areas = areas
+    dictionary: DataFrame
+    stopwords: DataFrame
+    areas: DataFrame
 
     def tag_rows(self, events: DataFrame) -> DataFrame:
-        """``(first_id, tag, weight)`` of the identified events of a batch."""
+        """``(user_id, tag, weight)`` of the identified events of a batch."""
         enriched = enrich_for_tags(with_ids(events), self.dictionary, self.areas)
-        return event_tag_rows(enriched, self.stopwords, keep=("first_id",))
+        return event_tag_rows(enriched, self.stopwords, keep=("first_id",)).withColumnRenamed(
+            "first_id", "user_id")
 
 
-def _log_changes(root: str):
-    def write(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
-    return write
+def merge_user_batch(batch: DataFrame, batch_id: int, root: str, side: ProfileSideInputs) -> None:
+    """Add the tags of one batch to the user profiles under ``root``."""
+    fold_batch(sum_profiles(side.tag_rows(batch), "user_id"), f"{root}/users", batch_id,
+               "user_id", PROFILE_SCHEMA,
+               lambda stored, new: sum_profiles(stored.unionByName(new), "user_id"))
 
 
-def start_user_profiles(events: DataFrame, side: ProfileSideInputs, root: str,
-                        checkpoint: str, available_now: bool = True):
-    """Run the per-user profile stream, logging changed totals under ``root``."""
-    rows = side.tag_rows(events).withColumnRenamed("first_id", "user_id")
-    totals = rows.groupBy("user_id", "tag").agg(F.sum("weight").cast("long").alias("weight"))
-    writer = (totals.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_log_changes(root)))
-    return run_until_caught_up(writer, available_now)
+def changed_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, component)`` of ids that ``edges(src, dst)`` add or move to another component."""
+    ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    known = (ids.join(labels, "id", "left")
+             .select("id", F.coalesce("component", "id").alias("label"),
+                     F.col("component").isNull().alias("new"))).checkpoint()
+
+    def label_of(end: str) -> DataFrame:
+        return known.select(F.col("id").alias(end), F.col("label").alias(f"{end}_label"))
+
+    links = (edges.join(label_of("src"), "src").join(label_of("dst"), "dst")
+             .select(F.col("src_label").alias("src"), F.col("dst_label").alias("dst")).distinct())
+    merged = connected_components(links).select(
+        F.col("id").alias("label"), F.col("component").alias("now")).checkpoint()
+    added = known.where("new").join(merged, "label").select("id", F.col("now").alias("component"))
+    absorbed = merged.where(F.col("label") != F.col("now"))
+    moved = (labels.join(absorbed, labels["component"] == absorbed["label"])
+             .select("id", F.col("now").alias("component")))
+    return added.unionByName(moved)
+
+
+def merge_label_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Bring the component labels under ``root`` up to date with the links of one batch."""
+    labels = read_parts(batch.sparkSession, f"{root}/labels", LABEL_SCHEMA)
+    fold_batch(changed_labels(labels, identity_edges(batch).checkpoint()), f"{root}/labels",
+               batch_id, "id", LABEL_SCHEMA,
+               lambda stored, new: stored.join(new, "id", "left_anti").unionByName(new))
 
 
 def current_user_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """The profiles as of the last logged batch: the largest total per (user, tag)."""
-    try:
-        log = spark.read.parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], PROFILE_SCHEMA)
-    return log.groupBy("user_id", "tag").agg(F.max("weight").alias("weight"))
-
-
-def merge_unified_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
-                        side: ProfileSideInputs) -> None:
-    """Fold one batch into users, labels and unified profiles (version ``batch_id``).
-
-    ``root`` holds three versioned tables: ``users`` (per first id),
-    ``labels`` (id -> component) and ``unified``.
-    """
-    users_root, labels_root, unified_root = (f"{root}/users", f"{root}/labels",
-                                             f"{root}/unified")
-    before = latest_version(spark, labels_root, below=batch_id)
-    users_old = read_version(spark, users_root, before, PROFILE_SCHEMA)
-    labels_old = read_version(spark, labels_root, before, LABEL_SCHEMA)
-    unified_old = read_version(spark, unified_root, before, UNIFIED_SCHEMA)
-
-    events = with_ids(batch)
-    new_edges = events.select(F.col("first_id").alias("src"),
-                              F.explode("ids").alias("dst")).distinct()
-    delta = sum_profiles(side.tag_rows(batch).withColumnRenamed("first_id", "user_id"),
-                         "user_id")
-    users_new = sum_profiles(users_old.select("user_id", "tag", "weight").unionByName(delta),
-                             "user_id")
-    write_version(users_new, users_root, batch_id)
-    users_new = spark.read.parquet(version_path(users_root, batch_id))
-
-    touched_ids = new_edges.select(F.col("src").alias("id")).unionByName(
-        new_edges.select(F.col("dst").alias("id"))).distinct()
-    touched_labels = labels_old.join(touched_ids, "id", "left_semi").select(
-        F.col("component").alias("old")).distinct()
-    affected = labels_old.join(touched_labels, labels_old["component"] == touched_labels["old"],
-                               "left_semi")
-    graph = affected.select(F.col("id").alias("src"), F.col("component").alias("dst")
-                            ).unionByName(new_edges)
-    relabelled = connected_components(graph)
-    labels_new = labels_old.join(relabelled.select("id"), "id", "left_anti").unionByName(
-        relabelled)
-    write_version(labels_new, labels_root, batch_id)
-    labels_new = spark.read.parquet(version_path(labels_root, batch_id))
-
-    new_roots = relabelled.select("component").distinct()
-    old_roots = touched_labels.select(F.col("old").alias("component"))
-    changed = new_roots.unionByName(old_roots).distinct()
-    members = labels_new.join(new_roots, "component", "left_semi")
-    rebuilt = unify_profiles(users_new.join(members.select(F.col("id").alias("user_id")),
-                                            "user_id", "left_semi"), members)
-    unified_new = unified_old.join(changed, "component", "left_anti").unionByName(rebuilt)
-    write_version(unified_new, unified_root, batch_id)
-
-
-def start_unified_profiles(events: DataFrame, side: ProfileSideInputs, root: str,
-                           checkpoint: str, available_now: bool = True):
-    spark = events.sparkSession
+    """``(user_id, tag, weight)`` as of the last batch."""
+    return read_parts(spark, f"{root}/users", PROFILE_SCHEMA)
+
+
+def current_unified_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """``(component, tag, weight)`` as of the last batch."""
+    return unify_profiles(current_user_profiles(spark, root),
+                          read_parts(spark, f"{root}/labels", LABEL_SCHEMA))
+
 
+def start_profiles(events: DataFrame, side: ProfileSideInputs, root: str, checkpoint: str,
+                   unified: bool, available_now: bool = True):
+    """Keep the user profiles under ``root`` up to date, with component labels if ``unified``."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_unified_batch(spark, batch, batch_id, root, side)
+        merge_user_batch(batch, batch_id, root, side)
+        if unified:
+            merge_label_batch(batch, batch_id, root)
 
     writer = (events.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(on_batch))

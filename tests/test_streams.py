@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.plans import lookups, profiles, reports, streams
+from adlens.sources.raw_log import type_log
 from tests.oracle import assert_same_rows
 
 HOURLY_SQL_CHECK = """
@@ -102,16 +103,67 @@ def test_user_profile_stream_matches_batch(spark, sf_small, landing, tmp_out):
     assert_same_rows(got, want.toPandas())
 
 
-def test_unified_stream_matches_batch(spark, sf_small, landing, tmp_out):
+def test_unified_stream_with_restart_matches_batch(spark, sf_small, landing, tmp_out):
     root, paths = landing
     src = f"{tmp_out}/src"
-    _feed(spark, paths, src)
+    _feed(spark, paths[:2], src)
+    streams.stream_unified_profiles(spark, sf_small, f"{tmp_out}/out", source=src)
+    _feed(spark, paths[2:], src)
     got = streams.stream_unified_profiles(spark, sf_small, f"{tmp_out}/out", source=src,
-                                          max_files_per_trigger=1)
+                                          max_files_per_trigger=2)
     want = profiles.build_unified_profiles(spark, sf_small, f"{tmp_out}/batch")
     assert_same_rows(got, want.toPandas())
 
 
+def test_profile_store_after_each_batch(spark, tmp_out):
+    from adlens.operators.profiles import sum_profiles
+    from adlens.sources.parts import fold_batch, read_parts
+    schema = "user_id string, tag string, weight bigint"
+
+    def fold(batch_id, rows):
+        fold_batch(spark.createDataFrame(rows, schema), f"{tmp_out}/users", batch_id, "user_id",
+                   schema, lambda old, new: sum_profiles(old.unionByName(new), "user_id"))
+        return sorted(map(tuple, read_parts(spark, f"{tmp_out}/users", schema).collect()))
+
+    assert fold(0, [("u", "A", 1), ("v", "A", 2)]) == [("u", "A", 1), ("v", "A", 2)]
+    after = [("u", "A", 4), ("u", "B", 1), ("v", "A", 2)]
+    assert fold(1, [("u", "A", 3), ("u", "B", 1)]) == after
+    assert fold(1, [("u", "A", 3), ("u", "B", 1)]) == after  # repeated after a stop
+    assert fold(2, []) == after
+
+
+def test_labels_follow_merged_components(spark):
+    from adlens.streaming.profiles import changed_labels
+    labels = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "c"), ("d", "c"), ("e", "e")],
+                                   "id string, component string")
+    edges = spark.createDataFrame([("b", "b"), ("d", "b"), ("x", "x"), ("x", "d"), ("z", "z")],
+                                  "src string, dst string")
+    assert sorted(map(tuple, changed_labels(labels, edges).collect())) == [
+        ("c", "a"), ("d", "a"), ("x", "a"), ("z", "z")]
+
+
+def test_text_files_are_typed_or_quarantined_across_a_restart(spark, sf_small, tmp_out):
+    lines = [r.line for r in spark.read.parquet(f"{sf_small}/raw_log_lines.parquet").collect()]
+    src, half = f"{tmp_out}/landing", len(lines) // 2
+    for name, part in (("one", lines[:half]), ("two", lines[half:])):
+        spark.createDataFrame([(x,) for x in part], "value string").coalesce(1).write.mode(
+            "append").text(src)
+        got = streams.stream_raw_log_ingest(spark, sf_small, f"{tmp_out}/out", source=src)
+    rejected = spark.read.parquet(f"{tmp_out}/out/rejected_lines")
+    assert got.count() + rejected.count() == len(lines)
+    short = sorted(x for x in lines if x.count(",") < 84)
+    assert sorted(r.line for r in rejected.collect()) == short
+    assert rejected.where(~F.col("file_name").endswith(".txt")).count() == 0
+    # In a text file, a carriage return before the line feed belongs to the line end.
+    ends = spark.createDataFrame([(x.removesuffix("\r"),) for x in lines], "line string")
+    assert_same_rows(got, type_log(ends).toPandas())
+
+
+def test_line_table_stream_matches_batch(spark, sf_small, tmp_out):
+    want = type_log(spark.read.parquet(f"{sf_small}/raw_log_lines.parquet"))
+    assert_same_rows(streams.stream_raw_log_ingest(spark, sf_small, tmp_out), want.toPandas())
+
+
 def test_hourly_stream_matches_sql(spark, sf_mid, tmp_out):
     from tests.oracle import duck
     got = streams.hourly_channel_kpi(spark, sf_mid, f"{tmp_out}/out")
