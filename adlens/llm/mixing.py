@@ -4,10 +4,12 @@ A source's target divided by its size is the expected number of copies of
 each of its documents.  The whole part is taken for certain.  The fractions
 are rounded in pairs: words move at random from one document to the other
 until one of them is taken whole or not at all, so a source's words stay
-what they were while every document keeps its expected share.  Each group of
-documents leaves one fraction per source; those are combined the same way in
-a reduction tree until a single document per source is left to chance.  A
-source thus misses its target by less than one document.
+what they were while every document keeps its expected share.  A document
+much longer than those left is paired with all of them together, so that the
+last fraction is one of a short document.  Each group of documents leaves one
+fraction per source; those are combined the same way in a reduction tree until
+a single document per source is left to chance.  A source thus misses its
+target by less than one document, and mostly a short one.
 """
 
 from __future__ import annotations
@@ -58,40 +60,49 @@ def round_fractions(rows: pd.DataFrame, seed: int | list[int],
                     last: bool) -> pd.DataFrame:
     """Round the ``words`` of each row to 0 or its ``size``, all but one at most.
 
-    The sum of ``words`` is kept.  ``last`` leaves the remaining fraction to
-    chance.
+    The sum of ``words`` is kept, and so is what each row gets on average.
+    ``last`` leaves the remaining fraction to chance.
     """
-    # Large documents first, so that the fraction left at the end is mostly a small one.
     rows = rows.sort_values(["size", "doc_id", "text_hash", "row_index"],
                             ascending=[False, True, True, True])
     sizes, words = rows["size"].to_numpy(dtype=float), rows["words"].to_numpy(dtype=float).copy()
-    chance = np.random.default_rng(seed).random(len(rows) + 1)
-    open_row = -1
-    for i in range(len(rows)):
-        if open_row >= 0:
-            there = min(words[open_row], sizes[i] - words[i])  # words that could move to i
-            back = min(words[i], sizes[open_row] - words[open_row])
-            move = there if chance[i] * (there + back) < back else -back
+    rng = np.random.default_rng(seed)
+    open_row, at = -1, 0
+    while at < len(rows):
+        if not 0 < words[at] < sizes[at]:
+            at += 1
+        elif open_row < 0:
+            open_row, at = at, at + 1
+        else:
+            # The partner is the next document, or all that follow if it is much smaller:
+            # one by one they could not fill a long document or empty it.
+            others = np.array([at])
+            if sizes[at] < sizes[open_row] / 2:
+                others = at + np.flatnonzero((words[at:] > 0) & (words[at:] < sizes[at:]))
+            free = sizes[others] - words[others]
+            share = np.minimum(words[others], free)
+            share /= share.sum()
+            there = min(words[open_row], (free / share).min())  # words that could move to them
+            back = min(sizes[open_row] - words[open_row], (words[others] / share).min())
+            move = there if rng.random() * (there + back) < back else -back
             words[open_row] -= move
-            words[i] += move
-            for j in (open_row, i):
-                if words[j] <= ROUNDED * sizes[j]:
-                    words[j] = 0.0
-                elif words[j] >= (1 - ROUNDED) * sizes[j]:
-                    words[j] = sizes[j]
-            if 0 < words[open_row] < sizes[open_row]:
-                continue
-        open_row = i if 0 < words[i] < sizes[i] else -1
+            words[others] += move * share
+            for changed in (others, np.array([open_row])):
+                part = words[changed] / sizes[changed]
+                words[changed] = np.where(part <= ROUNDED, 0.0, np.where(
+                    part >= 1 - ROUNDED, sizes[changed], words[changed]))
+            if not 0 < words[open_row] < sizes[open_row]:
+                open_row = -1
     if last and open_row >= 0:
-        taken = chance[-1] * sizes[open_row] < words[open_row]
+        taken = rng.random() * sizes[open_row] < words[open_row]
         words[open_row] = sizes[open_row] if taken else 0.0
     return rows.assign(words=words)
 
 
-def _rounding(seed: list[int], last: bool) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
-    """``round_fractions`` for groups keyed by source and group number."""
+def _rounding(seed: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """``round_fractions`` for groups keyed by source, number of groups and group."""
     def rounded(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        return round_fractions(group, [*seed, int(key[1])], last)
+        return round_fractions(group, [seed, int(key[1]), int(key[2])], last=key[1] == 1)
     return rounded
 
 
@@ -117,21 +128,22 @@ def copies_to_take(docs: DataFrame, targets: DataFrame, seed: int = 5) -> DataFr
                              * F.col("size")), "mix-shares")
     fractional = F.col("words") > ROUNDED * F.col("size")
     parts = [rows.where(~fractional).withColumn("words", F.lit(0.0))]
-    groups = -(-max(1, rows.count()) // ROWS_PER_GROUP)
-    left = rows.where(fractional).withColumn(
-        "group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), F.lit(groups)))
-    while True:
-        last = groups == 1
-
-        done = saved(left.groupBy("source", "group").applyInPandas(
-            _rounding([seed, groups], last), left.schema),
-                     "mix-rounded")
+    # A source of few documents is one group, however many documents there are in all.
+    groups = saved(rows.where(fractional).groupBy("source").agg(
+        F.ceil(F.count("*") / ROWS_PER_GROUP).cast("long").alias("groups"))
+        .withColumnRenamed("source", "_source"), "mix-groups")
+    most = groups.agg(F.max("groups")).first()[0] or 0
+    left = (rows.where(fractional)
+            .join(if_small(groups), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+            .withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), "groups")))
+    while most:
+        done = saved(left.groupBy("source", "groups", "group").applyInPandas(
+            _rounding(seed), left.schema), "mix-rounded")
         still = (F.col("words") > 0) & (F.col("words") < F.col("size"))
-        parts.append(done.where(~still).drop("group"))
-        if last:
-            break
-        groups = -(-groups // FAN_IN)
-        left = done.where(still).withColumn("group", F.floor(F.col("group") / FAN_IN))
+        parts.append(done.where(~still).drop("groups", "group"))
+        left = (done.where(still).withColumn("group", F.floor(F.col("group") / FAN_IN))
+                .withColumn("groups", F.ceil(F.col("groups") / FAN_IN)))
+        most = -(-most // FAN_IN) if most > 1 else 0
     taken = parts[0]
     for part in parts[1:]:
         taken = taken.unionByName(part)

@@ -159,6 +159,18 @@ def test_mix_keeps_targets_and_reruns_agree(spark):
     assert mixing.mix(docs, targets).count() == first.copies.sum()
 
 
+def test_rounding_keeps_sums_and_expected_shares():
+    size = np.array([3000, 900, 800] + [40, 50, 60] * 40)
+    rows = pd.DataFrame({"size": size, "words": size * 0.3, "doc_id": range(len(size)),
+                         "text_hash": 0, "row_index": range(len(size))})
+    rounded = np.array([mixing.round_fractions(rows, seed, last=True).sort_index()["words"]
+                        for seed in range(1500)])
+    assert np.isin(rounded / size, (0, 1)).all()
+    assert abs((rounded / size).mean(axis=0) - 0.3).max() < 0.06
+    missed = abs(rounded.sum(axis=1) - 0.3 * size.sum())
+    assert np.quantile(missed, 0.5) < 60 and missed.max() < 3000
+
+
 def test_shards_are_exact_and_complete(spark):
     docs = frame(spark, [str(i) for i in range(997)]).repartition(5)
     got = sharding.shuffle_into_shards(docs, 8).toPandas()
