@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from adlens.llm.common import if_small, saved, with_row_ids
 
-# Rows that one task permutes after the exchange; with texts of some kB, well under 100 MB.
-ROWS_PER_BUCKET = 20_000
+# Rows permuted together after the exchange; with texts of some kB, about 10 MB.
+ROWS_PER_BUCKET = 2_000
 
 
 def communication_matrix(rows_of: np.ndarray, shards: int, seed: int) -> np.ndarray:
