@@ -1,11 +1,16 @@
-"""Approximate nearest neighbours by inner product with vantage-point trees.
+"""Nearest neighbours by inner product with vantage-point trees.
 
 Vectors get one more coordinate that makes them equally long, so the largest
 inner product becomes the smallest Euclidean distance, for which the triangle
-inequality holds.  Every shard of the vectors builds a tree: an inner node
+inequality holds.  Every shard of the vectors builds trees: an inner node
 splits its vectors by their distance to a vantage point, and a search skips a
-side that the triangle inequality rules out.  A pruning factor above 1 skips
-more; with factor 1 the search is exact.
+side that the triangle inequality rules out.  With pruning factor 1, the
+default, the search is exact; a larger factor skips more and may miss some.
+
+The added coordinate must not outweigh the others, or all distances from a
+query become nearly equal.  So each tree holds vectors whose lengths differ by
+a factor of two at most, and queries are scaled to their length, which keeps
+the order of their inner products.
 
 Equal vectors are stored once with their smallest ids, as many as a result
 can hold, so a vector repeated any number of times costs no more than that.
@@ -26,8 +31,19 @@ from adlens.llm.common import saved
 SHARD_ROWS = 16_384
 QUERY_ROWS = 8_192
 LEAF_ROWS = 256
-# Measured recall with this factor: see the test that compares with brute force.
-PRUNING = 1.1
+PRUNING = 1.0
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean lengths, also where squares would overflow or vanish."""
+    largest = np.abs(vectors).max(axis=1)
+    return largest * np.sqrt(((vectors / largest[:, None]) ** 2).sum(axis=1))
+
+
+def _top(scores: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` largest scores of each line and their rows, largest first."""
+    top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+    return np.take_along_axis(scores, top, axis=1), np.take_along_axis(rows, top, axis=1)
 
 
 @dataclass
@@ -45,9 +61,10 @@ class VantagePointTree:
     """A tree over the rows of ``vectors`` that finds the largest inner products."""
 
     def __init__(self, vectors: np.ndarray, leaf_rows: int = LEAF_ROWS, seed: int = 3) -> None:
-        squares = (vectors ** 2).sum(axis=1)
-        self.radius2 = float(squares.max())
-        self.points = np.column_stack([vectors, np.sqrt(np.maximum(self.radius2 - squares, 0))])
+        self.radius = _lengths(vectors).max()
+        scaled = vectors / self.radius
+        rest = np.maximum(1 - (scaled ** 2).sum(axis=1), 0)
+        self.points = np.column_stack([scaled, np.sqrt(rest)])  # all of length 1
         self.order = np.arange(len(vectors))
         self.leaf_rows, self.rng = leaf_rows, np.random.default_rng(seed)
         self.root = self._build(0, len(vectors))
@@ -72,8 +89,8 @@ class VantagePointTree:
 
         Places beyond the number of vectors hold row -1.
         """
-        self.queries = np.column_stack([queries, np.zeros(len(queries))])
-        self.lengths2 = (queries ** 2).sum(axis=1) + self.radius2
+        lengths = _lengths(queries)[:, None]
+        self.queries = np.column_stack([queries / lengths, np.zeros(len(queries))])
         self.best = np.full((len(queries), k), -np.inf)
         self.rows = np.full((len(queries), k), -1)
         everyone = np.arange(len(queries))
@@ -81,7 +98,7 @@ class VantagePointTree:
         self._visit(self.root, everyone, None)
         self.seen = self.first_leaf
         self._visit(self.root, everyone, pruning)
-        return self.rows, self.best
+        return self.rows, self.best * self.radius * lengths
 
     first_leaf: np.ndarray
     seen: np.ndarray
@@ -102,7 +119,7 @@ class VantagePointTree:
         for side, low, high in (node.inner, node.outer):
             # No vector of this side can be nearer than this.
             least = np.maximum(low - away, away - high)
-            reach = np.sqrt(np.maximum(self.lengths2[active] - 2 * self.best[active, -1], 0))
+            reach = np.sqrt(np.maximum(2 - 2 * self.best[active, -1], 0))
             self._visit(side, active[least * pruning <= reach + 1e-9], pruning)
 
     def _scan(self, leaf: Node, active: np.ndarray, first: bool) -> None:
@@ -115,12 +132,25 @@ class VantagePointTree:
             if not len(active):
                 return
         rows = self.order[leaf.start:leaf.end]
-        k = self.best.shape[1]
         scores = np.hstack([self.best[active], self.queries[active] @ self.points[rows].T])
         names = np.hstack([self.rows[active], np.broadcast_to(rows, (len(active), len(rows)))])
-        top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        self.best[active] = np.take_along_axis(scores, top, axis=1)
-        self.rows[active] = np.take_along_axis(names, top, axis=1)
+        self.best[active], self.rows[active] = _top(scores, names, self.best.shape[1])
+
+
+def largest_products(vectors: np.ndarray, queries: np.ndarray, k: int, pruning: float = PRUNING
+                     ) -> np.ndarray:
+    """Rows of the ``k`` vectors with the largest inner products, for each query.
+
+    There is one tree for each power of two among the lengths of the vectors.
+    """
+    powers = np.frexp(_lengths(vectors))[1]
+    best, rows = np.empty((len(queries), 0)), np.empty((len(queries), 0), dtype=int)
+    for power in np.unique(powers):
+        alike = np.flatnonzero(powers == power)
+        found, scores = VantagePointTree(vectors[alike]).search(
+            queries, min(k, len(alike)), pruning)
+        best, rows = _top(np.hstack([best, scores]), np.hstack([rows, alike[found]]), k)
+    return rows
 
 
 def _usable(vector: Column) -> Column:
@@ -164,7 +194,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, pruning: float = PRU
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         points, wanted = np.stack(stored["embedding"]), np.stack(asked["embedding"])
         # One more than k, as a query's own vector may be among them.
-        rows, _ = VantagePointTree(points).search(wanted, min(k + 1, len(points)), pruning)
+        rows = largest_products(points, wanted, k + 1, pruning)
         # Summed the same way for every pair, so equal vectors get equal scores.
         scores = np.stack([(points[found] * own).sum(axis=1) for found, own in zip(rows, wanted)])
         ids = stored["ids"].to_numpy()

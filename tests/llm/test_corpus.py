@@ -94,12 +94,13 @@ def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(1500, 12)) * rng.uniform(0.5, 2, (1500, 1))
     vectors[100:400] = vectors[100]  # many copies
+    vectors[[7, 40]] *= 50  # very long vectors, one of them also a query
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(5000, None), (5001, [0.0] * 12), (5002, [float("nan")] * 12), (5003, [1.0, None] * 6),
            (None, [1.0] * 12), (5004, [1.0, 2.0]), rows[0]]
     df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     queries = df.where("vec_id % 20 = 0 and vec_id < 5000")
-    for pruning, least in ((1.0, 1.0), (neighbours.PRUNING, 0.9)):
+    for pruning, least in ((neighbours.PRUNING, 1.0), (1.1, 0.9)):
         got = neighbours.nearest(df, queries, 10, pruning).toPandas().groupby("query_id")
         found = 0
         for q in range(0, 1500, 20):
