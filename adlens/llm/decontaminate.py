@@ -2,11 +2,9 @@
 
 A window as long as an item can only resemble it if both share a run of five
 words.  Such shared runs place the windows: the run lies in the window where
-it lies in the item.  Each different window gets a SimHash fingerprint of its
-words.  Fingerprints are cut into one block more than the bits that may
-differ, so any two within that radius agree on a whole block, and a join on
-blocks finds them all.  The weighted five-word shingles of window and item
-then decide.
+it lies in the item.  The weighted five-word shingles of window and item then
+decide.  Only pairs that agree on one of their leading shingles, in the order
+of their hashes, are compared: two texts that are similar enough always do.
 """
 
 from __future__ import annotations
@@ -18,46 +16,33 @@ from adlens.llm.common import if_small, saved, with_row_ids
 from adlens.llm.words import gram_hash, gram_starts, text_words
 
 SHINGLE = 5
-BITS = 64
-# Windows that differ by a word or two stay within this many bits (see tests).
-RADIUS = 15
 
 
-def with_features(texts: DataFrame, words: str) -> DataFrame:
-    """``texts`` with the fingerprint and the shingles of their array of ``words``.
+def with_shingles(texts: DataFrame, words: str) -> DataFrame:
+    """``texts`` with the ``shingles`` of their array of ``words``, in the order of hashes.
 
-    ``print`` is a 64-bit SimHash, each word weighted by its count.
-    ``shingles`` holds the five-word shingles; the n-th repeat of a shingle is
-    an element of its own, so that set operations respect weights.
+    The n-th repeat of a five-word shingle is an element of its own, so that
+    set operations respect weights.
     """
-    hashes, runs = F.col("_hashes"), F.col("_runs")
-
-    def bit(place: Column) -> Column:
-        ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, place).cast("int"))
-        return F.when(ones * 2 > F.size(hashes), F.lit("1")).otherwise(F.lit("0"))
-
-    def half(start: int) -> Column:  # conv() knows no negative numbers
-        return F.conv(F.substring("_digits", start, 32), 2, 10).cast("long")
-
-    # Each step is a column of its own, so that it is computed once for a text.
-    return (texts.withColumn("_hashes", F.transform(words, lambda w: F.xxhash64(w)))
-            .withColumn("_runs", F.transform(gram_starts(F.col(words), SHINGLE),
-                                             lambda i: gram_hash(F.col(words), i, SHINGLE)))
-            .withColumn("_digits", F.array_join(F.transform(
-                F.sequence(F.lit(0), F.lit(BITS - 1)), bit), ""))
-            .withColumn("print", F.shiftleft(half(1), 32).bitwiseOR(half(33)))
-            .withColumn("shingles", F.transform(runs, lambda h, i: F.struct(
+    runs = F.col("_runs")
+    # A column of its own, so that it is computed once for a text.
+    return (texts.withColumn("_runs", F.transform(gram_starts(F.col(words), SHINGLE),
+                                                  lambda i: gram_hash(F.col(words), i, SHINGLE)))
+            .withColumn("shingles", F.array_sort(F.transform(runs, lambda h, i: F.struct(
                 h.alias("shingle"),
-                F.size(F.filter(F.slice(runs, 1, i), lambda x: x == h)).alias("repeat"))))
-            .drop("_hashes", "_runs", "_digits"))
+                F.size(F.filter(F.slice(runs, 1, i), lambda x: x == h)).alias("repeat")))))
+            .drop("_runs"))
 
 
-def blocks(print_: Column, radius: int = RADIUS) -> Column:
-    """``radius + 1`` numbered blocks of a fingerprint, as an array of structs."""
-    cuts = [BITS * i // (radius + 1) for i in range(radius + 2)]
-    return F.array(*[F.struct(F.lit(i).alias("block"), F.shiftright(print_, low).bitwiseAND(
-        F.lit((1 << (high - low)) - 1)).alias("bits"))
-        for i, (low, high) in enumerate(zip(cuts, cuts[1:]))])
+def leading(shingles: Column, similarity: float) -> Column:
+    """The first shingles, so many that the rest is too few for ``similarity``.
+
+    Similar texts share at least that part of either's shingles, so the first
+    shingle they share is among the leading ones of both.
+    """
+    # Rounding must not make the part that has to be shared larger.
+    shared = F.ceil(F.size(shingles) * similarity - 1e-6).cast("int")
+    return F.slice(shingles, 1, F.size(shingles) - shared + 1)
 
 
 def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -70,7 +55,7 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
     five words have no shingles and are never found, nor are items without an
     id.  Repeated items count once.
     """
-    items = saved(with_features(
+    items = saved(with_shingles(
         items.where(F.col("item_id").isNotNull())
         .select("item_id", text_words(F.col("text")).alias("item_words"))
         .where(F.size("item_words") >= SHINGLE).distinct(), "item_words"), "benchmark-items")
@@ -96,16 +81,14 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
                 F.array_join(F.slice(words, first + 1, F.col("length")), " ").alias("window")),
         "benchmark-windows")
 
-    different = saved(with_features(
+    different = saved(with_shingles(
         windows.select("window").distinct().withColumn("words", F.split("window", " ")), "words")
         .drop("words"), "different-windows")
-    sought = items.select("item_id", F.col("print").alias("item_print"),
-                          F.col("shingles").alias("item_shingles"))
+    sought = items.select("item_id", F.col("shingles").alias("item_shingles"))
     common = F.size(F.array_intersect("shingles", "item_shingles"))
-    matches = (different.select("*", F.inline(blocks(F.col("print"))))
-               .join(if_small(sought.select("*", F.inline(blocks(F.col("item_print"))))),
-                     ["block", "bits"])
-               .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+    matches = (different.select("*", F.inline(leading(F.col("shingles"), similarity)))
+               .join(if_small(sought.select("*", F.inline(
+                   leading(F.col("item_shingles"), similarity)))), ["shingle", "repeat"])
                .withColumn("common", common)
                .withColumn("similarity", F.col("common") / (
                    F.size("shingles") + F.size("item_shingles") - F.col("common")))

@@ -205,3 +205,13 @@ def test_benchmark_items_are_found(spark):
     got = decontaminate.find_items(with_row_ids(frame(spark, texts)), benchmark).toPandas()
     assert set(zip(got.doc_id.dropna(), got.item_id.dropna())) == {(i, i) for i in range(30)}
     assert len(got) == 32 and (got.similarity >= 0.8).all()
+
+
+def test_benchmark_items_with_other_edges_are_found(spark):
+    items = [prose(1000 + i, 104) for i in range(400)]
+    # A tenth of the words at one edge is replaced: 90 of 110 shingles are common.
+    texts = [prose(5000 + i, 10) + " " + " ".join(item.split()[10:]) for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = decontaminate.find_items(with_row_ids(frame(spark, texts)), benchmark).toPandas()
+    assert set(zip(got.doc_id.dropna(), got.item_id)) == {(i, i) for i in range(400)}
+    assert np.allclose(got.similarity, 90 / 110)
