@@ -4,7 +4,8 @@ All rolling word pairs of a text are joined to the word pairs of license
 templates.  A match votes for the diagonal "place in the text minus place in
 the template": the words of a quoted template all vote for one diagonal, and
 a few added or missing words only shift it.  Votes of neighbouring diagonals
-are therefore merged, and a span counts when enough of its template is there.
+are therefore merged, and a span counts when enough of its template is there:
+a word pair that the text repeats counts once for each of its template places.
 
 Phrases are short templates that must stand word for word on one diagonal.
 """
@@ -78,19 +79,20 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
             .where((at < 0) | ((F.get(words, at) == F.col("first"))
                                & (F.get(words, at + 1) == F.col("second"))))
             .select("row", "doc_id", "n_words", "template", "label", "phrase", "pairs",
-                    (at - F.col("place")).alias("diagonal")))
+                    "place", (at - F.col("place")).alias("diagonal")))
 
     text = ["row", "doc_id", "n_words"]
     template = ["template", "label", "phrase", "pairs"]
-    votes = (hits.repartition("row").groupBy(*text, *template, "diagonal")
-             .agg(F.count("*").alias("votes")))
     along = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(along) > NEIGHBOUR_WORDS
-    merged = (votes.withColumn("new", (F.col("phrase") | F.coalesce(apart, F.lit(True)))
-                               .cast("int"))
+    apart = (F.col("diagonal") - F.lag("diagonal").over(along)
+             > F.when(F.col("phrase"), 0).otherwise(NEIGHBOUR_WORDS))
+    merged = (hits.repartition("row")
+              .withColumn("votes", F.count("*").over(
+                  Window.partitionBy("row", "template", "diagonal")))
+              .withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
               .withColumn("quotation", F.sum("new").over(along))
               .groupBy(*text, *template, "quotation")
-              .agg(F.least(F.lit(1.0), F.sum("votes") / F.col("pairs")).alias("share"),
+              .agg((F.count_distinct("place") / F.col("pairs")).alias("share"),
                    F.max_by("diagonal", "votes").alias("start")))
     good = F.col("label").isNotNull() & (
         F.col("share") >= F.when(F.col("phrase"), 1.0).otherwise(least_share))

@@ -193,6 +193,15 @@ def test_license_phrases_and_notices(spark):
     assert not got[3].found and not got[4].found and got[900].n_words == 0
 
 
+def test_repeated_words_are_no_license_notice(spark):
+    notice = next(iter(licenses.NOTICES))
+    texts = ["the software " * 12, "read the license, accept the license, " * 10,
+             "the software " * 12 + notice]
+    got = {r.doc_id: r.found for r in licenses.scan_licenses(frame(spark, texts)).collect()}
+    assert not got[0] and not got[1]
+    assert [(f.label, f.share) for f in got[2]] == [("mit", 1.0)]
+
+
 def test_benchmark_items_are_found(spark):
     items = [prose(100 + i, 15 + i) for i in range(30)]
     changed = items[29].split()
