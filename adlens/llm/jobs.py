@@ -7,12 +7,19 @@ that two runs can be compared without keeping texts.
 
 from __future__ import annotations
 
+import hashlib
+import os
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.llm import (decontaminate, licenses, mixing, near_duplicates, neighbours,
-                        personal_data, quality, repeats, sharding, toxicity)
+                        personal_data, quality, repeats, search, sharding, toxicity,
+                        vector_codes)
+from adlens.llm.byte_bpe import ByteBpe, read_ranks
 from adlens.llm.common import held_out, if_small, saved, with_row_ids
 from adlens.sources.tables import read_table
 
@@ -158,3 +165,40 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(
         with_row_ids(read_table(spark, data_dir, "documents"))
     ).select("doc_id", "class_id", "n_links")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None
+                      ) -> DataFrame:
+    """Number of tokens of every document, with digests of its ids and of the decoded bytes.
+
+    ``vocabulary`` is a file of byte strings and ranks; without one it is
+    ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    coder = ByteBpe(read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"],
+                                                          "byte_bpe_50k.tiktoken")))
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            # One text at a time, so that ids are never held for a whole batch.
+            yield pd.DataFrame([(len(ids), hashlib.sha256(ids.tobytes()).hexdigest(),
+                                 hashlib.sha256(coder.decode(ids)).hexdigest())
+                                for ids in map(coder.encode, texts)],
+                               columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return (read_table(spark, data_dir, "documents").select("doc_id", coded("text").alias("coded"))
+            .select("doc_id", "coded.*"))
+
+
+def coded_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of 16 bytes for every embedding, with its error and that of its label."""
+    coded, books = vector_codes.encode(read_table(spark, data_dir, "embeddings"))
+    return vector_codes.with_label_errors(coded).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that score highest for the words of each benchmark item."""
+    return search.best_matches(read_table(spark, data_dir, "documents"),
+                               read_table(spark, data_dir, "benchmark"), k=10)
