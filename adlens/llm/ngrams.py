@@ -64,14 +64,3 @@ def words(data: np.ndarray, bits: int) -> np.ndarray:
     """Buckets (below ``2**bits``) of the white-space separated words."""
     starts, ends = word_spans(data)
     return (span_hashes(data, starts, ends) >> np.uint64(64 - bits)).astype(np.int64)
-
-
-def distinct(ids: np.ndarray, last_seen: np.ndarray) -> np.ndarray:
-    """``ids`` without repeats, in linear time.
-
-    ``last_seen`` is scratch space with one entry per possible id; its
-    contents do not matter.
-    """
-    places = np.arange(len(ids), dtype=last_seen.dtype)
-    last_seen[ids] = places
-    return ids[last_seen[ids] == places]
