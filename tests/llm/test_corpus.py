@@ -212,7 +212,8 @@ def test_benchmark_items_are_found(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)) + [(0, items[0]), (77, None), (None, "a")],
                                       "item_id long, text string")
     got = decontaminate.find_items(with_row_ids(frame(spark, texts)), benchmark).toPandas()
-    assert set(zip(got.doc_id.dropna(), got.item_id.dropna())) == {(i, i) for i in range(30)}
+    named = got.dropna()  # the row without an id may come anywhere
+    assert set(zip(named.doc_id, named.item_id)) == {(i, i) for i in range(30)}
     assert len(got) == 32 and (got.similarity >= 0.8).all()
 
 
@@ -222,5 +223,6 @@ def test_benchmark_items_with_other_edges_are_found(spark):
     texts = [prose(5000 + i, 10) + " " + " ".join(item.split()[10:]) for i, item in enumerate(items)]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = decontaminate.find_items(with_row_ids(frame(spark, texts)), benchmark).toPandas()
-    assert set(zip(got.doc_id.dropna(), got.item_id)) == {(i, i) for i in range(400)}
+    named = got.dropna()
+    assert set(zip(named.doc_id, named.item_id)) == {(i, i) for i in range(400)}
     assert np.allclose(got.similarity, 90 / 110)
