@@ -39,10 +39,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
+    """Documents that hold no item of the benchmark.
+
+    An item of fewer than five words may stand in any text and removes none.
+    """
     rows = with_row_ids(docs)
-    return _without(rows, decontaminate.find_items(rows, read_table(spark, data_dir, "benchmark")),
-                    docs.columns)
+    found = decontaminate.find_items(rows, read_table(spark, data_dir, "benchmark"))
+    return _without(rows, found.where(F.col("n_words") >= decontaminate.SHINGLE), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
