@@ -3,13 +3,15 @@
 MinHash signatures are cut into bands; documents that agree on a band are
 candidates.  Bands and rows follow from the target recall.  Candidates that
 hang together form a cluster, every text is sent to its cluster once, and all
-pairs in it are verified on their full n-gram sets.  Pairs never become rows:
-a task returns, for each text, how many others it resembles and the group it
-hangs together with.
+pairs in it are verified on their full n-gram sets.  A large cluster in which
+few pairs are candidates, such as a long chain, is taken apart into the buckets
+of its bands, so that work does not grow with the square of its size.  Pairs never become
+rows: a task returns, for each text, how many others it resembles and the group
+it hangs together with.
 
 Texts with the same n-grams are joined once and counted as often as they
-occur, so copies cost nothing.  Clusters of any size are cut into blocks that
-are compared two by two.
+occur, so copies cost nothing.  Clusters and buckets of any size are cut into
+blocks that are compared two by two.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 RECALL = 0.9995
 MOST_HASHES = 128
-# Texts compared with each other in one step.
-BLOCK_ROWS = 512
+# Texts compared with each other in one step, and their bytes.
+BLOCK_ROWS, BLOCK_BYTES = 512, 16 << 20
 ROW = ["row_file", "row_index"]
 
 
@@ -122,26 +124,58 @@ def _groups(linked: np.ndarray) -> np.ndarray:
         label = lower
 
 
+def _first_shared(bands: np.ndarray, linked: np.ndarray, band: int) -> np.ndarray:
+    """The links between texts whose first common band is ``band``."""
+    one, two = np.nonzero(linked)
+    kept = (bands[one] == bands[two]).argmax(axis=1) == band
+    out = np.zeros_like(linked)
+    out[one[kept], two[kept]] = True
+    return out
+
+
 def _verify(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
-    """Links within each cluster's block, or between its two blocks."""
+    """Links within the block of each unit, or between its two blocks."""
     out = []
-    for _, cluster in rows.groupby("cluster", sort=False):
-        text, copies = cluster["text"], cluster["copies"].to_numpy()
-        sets, block = [shingles(t) for t in text], cluster["block"].to_numpy()
-        one = np.flatnonzero(block == cluster["low_block"].iloc[0])
-        two = np.flatnonzero(block == cluster["high_block"].iloc[0])
+    for (band, _), unit in rows.groupby(["band", "code"], sort=False):
+        text, copies = unit["text"], unit["copies"].to_numpy()
+        sets, block = [shingles(t) for t in text], unit["block"].to_numpy()
+        one = np.flatnonzero(block == unit["low_block"].iloc[0])
+        two = np.flatnonzero(block == unit["high_block"].iloc[0])
         linked = np.zeros((len(sets), len(sets)), dtype=bool)
         if len(one) and len(two):
             linked[np.ix_(one, two)] = similar_pairs([sets[i] for i in one],
                                                      [sets[i] for i in two], similarity)
         linked |= linked.T
         np.fill_diagonal(linked, False)
-        names = cluster["text_id"].to_numpy()
+        if band >= 0:
+            linked = _first_shared(np.stack(unit["bands"]), linked, band)
+        names = unit["text_id"].to_numpy()
         out.append(pd.DataFrame({"text_id": names, "links": linked @ copies,
                                  "group": names[_groups(linked)]}))
     return pd.concat(out)
 
 
+def _units(places: DataFrame, buckets: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``text_id, band, code``: what each text is compared in.
+
+    That is its cluster, with band -1, or each of its buckets if the cluster
+    is large and so loose that this sends fewer texts in all.
+    """
+    # Each block of a unit meets every other one, so a text is sent once for each block.
+    n = F.col("n")
+    sent = n * F.ceil(n / BLOCK_ROWS)
+    apart = (buckets.join(clusters.withColumnRenamed("text_id", "hub"), "hub")
+             .groupBy("cluster").agg(F.sum(sent).alias("sent_apart")))
+    loose = saved(clusters.groupBy("cluster").agg(F.count("*").alias("n"))
+                  .where(n > BLOCK_ROWS).join(apart, "cluster")
+                  .where(F.col("sent_apart") < sent).select("cluster"), "loose-clusters")
+    whole = clusters.join(if_small(loose), "cluster", "left_anti").select(
+        "text_id", F.lit(-1).alias("band"), F.col("cluster").alias("code"))
+    others = clusters.join(if_small(loose), "cluster").select("text_id")
+    return whole.unionByName(places.join(others, "text_id").join(
+        buckets.select("band", "code"), ["band", "code"]).select("text_id", "band", "code"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Class and links of every row of ``docs(doc_id, text, row_file, row_index)``.
 
@@ -162,42 +196,49 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
                             columns=["low", "high", "bands"]).astype(
             {"low": "Int64", "high": "Int64"})
 
-    signed = saved(docs.select(*ROW, "doc_id", signature("text").alias("s"))
-                   .select(*ROW, "doc_id", "s.*"), "signatures")
+    signed = saved(docs.select(*ROW, "doc_id", F.octet_length("text").alias("n_bytes"),
+                               signature("text").alias("s"))
+                   .select(*ROW, "doc_id", "n_bytes", "s.*"), "signatures")
     texts = saved(
         signed.where(F.col("low").isNotNull()).groupBy("low", "high")
         .agg(F.count("*").alias("copies"), F.min("doc_id").alias("least_id"),
-             F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *ROW, "bands"))
-             .alias("one"))
-        .select("low", "high", "copies", "least_id", "one.row_file", "one.row_index", "one.bands",
-                F.monotonically_increasing_id().alias("text_id")), "different-texts")
+             F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *ROW, "n_bytes",
+                            "bands")).alias("one"))
+        .select("low", "high", "copies", "least_id", "one.row_file", "one.row_index", "one.n_bytes",
+                "one.bands",                F.monotonically_increasing_id().alias("text_id")), "different-texts")
 
     # Every text of a bucket is linked to the bucket's smallest one.
     places = texts.select("text_id", F.posexplode("bands").alias("band", "code"))
     buckets = saved(places.groupBy("band", "code").agg(
-        F.min("text_id").alias("hub"), F.count("*").alias("n")).where(F.col("n") > 1).drop("n"),
+        F.min("text_id").alias("hub"), F.count("*").alias("n")).where(F.col("n") > 1),
         "minhash-buckets")
     links = saved(places.join(buckets, ["band", "code"]).where(F.col("text_id") != F.col("hub"))
                   .select(F.col("text_id").alias("src"), F.col("hub").alias("dst")).distinct(),
                   "minhash-links")
     clusters = saved(connected_components(links).withColumnRenamed("id", "text_id")
                      .withColumnRenamed("component", "cluster"), "minhash-clusters")
-    sizes = saved(clusters.groupBy("cluster").agg(
-        F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")), "cluster-sizes")
+    members = saved(_units(places, buckets, clusters).join(
+        texts.select("text_id", "copies", "n_bytes", "bands", *ROW), "text_id"), "unit-members")
+    sizes = saved(members.groupBy("band", "code").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_ROWS, F.sum("n_bytes") / BLOCK_BYTES)).cast("int").alias("blocks")),
+        "unit-sizes")
 
-    # Small clusters are packed together; of a large one, each pair of blocks is a step.
-    steps = -(-max(1, clusters.count()) // BLOCK_ROWS)
+    # Small units are packed together; of a large one, each pair of blocks is a step.
+    total = members.agg(F.count("*") / BLOCK_ROWS + F.sum("n_bytes") / BLOCK_BYTES).first()[0]
+    steps = math.ceil(total or 1)
     block, other = F.col("block"), F.col("other")
-    members = (clusters.join(sizes, "cluster")
-               .withColumn("block", F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int"))
-               .join(texts.select("text_id", "copies", *ROW), "text_id"))
-    sent = (docs.select(*ROW, "text").join(if_small(saved(members, "cluster-members")), ROW)
+    dealt = saved(members.join(if_small(sizes), ["band", "code"])
+                  .withColumn("block", F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int")),
+                  "dealt-members")
+    sent = (docs.select(*ROW, "text").join(if_small(dealt), ROW)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("text_id", "text", "copies", "cluster", "blocks", "block",
+            .select("text_id", "text", "copies", "band", "code", "blocks", "block",
+                    # The bands only matter where a pair may share several units.
+                    F.when(F.col("band") >= 0, F.col("bands")).alias("bands"),
                     F.least(block, other).alias("low_block"),
                     F.greatest(block, other).alias("high_block"),
-                    F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(steps)))
-                    .otherwise(F.col("cluster")).alias("step")))
+                    F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("band", "code"), F.lit(steps)))
+                    .otherwise(F.xxhash64("band", "code")).alias("step")))
     verified = saved(sent.groupBy("step", F.col("blocks") == 1, "low_block", "high_block")
                      .applyInPandas(lambda rows: _verify(rows, similarity),
                                     "text_id long, links long, group long"), "verified-links")
