@@ -15,12 +15,13 @@ from adlens.operators.geo import resolve_cells
 from adlens.plans.lookups import app_dictionary, stop_list, write_app_lookup
 from adlens.plans.reports import STRICT_MEASURES_SQL
 from adlens.session import run_dir
+from adlens.sources.parts import MERGE_EVERY, PARTS
+from adlens.sources.sinks import write_parquet
 from adlens.sources.tables import (AD_EVENTS, APP_LOOKUP, GEO_CELLS, GEO_RESPONSES,
                                    RAW_LOG_LINES, read_table, table_path)
 from adlens.streaming.ingest import raw_line_stream, start_ingest, text_line_stream
 from adlens.streaming.profiles import (ProfileSideInputs, current_unified_profiles,
                                        current_user_profiles, start_profiles)
-from adlens.sources.sinks import write_parquet
 from adlens.streaming.reports import (final_hours, hourly_channel_stream, media_stream,
                                       region_stream, start_report)
 from adlens.streaming.source import event_stream
@@ -100,23 +101,25 @@ def profile_side_inputs(spark: SparkSession, data_dir: str) -> ProfileSideInputs
 
 def stream_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          source: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, parts: int = PARTS,
+                         merge_every: int = MERGE_EVERY) -> DataFrame:
     """Per-user profiles in a store that every micro-batch brings up to date."""
     out_dir = out_dir or run_dir(spark, "stream_user_profiles")
     events = _events(spark, data_dir, source, max_files_per_trigger)
     start_profiles(events, profile_side_inputs(spark, data_dir), f"{out_dir}/profile_store",
-                   f"{out_dir}/checkpoint", unified=False)
+                   f"{out_dir}/checkpoint", unified=False, parts=parts, merge_every=merge_every)
     return current_user_profiles(spark, f"{out_dir}/profile_store")
 
 
 def stream_unified_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             source: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None, parts: int = PARTS,
+                            merge_every: int = MERGE_EVERY) -> DataFrame:
     """Identity-merged profiles, re-merged as new events link device ids."""
     out_dir = out_dir or run_dir(spark, "stream_unified_profiles")
     events = _events(spark, data_dir, source, max_files_per_trigger)
     start_profiles(events, profile_side_inputs(spark, data_dir), f"{out_dir}/profile_store",
-                   f"{out_dir}/checkpoint", unified=True)
+                   f"{out_dir}/checkpoint", unified=True, parts=parts, merge_every=merge_every)
     return current_unified_profiles(spark, f"{out_dir}/profile_store")
 
 

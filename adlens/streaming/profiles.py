@@ -1,8 +1,8 @@
 """Streaming user profiles and identity-merged profiles.
 
 Events are tagged like in the batch jobs (stream-static joins with the app
-dictionary, stop list and business-area table).  Every micro-batch updates
-two tables, of which it rewrites only the parts that it touches:
+dictionary, stop list and business-area table).  Every micro-batch adds its
+changes to two tables, which are merged from time to time:
 
 * ``users``: the summed weight of every (user, tag);
 * ``labels``: the component of every device id.
@@ -25,7 +25,7 @@ from adlens.operators.components import connected_components
 from adlens.operators.identity import identity_edges, with_ids
 from adlens.operators.profiles import sum_profiles, unify_profiles
 from adlens.operators.tags import enrich_for_tags, event_tag_rows
-from adlens.sources.parts import fold_batch, read_parts
+from adlens.sources.parts import MERGE_EVERY, PARTS, StreamedTable
 from adlens.streaming.source import run_until_caught_up
 
 PROFILE_SCHEMA = "user_id string, tag string, weight bigint"
@@ -47,11 +47,16 @@ class ProfileSideInputs:
             "first_id", "user_id")
 
 
-def merge_user_batch(batch: DataFrame, batch_id: int, root: str, side: ProfileSideInputs) -> None:
-    """Add the tags of one batch to the user profiles under ``root``."""
-    fold_batch(sum_profiles(side.tag_rows(batch), "user_id"), f"{root}/users", batch_id,
-               "user_id", PROFILE_SCHEMA,
-               lambda stored, new: sum_profiles(stored.unionByName(new), "user_id"))
+def user_table(root: str, parts: int = PARTS, merge_every: int = MERGE_EVERY) -> StreamedTable:
+    """The summed weight of every ``(user_id, tag)``."""
+    return StreamedTable(f"{root}/users", "user_id", PROFILE_SCHEMA,
+                         lambda rows: sum_profiles(rows, "user_id"), parts, merge_every)
+
+
+def label_table(root: str, parts: int = PARTS, merge_every: int = MERGE_EVERY) -> StreamedTable:
+    """The component of every device id: the one that the last batch gave it."""
+    return StreamedTable(f"{root}/labels", "id", LABEL_SCHEMA, lambda rows: rows.groupBy("id").agg(
+        F.max_by("component", "batch").alias("component")), parts, merge_every)
 
 
 def changed_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
@@ -75,32 +80,33 @@ def changed_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
     return added.unionByName(moved)
 
 
-def merge_label_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Bring the component labels under ``root`` up to date with the links of one batch."""
-    labels = read_parts(batch.sparkSession, f"{root}/labels", LABEL_SCHEMA)
-    fold_batch(changed_labels(labels, identity_edges(batch).checkpoint()), f"{root}/labels",
-               batch_id, "id", LABEL_SCHEMA,
-               lambda stored, new: stored.join(new, "id", "left_anti").unionByName(new))
-
-
 def current_user_profiles(spark: SparkSession, root: str) -> DataFrame:
     """``(user_id, tag, weight)`` as of the last batch."""
-    return read_parts(spark, f"{root}/users", PROFILE_SCHEMA)
+    return user_table(root).read(spark)
 
 
 def current_unified_profiles(spark: SparkSession, root: str) -> DataFrame:
     """``(component, tag, weight)`` as of the last batch."""
     return unify_profiles(current_user_profiles(spark, root),
-                          read_parts(spark, f"{root}/labels", LABEL_SCHEMA))
+                          label_table(root).read(spark))
 
 
 def start_profiles(events: DataFrame, side: ProfileSideInputs, root: str, checkpoint: str,
-                   unified: bool, available_now: bool = True):
-    """Keep the user profiles under ``root`` up to date, with component labels if ``unified``."""
+                   unified: bool, available_now: bool = True, parts: int = PARTS,
+                   merge_every: int = MERGE_EVERY):
+    """Keep the user profiles under ``root`` up to date, with component labels if ``unified``.
+
+    The tables have ``parts`` parts, into which the changes of ``merge_every``
+    batches are merged at a time; larger tables need more of both.
+    """
+    users, labels = (table(root, parts, merge_every) for table in (user_table, label_table))
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_user_batch(batch, batch_id, root, side)
+        users.add(sum_profiles(side.tag_rows(batch), "user_id"), batch_id)
         if unified:
-            merge_label_batch(batch, batch_id, root)
+            # A repeated batch must not see the labels that it wrote itself.
+            known = labels.read(batch.sparkSession, before=batch_id)
+            labels.add(changed_labels(known, identity_edges(batch).checkpoint()), batch_id)
 
     writer = (events.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(on_batch))

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,10 +97,10 @@ def test_user_profile_stream_matches_batch(spark, sf_small, landing, tmp_out):
     src = f"{tmp_out}/src"
     _feed(spark, paths[:3], src)
     streams.stream_user_profiles(spark, sf_small, f"{tmp_out}/out", source=src,
-                                 max_files_per_trigger=1)
+                                 max_files_per_trigger=1, parts=8, merge_every=2)
     _feed(spark, paths[3:], src)
     got = streams.stream_user_profiles(spark, sf_small, f"{tmp_out}/out", source=src,
-                                       max_files_per_trigger=1)
+                                       max_files_per_trigger=1, parts=8, merge_every=2)
     want = profiles.build_user_profiles(spark, sf_small, f"{tmp_out}/batch")
     assert_same_rows(got, want.toPandas())
 
@@ -116,20 +118,46 @@ def test_unified_stream_with_restart_matches_batch(spark, sf_small, landing, tmp
 
 
 def test_profile_store_after_each_batch(spark, tmp_out):
-    from adlens.operators.profiles import sum_profiles
-    from adlens.sources.parts import fold_batch, read_parts
-    schema = "user_id string, tag string, weight bigint"
+    from adlens.streaming.profiles import PROFILE_SCHEMA, user_table
+    users = user_table(tmp_out, parts=8, merge_every=3)
+
+    def add(batch_id, rows):
+        users.add(spark.createDataFrame(rows, PROFILE_SCHEMA), batch_id)
+        return sorted(map(tuple, users.read(spark).collect()))
 
-    def fold(batch_id, rows):
-        fold_batch(spark.createDataFrame(rows, schema), f"{tmp_out}/users", batch_id, "user_id",
-                   schema, lambda old, new: sum_profiles(old.unionByName(new), "user_id"))
-        return sorted(map(tuple, read_parts(spark, f"{tmp_out}/users", schema).collect()))
+    def merged():
+        return spark.read.parquet(f"{users.root}/table").count()
 
-    assert fold(0, [("u", "A", 1), ("v", "A", 2)]) == [("u", "A", 1), ("v", "A", 2)]
+    assert add(0, [("u", "A", 1), ("v", "A", 2)]) == [("u", "A", 1), ("v", "A", 2)]
     after = [("u", "A", 4), ("u", "B", 1), ("v", "A", 2)]
-    assert fold(1, [("u", "A", 3), ("u", "B", 1)]) == after
-    assert fold(1, [("u", "A", 3), ("u", "B", 1)]) == after  # repeated after a stop
-    assert fold(2, []) == after
+    assert add(1, [("u", "A", 3), ("u", "B", 1)]) == after
+    assert add(1, [("u", "A", 3), ("u", "B", 1)]) == after  # repeated after a stop
+    assert not os.path.exists(f"{users.root}/table")  # so far only changes were written
+    assert add(2, []) == after and merged() == 3
+    assert add(2, []) == after  # a merge repeated after a stop
+    after = sorted(after + [("w", "A", 5)])
+    assert add(3, [("w", "A", 5)]) == after and merged() == 3
+    assert add(4, [("v", "A", 1)]) == [("v", "A", 3) if r[0] == "v" else r for r in after]
+    assert add(5, [("v", "A", 1)]) == [("v", "A", 4) if r[0] == "v" else r for r in after]
+    assert merged() == 4
+
+
+def test_merge_stopped_before_the_new_parts_are_in_place(spark, tmp_out, monkeypatch):
+    from adlens.streaming.profiles import LABEL_SCHEMA, label_table
+    labels = label_table(tmp_out, parts=4, merge_every=2)
+    labels.add(spark.createDataFrame([("a", "a"), ("b", "b")], LABEL_SCHEMA), 0)
+    last = spark.createDataFrame([("b", "a"), ("c", "c")], LABEL_SCHEMA)
+    read = type(spark.read).parquet
+    with monkeypatch.context() as stopped:
+        def stop(reader, path):  # the finished staged copy is read to put it in place
+            if path.endswith("/staged") and os.path.exists(f"{path}/_SUCCESS"):
+                raise RuntimeError("stopped")
+            return read(reader, path)
+        stopped.setattr(type(spark.read), "parquet", stop)
+        with pytest.raises(RuntimeError):
+            labels.add(last, 1)
+    labels.add(last, 1)
+    assert sorted(map(tuple, labels.read(spark).collect())) == [("a", "a"), ("b", "a"), ("c", "c")]
 
 
 def test_labels_follow_merged_components(spark):
