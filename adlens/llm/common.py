@@ -44,16 +44,20 @@ def _reads_parquet(df: DataFrame) -> bool:
             and plan.relation().toString().lower() == "parquet")
 
 
-def with_row_ids(df: DataFrame) -> DataFrame:
+def with_row_ids(df: DataFrame, packed: str | None = None) -> DataFrame:
     """``df`` with ``row_file`` and ``row_index``, which together name a row for good.
 
     They tell repeated rows apart and stay the same however a later job
     splits the files.  A frame that is not a plain read of Parquet files is
-    saved first.  Columns of ``df`` with these names are replaced.
+    saved first.  Columns of ``df`` with these names are replaced, unless all its
+    columns are ``packed`` into one of that name, where no name can clash.
     """
     if not _reads_parquet(df):
         df = saved(df, "rows")
-    kept = [df[f"`{c}`"] for c in df.columns if c not in ("row_file", "row_index")]
+    if packed:
+        kept = [F.struct(*[df[f"`{c}`"] for c in df.columns]).alias(packed)]
+    else:
+        kept = [df[f"`{c}`"] for c in df.columns if c not in ("row_file", "row_index")]
     return df.select(*kept, F.xxhash64("_metadata.file_path").alias("row_file"),
                      F.col("_metadata.row_index").alias("row_index"))
 

@@ -154,9 +154,10 @@ def copies_to_take(docs: DataFrame, targets: DataFrame, seed: int = 5) -> DataFr
 
 def mix(docs: DataFrame, targets: DataFrame, seed: int = 5) -> DataFrame:
     """``docs`` with every row as often as the mix takes it."""
-    rows = with_row_ids(docs)
-    taken = (copies_to_take(rows, targets, seed).where(F.col("copies") > 0)
-             .select("row_file", "row_index", F.col("copies").alias("_copies")))
+    rows = with_row_ids(docs, packed="document")
+    taken = (copies_to_take(rows.select("row_file", "row_index", *[
+        f"document.{c}" for c in ("doc_id", "text", "source")]), targets, seed)
+        .where(F.col("copies") > 0).select("row_file", "row_index", "copies"))
     return (rows.join(taken, ["row_file", "row_index"])
-            .withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*[f"`{c}`" for c in docs.columns]))
+            .select("document", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("document.*"))

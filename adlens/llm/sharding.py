@@ -51,8 +51,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 11) -> DataFra
     like any other.  Columns of ``docs`` named ``shard`` or ``slot`` are
     replaced.  An empty table gives an empty result.
     """
-    rows = with_row_ids(docs)
-    return shuffle_rows(rows.drop("shard", "slot"), shards, seed)
+    kept = [F.col(f"document.`{c}`") for c in docs.columns if c not in ("shard", "slot")]
+    return shuffle_rows(with_row_ids(docs, packed="document"), shards, seed).select(
+        *kept, "shard", "slot")
 
 
 def shuffle_rows(rows: DataFrame, shards: int, seed: int = 11) -> DataFrame:
