@@ -1,4 +1,6 @@
-from adlens.operators.propensity import labelled_impressions
+from pyspark.sql import functions as F
+
+from adlens.operators.propensity import fit_and_score, labelled_impressions
 from adlens.plans.propensity import click_propensity_model
 
 
@@ -27,3 +29,23 @@ def test_model_beats_chance_on_held_out_rows(spark, sf_mid, tmp_out):
     assert 0.0 <= m.mean_predicted_probability <= 1.0
     if m.holdout_clicks and m.holdout_clicks < m.holdout_impressions:
         assert m.holdout_auc >= 0.5
+
+
+def test_model_finds_a_planted_signal(spark):
+    """Made-up events: the ads of one app are clicked often, those of the others hardly ever."""
+    number, user = F.col("id"), F.format_string("u%05d", F.col("id"))
+    hot = number % 4 == 0
+    chance = F.pmod(F.xxhash64("id"), F.lit(100))
+    texts = ["mac", "idfa", "openudid", "androidid", "adspacetypename", "networkmannername",
+             "ispname", "provincename", "cityname"]
+    shown = spark.range(3_000).select(
+        number, F.format_string("i%05d", number).alias("sessionid"), user.alias("imei"),
+        *[F.lit("").alias(c) for c in texts], F.when(hot, "hot").otherwise("cold").alias("appid"),
+        F.format_string("k%d|x", number % 50).alias("keywords"),
+        *[F.lit(1).alias(c) for c in ("iseffective", "adorderid", "adspacetype", "devicetype",
+                                      "client")],
+        F.lit(2).alias("requestmode"), F.lit("2026-11-01 10:00:00").alias("requestdate"))
+    clicks = shown.where(chance < F.when(hot, 80).otherwise(3)).withColumn("requestmode", F.lit(3))
+    _, scored, auc = fit_and_score(labelled_impressions(shown.unionByName(clicks)))
+    means = dict(scored.groupBy("appid").agg(F.avg("click_probability")).collect())
+    assert auc > 0.85 and means["hot"] > 0.6 and means["cold"] < 0.15
