@@ -25,15 +25,25 @@ JVM_SPECIAL_DOUBLES = ["NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinit
 _EDGE_BLANKS = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 
-def lenient_int(text: Column) -> Column:
-    """``text`` as an int when it is a plain signed ASCII integer in range, else 0."""
-    no_edge_blank = (F.substring(text, 1, 1) > " ") & (F.substring(text, -1, 1) > " ")
-    return F.coalesce(F.when(no_edge_blank, text.try_cast("int")), F.lit(0))
+def readable_int(text: Column) -> Column:
+    """``text`` as an int when it is a plain signed ASCII integer in range, else NULL."""
+    ends = F.substring(text, 1, 1).between("+", "9") & F.substring(text, -1, 1).between("0", "9")
+    return F.when(ends, text.try_cast("int"))
 
 
-def lenient_double(text: Column) -> Column:
-    """``text`` as a double under the JVM rules, else 0.0."""
+def readable_double(text: Column) -> Column:
+    """``text`` as a double under the JVM rules, else NULL."""
     value = text.try_cast("double")
     special = (F.isnan(value) | (F.abs(value) == float("inf"))) & F.lower(text).contains("n")
     spelled_right = F.regexp_replace(text, _EDGE_BLANKS, "").isin(*JVM_SPECIAL_DOUBLES)
-    return F.coalesce(F.when(~special | spelled_right, value), F.lit(0.0))
+    return F.when(~special | spelled_right, value)
+
+
+def lenient_int(text: Column) -> Column:
+    """``text`` as an int when it is readable as one, else 0."""
+    return F.coalesce(readable_int(text), F.lit(0))
+
+
+def lenient_double(text: Column) -> Column:
+    """``text`` as a double when it is readable as one, else 0.0."""
+    return F.coalesce(readable_double(text), F.lit(0.0))

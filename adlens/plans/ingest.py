@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens.operators.kpi import kpi_report
 from adlens.plans.reports import STRICT_MEASURES_SQL, publish_report
 from adlens.session import run_dir
-from adlens.sources.raw_log import rejected_lines, split_raw_fields, type_log
+from adlens.sources.layout import log_fields
+from adlens.sources.raw_log import field_quality, rejected_lines, split_raw_fields, type_log
 from adlens.sources.sinks import write_parquet
 from adlens.sources.tables import RAW_LOG_LINES, read_table
 
@@ -43,6 +44,24 @@ SELECT provincename, cityname, {STRICT_MEASURES_SQL} FROM (
   WHERE len(f) >= 85)
 GROUP BY provincename, cityname"""
 
+_KINDS = ", ".join(f"('{name}', '{kind}')" for name, kind in log_fields())
+
+RAW_LOG_QUALITY_SQL = f"""
+WITH layout AS (SELECT name, kind, row_number() OVER () AS pos FROM (VALUES {_KINDS}) t(name, kind)),
+kept AS (SELECT file_name, string_split(line, ',') AS f FROM raw_log_lines
+         WHERE len(string_split(line, ',')) >= 85),
+fields AS (SELECT file_name, unnest(f[1:85]) AS field, generate_subscripts(f[1:85], 1) AS pos
+           FROM kept)
+SELECT file_name, name AS column_name, count(*) AS line_count,
+       count(*) FILTER (WHERE field = '') AS empty,
+       count(*) FILTER (WHERE field <> '' AND CASE kind
+         WHEN 'int' THEN NOT regexp_full_match(field, '[+-]?[0-9]+')
+                         OR TRY_CAST(field AS INTEGER) IS NULL
+         WHEN 'double' THEN NOT regexp_full_match(field, '[\\x00-\\x20]*[+-]?(NaN|Infinity|'
+           || '([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)[\\x00-\\x20]*')
+         ELSE false END) AS unreadable
+FROM fields JOIN layout USING (pos) GROUP BY ALL"""
+
 
 def ingest_raw_log(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write the typed log and its quarantine table side by side.
@@ -75,3 +94,8 @@ def raw_log_region_report(spark: SparkSession, data_dir: str,
     events_path, _ = ingest_raw_log(spark, read_table(spark, data_dir, RAW_LOG_LINES), out_dir)
     report = kpi_report(spark.read.parquet(events_path), ["provincename", "cityname"])
     return publish_report(spark, report, ["provincename", "cityname"], out_dir)
+
+
+def raw_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log file and column: how many values are empty, or lost when the log is typed."""
+    return field_quality(read_table(spark, data_dir, RAW_LOG_LINES))

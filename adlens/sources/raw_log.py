@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.functions.lenient import lenient_double, lenient_int
+from adlens.functions.lenient import (lenient_double, lenient_int, readable_double,
+                                      readable_int)
 from adlens.sources.layout import FIELD_COUNT, log_fields
 
 
@@ -58,3 +59,33 @@ def type_log(lines: DataFrame) -> DataFrame:
     kept = lines.select(fields.alias("_f")).where(F.size("_f") >= FIELD_COUNT)
     return kept.select(*[_typed(F.col("_f").getItem(i), kind).alias(name)
                          for i, (name, kind) in enumerate(log_fields())])
+
+
+def field_quality(lines: DataFrame) -> DataFrame:
+    """``(file_name, column_name, line_count, empty, unreadable)`` of the kept lines.
+
+    ``unreadable`` fields are those that typing turns into 0 because they are
+    no number of their column's type.  Counts are combined in every task, so
+    only one row for each file, column and task is shuffled.
+    """
+    names, kinds = zip(*log_fields())
+    fields = raw_fields(F.col("line"))
+    kept = lines.select("file_name", fields.alias("fields")).where(F.size("fields") >= FIELD_COUNT)
+    values = kept.select("file_name", F.posexplode("fields").alias("pos", "value")).where(
+        F.col("pos") < FIELD_COUNT)
+    value = F.col("value")
+    # The JVM also reads hexadecimal numbers; nothing that writes logs means them.
+    lost = (F.when(_column_is(kinds, "int"), readable_int(value).isNull())
+            .when(_column_is(kinds, "double"),
+                  readable_double(value).isNull() | F.lower(value).contains("x"))
+            .otherwise(False))
+    counts = values.groupBy("file_name", "pos").agg(
+        F.count("*").alias("line_count"), F.count_if(value == "").alias("empty"),
+        F.count_if((value != "") & lost).alias("unreadable"))
+    name = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("pos") + 1)
+    return counts.select("file_name", name.alias("column_name"), "line_count", "empty",
+                         "unreadable")
+
+
+def _column_is(kinds: tuple[str, ...], kind: str) -> Column:
+    return F.col("pos").isin([i for i, k in enumerate(kinds) if k == kind])

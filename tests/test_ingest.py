@@ -88,3 +88,29 @@ def test_lenient_numbers_follow_jvm_parsers(spark):
 def test_raw_log_report_matches_sql(spark, sf_mid, tmp_out):
     assert_same_rows(ingest.raw_log_region_report(spark, sf_mid, out_dir=tmp_out),
                      duck(ingest.RAW_LOG_REGION_REPORT_SQL, sf_mid))
+
+
+def test_raw_log_quality_matches_sql(spark, sf_mid):
+    assert_same_rows(ingest.raw_log_quality(spark, sf_mid), duck(ingest.RAW_LOG_QUALITY_SQL, sf_mid))
+
+
+def test_field_quality_by_hand(spark):
+    from adlens.sources.layout import log_fields
+    from adlens.sources.raw_log import field_quality
+
+    # Made-up lines: the given values in one int and one double column, all other fields "1".
+    names = [name for name, _ in log_fields()]
+    values = [("7", "1.5"), ("+7", " 1e3d "), ("", ""), ("1.5", "nan"), (" 7", "0x1p3"),
+              ("99999999999", "1,"), ("7\x7f", "-Infinity"), ("٣", ".")]
+    lines = []
+    for i, d in values:
+        fields = ["1"] * len(names)
+        fields[names.index("adorderid")], fields[names.index("winprice")] = i, d
+        lines.append(("f", ",".join(fields)))
+    lines += [("f", "too,short"), ("g", "too,short")]
+    got = {r.column_name: tuple(r)[2:] for r in field_quality(
+        spark.createDataFrame(lines, "file_name string, line string")).collect()}
+    assert len(got) == len(names)
+    assert got["adorderid"] == (8, 1, 5)
+    assert got["winprice"] == (8, 1, 3)
+    assert got["sessionid"] == (8, 0, 0)
