@@ -64,3 +64,27 @@ def similarity_to_seeds(profiles: DataFrame, users: DataFrame, vector: DataFrame
     return (users.where(~F.col("seed")).join(shared, "user_id", "left")
             .select("user_id", F.least(F.coalesce(cosine, F.lit(0.0)), F.lit(1.0))
                     .alias("similarity")))
+
+
+def advertiser_clickers(events: DataFrame) -> DataFrame:
+    """Distinct ``(advertisersid, user_id)`` of clicks, by primary id."""
+    return (with_ids(events.where(effective(CLICK)))
+            .select("advertisersid", F.col("first_id").alias("user_id")).distinct())
+
+
+def tag_affinity(profiles: DataFrame, clickers: DataFrame) -> DataFrame:
+    """How much commoner each tag is among an advertiser's clickers than among all users.
+
+    ``profiles`` has one row for each user and tag.  Returns ``(advertisersid,
+    tag, clickers, clicker_share, affinity)`` for the tags of the clickers.
+    """
+    users = profiles.select("user_id").distinct().count()
+    everyone = profiles.groupBy(F.col("tag").alias("t")).agg(F.count("*").alias("holders"))
+    audience = clickers.groupBy(F.col("advertisersid").alias("a")).agg(F.count("*").alias("all"))
+    tagged = (profiles.join(clickers, "user_id").groupBy("advertisersid", "tag")
+              .agg(F.count("*").alias("clickers")))
+    share = F.col("clickers") / F.col("all")
+    return (tagged.join(audience, F.col("advertisersid").eqNullSafe(F.col("a")))
+            .join(everyone, F.col("tag").eqNullSafe(F.col("t")))
+            .select("advertisersid", "tag", "clickers", share.alias("clicker_share"),
+                    (share * users / F.col("holders")).alias("affinity")))

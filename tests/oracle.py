@@ -8,6 +8,7 @@ import os
 
 import duckdb
 import pandas as pd
+from pyspark.sql.types import IntegralType
 
 
 def duck(sql: str, data_dir: str) -> pd.DataFrame:
@@ -67,6 +68,9 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9) -> None:
     """Multiset equality of two results, with a relative tolerance on numbers."""
     got = spark_df.toPandas()
+    for field in spark_df.schema:
+        if isinstance(field.dataType, IntegralType):  # pandas turns a NULL among them into NaN
+            got[field.name] = got[field.name].astype("Int64")
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     cols = list(got.columns)
     a, b = rows_of(got, cols), rows_of(expected, cols)

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from adlens.operators.attribution import credited_clicks
 from adlens.operators.audience import (reach_by_frequency, seed_vector, similarity_to_seeds,
                                        with_seed_mark)
 from adlens.plans import audience, profiles, tags
@@ -70,3 +71,36 @@ def test_component_store_replaces_written_components_only(spark, tmp_out):
         assert sorted((r.component, r.tag, r.weight, str(r.day)) for r in got.collect()) == [
             ("c1", "A", 5, "2026-11-07"), ("c1", "A", 9, "2026-11-08"),
             ("c2", "A", 1, "2026-11-07")]
+
+
+def test_credits_match_sql(spark, sf_mid, tmp_out):
+    got = audience.click_attribution(spark, sf_mid, tmp_out)
+    assert_same_rows(got, duck(audience.CLICK_ATTRIBUTION_SQL, sf_mid))
+    clicks = spark.read.parquet(f"{sf_mid}/ad_events.parquet").where(
+        "iseffective = 1 AND requestmode = 3").count()
+    assert 0 < got.agg(F.sum("credit")).first()[0] <= clicks
+
+
+def test_credits_by_hand(spark):
+    # Made up for the test: one person with two ids; impressions count at the very second of a click.
+    day = "2026-11-01 10:00:0"
+    rows = [(7, 1, 2, f"{day}1", "a", ""), (7, 2, 2, f"{day}3", "", "b"),
+            (7, 1, 2, f"{day}1", "a", ""), (7, 9, 3, f"{day}3", "a", ""),
+            (7, 9, 3, f"{day}2", "", "b"), (7, 9, 3, f"{day}0", "a", ""),
+            (8, 9, 3, f"{day}5", "a", ""), (7, 5, 2, "2026-11-31 10:00:00", "a", ""),
+            (7, 3, 2, f"{day}1", "c", ""), (7, 3, 2, f"{day}1", "", "")]
+    events = spark.createDataFrame(
+        [(1, *r, "", "", "") for r in rows],
+        "iseffective int, advertisersid int, adplatformproviderid int, requestmode int, "
+        "requestdate string, imei string, mac string, idfa string, openudid string, "
+        "androidid string")
+    people = spark.createDataFrame([("IM:a", "IM:a"), ("MC:b", "IM:a"), ("IM:c", "IM:c")],
+                                   "id string, component string")
+    got = {tuple(r)[:2]: r.credit for r in credited_clicks(events, people).collect()}
+    assert got == {(7, 1): pytest.approx(1 + 2 / 3), (7, 2): pytest.approx(1 / 3),
+                   (7, None): 1.0, (8, None): 1.0}
+
+
+def test_tag_affinity_matches_sql(spark, sf_mid, tmp_out):
+    assert_same_rows(audience.clicker_tag_affinity(spark, sf_mid, tmp_out),
+                     duck(audience.CLICKER_TAG_AFFINITY_SQL, sf_mid))
