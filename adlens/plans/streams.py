@@ -18,7 +18,7 @@ from adlens.session import run_dir
 from adlens.sources.parts import MERGE_EVERY, PARTS
 from adlens.sources.sinks import write_parquet
 from adlens.sources.tables import (AD_EVENTS, APP_LOOKUP, GEO_CELLS, GEO_RESPONSES,
-                                   RAW_LOG_LINES, read_table, table_path)
+                                   RAW_LOG_LINES, read_table, table_path, table_pattern)
 from adlens.streaming.ingest import raw_line_stream, start_ingest, text_line_stream
 from adlens.streaming.profiles import (ProfileSideInputs, current_unified_profiles,
                                        current_user_profiles, start_profiles)
@@ -39,10 +39,8 @@ GROUP BY 1, 2"""
 
 def _events(spark: SparkSession, data_dir: str, source: str | None,
             max_files_per_trigger: int | None) -> DataFrame:
-    if source:
-        return event_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    return event_stream(spark, data_dir, glob=f"{AD_EVENTS}.parquet",
-                        max_files_per_trigger=max_files_per_trigger)
+    return event_stream(spark, source or table_pattern(data_dir, AD_EVENTS),
+                        max_files_per_trigger)
 
 
 def stream_region_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,

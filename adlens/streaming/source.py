@@ -7,16 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens.sources.layout import log_schema
 
 
-def event_stream(spark: SparkSession, path: str, glob: str | None = None,
+def event_stream(spark: SparkSession, path: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files of typed events arriving under ``path`` as a stream.
 
-    ``glob`` restricts the files read (for a folder shared with other
-    tables); ``max_files_per_trigger`` bounds the size of one micro-batch.
+    ``path`` is a folder or a pattern; ``max_files_per_trigger`` bounds the
+    size of one micro-batch.
     """
     reader = spark.readStream.schema(log_schema())
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

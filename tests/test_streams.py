@@ -34,6 +34,22 @@ def _feed(spark, paths, folder):
         spark.read.parquet(p).coalesce(1).write.mode("append").parquet(folder)
 
 
+@pytest.fixture(scope="module")
+def folder_tables(spark, sf_small, tmp_path_factory):
+    """The small tables, each written as a folder of several files."""
+    root = str(tmp_path_factory.mktemp("folders"))
+    for name in ("ad_events", "raw_log_lines", "app_dict_lines", "app_lookup"):
+        (spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(3)
+         .write.parquet(f"{root}/{name}.parquet"))
+    return root
+
+
+def test_hourly_stream_over_a_table_of_several_files(spark, sf_small, folder_tables, tmp_out):
+    from tests.oracle import duck
+    got = streams.hourly_channel_kpi(spark, folder_tables, tmp_out)
+    assert_same_rows(got, duck(streams.HOURLY_CHANNEL_KPI_SQL, sf_small))
+
+
 def test_region_stream_with_restart(spark, sf_small, landing, tmp_out):
     root, paths = landing
     src = f"{tmp_out}/src"
