@@ -50,6 +50,12 @@ def test_hourly_stream_over_a_table_of_several_files(spark, sf_small, folder_tab
     assert_same_rows(got, duck(streams.HOURLY_CHANNEL_KPI_SQL, sf_small))
 
 
+def test_media_stream_over_a_table_of_several_files(spark, sf_small, folder_tables, tmp_out):
+    got = streams.stream_media_report(spark, folder_tables, f"{tmp_out}/out")
+    want = lookups.media_report(spark, sf_small, out_dir=f"{tmp_out}/batch")
+    assert_same_rows(got.select(*want.columns), want.toPandas())
+
+
 def test_region_stream_with_restart(spark, sf_small, landing, tmp_out):
     root, paths = landing
     src = f"{tmp_out}/src"
