@@ -131,7 +131,7 @@ def stream_raw_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     out_dir = out_dir or run_dir(spark, "stream_raw_log_ingest")
     lines = (text_line_stream(spark, source, max_files_per_trigger) if source
-             else raw_line_stream(spark, data_dir, f"{RAW_LOG_LINES}.parquet",
+             else raw_line_stream(spark, table_pattern(data_dir, RAW_LOG_LINES),
                                   max_files_per_trigger))
     start_ingest(lines, out_dir, f"{out_dir}/checkpoint")
     return spark.read.parquet(f"{out_dir}/ad_events").drop("batch")

@@ -24,11 +24,13 @@ def text_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
                                     F.col("value").alias("line"))
 
 
-def raw_line_stream(spark: SparkSession, path: str, glob: str,
+def raw_line_stream(spark: SparkSession, path: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """``(file_name, line_no, line)`` of the matching Parquet files arriving under ``path``."""
-    reader = (spark.readStream.schema("file_name string, line_no bigint, line string")
-              .option("pathGlobFilter", glob))
+    """``(file_name, line_no, line)`` of the Parquet files arriving under ``path``.
+
+    ``path`` is a folder or a pattern.
+    """
+    reader = spark.readStream.schema("file_name string, line_no bigint, line string")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -56,6 +56,11 @@ def test_media_stream_over_a_table_of_several_files(spark, sf_small, folder_tabl
     assert_same_rows(got.select(*want.columns), want.toPandas())
 
 
+def test_line_stream_over_a_table_of_several_files(spark, sf_small, folder_tables, tmp_out):
+    want = type_log(spark.read.parquet(f"{sf_small}/raw_log_lines.parquet"))
+    assert_same_rows(streams.stream_raw_log_ingest(spark, folder_tables, tmp_out), want.toPandas())
+
+
 def test_region_stream_with_restart(spark, sf_small, landing, tmp_out):
     root, paths = landing
     src = f"{tmp_out}/src"
