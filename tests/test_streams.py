@@ -61,6 +61,12 @@ def test_line_stream_over_a_table_of_several_files(spark, sf_small, folder_table
     assert_same_rows(streams.stream_raw_log_ingest(spark, folder_tables, tmp_out), want.toPandas())
 
 
+def test_region_stream_over_a_table_of_several_files(spark, sf_small, folder_tables, tmp_out):
+    got = streams.stream_region_report(spark, folder_tables, f"{tmp_out}/out")
+    want = reports.region_report(spark, sf_small, out_dir=f"{tmp_out}/batch")
+    assert_same_rows(got.select(*want.columns), want.toPandas())
+
+
 def test_region_stream_with_restart(spark, sf_small, landing, tmp_out):
     root, paths = landing
     src = f"{tmp_out}/src"
