@@ -1,4 +1,9 @@
-"""Finding and removing everything held on people who asked for deletion."""
+"""Finding and removing everything held on people who asked for deletion.
+
+Lists of keys are written down before they are joined: both sides of a join are
+then plain shuffles, and adaptive execution can split the rows of a frequent
+key (an empty ``userid``, a component of very many ids) over several tasks.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +21,7 @@ def ids_of_people(events: DataFrame, people: DataFrame, asked: DataFrame) -> Dat
     """
     found = (with_ids(events.join(asked, "userid", "left_semi"))
              .select(F.col("first_id").alias("id")).distinct()
-             .join(people, "id").select("component").distinct())
+             .join(people, "id").select("component").distinct().checkpoint())
     return people.join(found, "component", "left_semi").select(F.col("id").alias("user_id"))
 
 
@@ -25,6 +30,7 @@ def log_without(events: DataFrame, erased: DataFrame, asked: DataFrame) -> DataF
 
     All ids of an event belong to one person, so its first one decides.
     """
+    asked = asked.select("userid").distinct().checkpoint()
     kept = (events.withColumn("user_id", F.get(all_user_ids(), F.lit(0)))
             .join(erased, "user_id", "left_anti").join(asked, "userid", "left_anti"))
     return kept.select(*events.columns)
@@ -36,7 +42,7 @@ def merged_profiles_without(unified: DataFrame, erased: DataFrame) -> DataFrame:
     A merged profile lists its member ids as tags of weight 0.
     """
     members = unified.where(F.col("weight") == 0).select("component", F.col("tag").alias("user_id"))
-    gone = members.join(erased, "user_id", "left_semi").select("component").distinct()
+    gone = members.join(erased, "user_id", "left_semi").select("component").distinct().checkpoint()
     return unified.join(gone, "component", "left_anti").select(*unified.columns)
 
 

@@ -1,5 +1,6 @@
 import pytest
 
+from adlens.operators.erasure import log_without, merged_profiles_without
 from adlens.plans.erasure import erase_people
 from adlens.sources.layout import log_schema
 
@@ -48,3 +49,29 @@ def test_people_are_erased_under_all_their_ids(spark, tables, tmp_path):
             ("IM:d", "A"), ("IM:d", "IM:d")]
     again = erase_people(spark, out, asked, f"{out}/component_store", str(tmp_path / "again"))
     assert again.count() == 0
+
+
+def test_rows_of_a_frequent_key_are_split_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    ids = spark.range(0, 40000, 1, 8)
+    # Made up for the test: nearly all events lack a userid, nearly all rows have one component.
+    events = ids.selectExpr("if(id % 10 = 0, string(id), '') AS userid", "sha2(string(id), 256) AS imei",
+                            "'' AS mac", "'' AS idfa", "'' AS openudid", "'' AS androidid")
+    unified = ids.selectExpr("if(id % 10 = 0, string(id), 'big') AS component",
+                             "sha2(string(id), 256) AS tag", "if(id % 10 = 0, 0L, 1L) AS weight")
+    asked = ids.where("id % 100 = 0").selectExpr("string(id) AS userid")
+    erased = ids.where("id % 100 = 0").selectExpr("sha2(string(id), 256) AS user_id").checkpoint()
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        for kept in (log_without(events, erased, asked), merged_profiles_without(unified, erased)):
+            assert len(kept.collect()) == 39600
+            assert "skew=true" in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
