@@ -1,34 +1,64 @@
 """User profiles: tag weights summed per user, per identity component, per day.
 
-The long form ``(key, tag, weight)`` is what the jobs compute; weights are
-summed with ``groupBy`` so a heavy user's many events are combined map-side
-before the shuffle.  The nested form (one row per key with its tags sorted)
+The long form ``(key, tag, weight)`` is what the jobs compute.  All rows of a
+key are gathered in one task and written side by side, which keeps shuffles and
+files small; those of very frequent keys are combined map-side and spread over
+all tasks instead.  The nested form (one row per key with its tags sorted)
 is only built when a profile is stored or rendered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Keys with more rows than this are not gathered in one task.
+FREQUENT = 100_000
+
+
+def frequent_keys(rows: DataFrame, key: str, limit: int = FREQUENT) -> DataFrame:
+    """``(key)``: the values that more than ``limit`` rows share."""
+    return rows.groupBy(key).count().where(F.col("count") > limit).select(key).checkpoint()
+
+
+def sum_gathered(rows: DataFrame, key: str, frequent: DataFrame,
+                 tag_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """``sum_profiles`` of the ``tag_rows`` made of ``rows``, sorted by key within each task.
+
+    Only ``rows`` are shuffled, not the tags made of them, unless their key is
+    among the ``frequent`` ones.
+    """
+    if frequent.isEmpty():
+        summed = sum_profiles(tag_rows(rows.repartition(key)), key)
+    else:
+        gathered = rows.join(frequent, key, "left_anti").repartition(key)
+        spread = rows.join(frequent, key, "left_semi")
+        summed = sum_profiles(tag_rows(gathered), key).unionByName(
+            sum_profiles(tag_rows(spread), key))
+    return summed.sortWithinPartitions(key, "tag")
+
+
 def sum_profiles(tag_rows: DataFrame, key: str) -> DataFrame:
     """``(key, tag, weight)`` rows to one row per ``(key, tag)`` with the summed weight."""
     return tag_rows.groupBy(key, "tag").agg(F.sum("weight").cast("long").alias("weight"))
 
 
-def unify_profiles(user_profiles: DataFrame, components: DataFrame) -> DataFrame:
+def unify_profiles(user_profiles: DataFrame, components: DataFrame,
+                   limit: int = FREQUENT) -> DataFrame:
     """Per-user profiles (keyed by first id) summed per component.
 
-    Every member id of a component is added as a tag of weight 0.
+    Every member id of a component is added as a tag of weight 0.  Components of
+    more than ``limit`` ids are spread over all tasks.
     """
     labels = components.select(F.col("id").alias("user_id"), "component")
     weighted = user_profiles.join(labels, "user_id").select("component", "tag", "weight")
     members = components.select("component", F.col("id").alias("tag"),
                                 F.lit(0).cast("long").alias("weight"))
-    return sum_profiles(weighted.unionByName(members), "component")
+    return sum_gathered(weighted.unionByName(members), "component",
+                        frequent_keys(components, "component", limit))
 
 
 def nested_tags(profiles: DataFrame, key: str) -> DataFrame:

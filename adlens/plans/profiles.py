@@ -11,8 +11,8 @@ from adlens.functions.ids import all_user_ids, primary_user_id
 from adlens.operators.identity import (attach_components, component_members,
                                        identity_edges, identity_vertices, with_ids)
 from adlens.operators.components import connected_components
-from adlens.operators.profiles import (decayed_profiles, profile_pairs_text, profile_tab_text,
-                                       sum_profiles, unify_profiles)
+from adlens.operators.profiles import (decayed_profiles, frequent_keys, profile_pairs_text,
+                                       profile_tab_text, sum_gathered, unify_profiles)
 from adlens.operators.tags import enrich_for_tags, event_tag_rows
 from adlens.plans.geo import CELL_SQL, REFRESHED_CACHE_SQL, write_refreshed_cache
 from adlens.plans.lookups import APP_DICT_SQL, app_dictionary, stop_list
@@ -49,8 +49,13 @@ def build_user_profiles(spark: SparkSession, data_dir: str, out_dir: str,
     """
     cells = write_refreshed_cache(spark, data_dir, table_path(data_dir, GEO_CELLS),
                                   f"{out_dir}/geo_cells")
-    rows = identified_tag_rows(spark, data_dir, cells, extra)
-    profiles = sum_profiles(rows.withColumnRenamed("first_id", "user_id"), "user_id")
+    events = with_ids(read_table(spark, data_dir, AD_EVENTS)).withColumnRenamed(
+        "first_id", "user_id")
+    enriched = enrich_for_tags(events, app_dictionary(spark, data_dir), cells)
+    stop_words = stop_list(spark, data_dir)
+    profiles = sum_gathered(
+        enriched, "user_id", frequent_keys(events, "user_id"),
+        lambda rows: event_tag_rows(rows, stop_words, keep=("user_id",), extra=extra))
     write_parquet(profiles, f"{out_dir}/user_profiles")
     return spark.read.parquet(f"{out_dir}/user_profiles")
 

@@ -266,3 +266,20 @@ def test_hub_edges_are_split(spark, tmp_out):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_rows_of_a_user_are_written_side_by_side(spark, sf_small, tmp_out):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        profiles.build_unified_profiles(spark, sf_small, tmp_out)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    for table, key in (("user_profiles", "user_id"), ("unified_profiles", "component")):
+        written = spark.read.parquet(f"{tmp_out}/{table}")
+        files = written.groupBy(key).agg(F.count_distinct("_metadata.file_path").alias("files"))
+        assert written.select("_metadata.file_path").distinct().count() > 1
+        assert files.where("files > 1").isEmpty()
