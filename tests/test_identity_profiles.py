@@ -283,3 +283,19 @@ def test_rows_of_a_user_are_written_side_by_side(spark, sf_small, tmp_out):
         files = written.groupBy(key).agg(F.count_distinct("_metadata.file_path").alias("files"))
         assert written.select("_metadata.file_path").distinct().count() > 1
         assert files.where("files > 1").isEmpty()
+
+
+def test_frequent_keys_are_summed_like_others(spark):
+    from adlens.operators.profiles import frequent_keys, sum_gathered, unify_profiles
+    users = spark.createDataFrame(
+        [("a", "T", 1), ("b", "T", 2), ("c", "T", 4), ("c", "U", 8), ("c", "T", 16)],
+        "user_id string, tag string, weight long")
+    frequent = frequent_keys(users, "user_id", 2)
+    assert [r[0] for r in frequent.collect()] == ["c"]
+    assert sorted(map(tuple, sum_gathered(users, "user_id", frequent).collect())) == [
+        ("a", "T", 1), ("b", "T", 2), ("c", "T", 20), ("c", "U", 8)]
+    components = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "c")],
+                                       "id string, component string")
+    want = [("a", "T", 3), ("a", "a", 0), ("a", "b", 0), ("c", "T", 20), ("c", "U", 8), ("c", "c", 0)]
+    for limit in (0, 1, 9):
+        assert sorted(map(tuple, unify_profiles(users, components, limit).collect())) == want
