@@ -37,3 +37,27 @@ def test_copies_of_few_profiles(spark, different, k, used):
     profiles = spark.createDataFrame(rows, "user_id string, tag string, weight long")
     found = segment_users(unit_vectors(profiles), k).collect()
     assert (_check(profiles.collect(), found, k) if rows else len(found)) == used
+
+
+def _random_profiles(spark):
+    rng = np.random.default_rng(5)
+    rows = {(f"u{u}", f"T{(u % 4) * 6 + t}"): int(rng.integers(1, 9))
+            for u in range(200) for t in rng.integers(0, 9, 5)}
+    return spark.createDataFrame([(*key, w) for key, w in rows.items()],
+                                 "user_id string, tag string, weight long")
+
+
+@pytest.mark.parametrize("tags_in_memory", [0, 1000])
+def test_any_number_of_tags(spark, tags_in_memory):
+    profiles = _random_profiles(spark)
+    found = segment_users(unit_vectors(profiles), 4, tags_in_memory=tags_in_memory).collect()
+    assert _check(profiles.collect(), found, 4) == 4
+
+
+def test_rounds_do_not_join_profiles_again(spark, monkeypatch):
+    vectors = unit_vectors(_random_profiles(spark))
+    kind, joins = type(vectors), []
+    join = kind.join
+    monkeypatch.setattr(kind, "join", lambda *args: joins.append(args) or join(*args))
+    segment_users(vectors, 4)
+    assert len(joins) == 1
