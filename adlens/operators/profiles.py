@@ -25,25 +25,34 @@ def frequent_keys(rows: DataFrame, key: str, limit: int = FREQUENT) -> DataFrame
 
 
 def sum_gathered(rows: DataFrame, key: str, frequent: DataFrame,
-                 tag_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+                 tag_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+                 labels: DataFrame | None = None) -> DataFrame:
     """``sum_profiles`` of the ``tag_rows`` made of ``rows``, sorted by key within each task.
 
     Only ``rows`` are shuffled, not the tags made of them, unless their key is
-    among the ``frequent`` ones.
+    among the ``frequent`` ones.  ``labels`` ``(key, label)`` add a label to each
+    key where its rows already are; ``tag_rows`` must keep it.
     """
+    by = [key] if labels is None else [key, *[c for c in labels.columns if c != key]]
+
+    def summed(part: DataFrame, part_labels: DataFrame | None) -> DataFrame:
+        labelled = part if part_labels is None else part.join(part_labels, key)
+        return sum_profiles(tag_rows(labelled), *by)
+
     if frequent.isEmpty():
-        summed = sum_profiles(tag_rows(rows.repartition(key)), key)
+        profiles = summed(rows.repartition(key), labels)
     else:
-        gathered = rows.join(frequent, key, "left_anti").repartition(key)
-        spread = rows.join(frequent, key, "left_semi")
-        summed = sum_profiles(tag_rows(gathered), key).unionByName(
-            sum_profiles(tag_rows(spread), key))
-    return summed.sortWithinPartitions(key, "tag")
+        # Few keys are frequent, so their labels fit into every task.
+        few = None if labels is None else F.broadcast(labels.join(frequent, key, "left_semi"))
+        profiles = summed(rows.join(frequent, key, "left_anti").repartition(key),
+                          labels).unionByName(
+            summed(rows.join(frequent, key, "left_semi"), few))
+    return profiles.sortWithinPartitions(key, "tag")
 
 
-def sum_profiles(tag_rows: DataFrame, key: str) -> DataFrame:
-    """``(key, tag, weight)`` rows to one row per ``(key, tag)`` with the summed weight."""
-    return tag_rows.groupBy(key, "tag").agg(F.sum("weight").cast("long").alias("weight"))
+def sum_profiles(tag_rows: DataFrame, *keys: str) -> DataFrame:
+    """``(keys..., tag, weight)`` rows to one row per keys and tag with the summed weight."""
+    return tag_rows.groupBy(*keys, "tag").agg(F.sum("weight").cast("long").alias("weight"))
 
 
 def unify_profiles(user_profiles: DataFrame, components: DataFrame,
@@ -51,10 +60,13 @@ def unify_profiles(user_profiles: DataFrame, components: DataFrame,
     """Per-user profiles (keyed by first id) summed per component.
 
     Every member id of a component is added as a tag of weight 0.  Components of
-    more than ``limit`` ids are spread over all tasks.
+    more than ``limit`` ids are spread over all tasks.  Profiles that already have a
+    ``component`` column are not joined with the components again.
     """
-    labels = components.select(F.col("id").alias("user_id"), "component")
-    weighted = user_profiles.join(labels, "user_id").select("component", "tag", "weight")
+    if "component" not in user_profiles.columns:
+        labels = components.select(F.col("id").alias("user_id"), "component")
+        user_profiles = user_profiles.join(labels, "user_id")
+    weighted = user_profiles.select("component", "tag", "weight")
     members = components.select("component", F.col("id").alias("tag"),
                                 F.lit(0).cast("long").alias("weight"))
     return sum_gathered(weighted.unionByName(members), "component",

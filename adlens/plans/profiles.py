@@ -41,11 +41,13 @@ def identified_tag_rows(spark: SparkSession, data_dir: str, cells: DataFrame,
 
 
 def build_user_profiles(spark: SparkSession, data_dir: str, out_dir: str,
-                        extra: Sequence[Column] = ()) -> DataFrame:
+                        extra: Sequence[Column] = (), components: DataFrame | None = None
+                        ) -> DataFrame:
     """Refresh the business-area cache, tag identified events, sum per user.
 
     Writes the refreshed cache and the profiles under ``out_dir`` and returns
-    the written profiles ``(user_id, tag, weight)``.
+    the written profiles ``(user_id, tag, weight)``.  Given the identity
+    ``components``, the profiles also have a ``component`` column.
     """
     cells = write_refreshed_cache(spark, data_dir, table_path(data_dir, GEO_CELLS),
                                   f"{out_dir}/geo_cells")
@@ -53,23 +55,29 @@ def build_user_profiles(spark: SparkSession, data_dir: str, out_dir: str,
         "first_id", "user_id")
     enriched = enrich_for_tags(events, app_dictionary(spark, data_dir), cells)
     stop_words = stop_list(spark, data_dir)
+    labels, keep = None, ("user_id",)
+    if components is not None:
+        labels = components.select(F.col("id").alias("user_id"), "component")
+        keep = ("user_id", "component")
     profiles = sum_gathered(
         enriched, "user_id", frequent_keys(events, "user_id"),
-        lambda rows: event_tag_rows(rows, stop_words, keep=("user_id",), extra=extra))
+        lambda rows: event_tag_rows(rows, stop_words, keep=keep, extra=extra), labels)
     write_parquet(profiles, f"{out_dir}/user_profiles")
     return spark.read.parquet(f"{out_dir}/user_profiles")
 
 
 def user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                   store: str | None = None, day: str = PROFILE_DAY, run_id: str | None = None,
-                  extra: Sequence[Column] = ()) -> DataFrame:
+                  extra: Sequence[Column] = (), components: DataFrame | None = None
+                  ) -> DataFrame:
     """Per-user profiles of the identified events, merged into the store for ``day``.
 
     ``store`` defaults to one under ``out_dir`` that takes over the day's rows
-    of the earlier profile snapshot.  ``extra`` adds user-defined tag families.
+    of the earlier profile snapshot.  ``extra`` adds user-defined tag families,
+    identity ``components`` a ``component`` column.
     """
     out_dir = out_dir or run_dir(spark, "user_profiles")
-    profiles = build_user_profiles(spark, data_dir, out_dir, extra)
+    profiles = build_user_profiles(spark, data_dir, out_dir, extra, components)
     earlier = read_table(spark, data_dir, PROFILE_SNAPSHOT) if store is None else None
     merge_day(spark, store or f"{out_dir}/profile_store", profiles, "user_id", day,
               f"{out_dir}/staging/profile_store", run_id, earlier)
@@ -304,15 +312,17 @@ def component_members_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def build_unified_profiles(spark: SparkSession, data_dir: str, out_dir: str,
-                           extra: Sequence[Column] = (), users: DataFrame | None = None
-                           ) -> DataFrame:
+                           extra: Sequence[Column] = (), users: DataFrame | None = None,
+                           components: DataFrame | None = None) -> DataFrame:
     """Per-component profiles, written under ``out_dir``.
 
-    ``users`` are the finished user profiles of the same events, if there are any.
+    ``users`` are the finished user profiles of the same events and ``components``
+    their identity components, if there are any.
     """
+    if components is None:
+        components = write_components(spark, data_dir, out_dir)
     if users is None:
-        users = build_user_profiles(spark, data_dir, out_dir, extra)
-    components = write_components(spark, data_dir, out_dir)
+        users = build_user_profiles(spark, data_dir, out_dir, extra, components)
     write_parquet(unify_profiles(users, components), f"{out_dir}/unified_profiles")
     return spark.read.parquet(f"{out_dir}/unified_profiles")
 
@@ -320,14 +330,15 @@ def build_unified_profiles(spark: SparkSession, data_dir: str, out_dir: str,
 def unified_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      store: str | None = None, day: str = PROFILE_DAY,
                      run_id: str | None = None, extra: Sequence[Column] = (),
-                     users: DataFrame | None = None) -> DataFrame:
+                     users: DataFrame | None = None,
+                     components: DataFrame | None = None) -> DataFrame:
     """Profiles summed per identity component, member ids as zero-weight tags.
 
     Stored for ``day`` in their own store keyed by component (created under
     ``out_dir`` unless ``store`` is given), replacing only the components written.
     """
     out_dir = out_dir or run_dir(spark, "unified_profiles")
-    unified = build_unified_profiles(spark, data_dir, out_dir, extra, users)
+    unified = build_unified_profiles(spark, data_dir, out_dir, extra, users, components)
     merge_day_rows(spark, store or f"{out_dir}/component_store", unified, "component", day,
                    f"{out_dir}/staging/component_store", run_id)
     return unified

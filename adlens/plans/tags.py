@@ -13,7 +13,7 @@ from adlens.operators.tags import (ad_space_tags, app_tags, channel_tags, device
                                    keyword_tag_rows, region_tags, tag, tags_of)
 from adlens.plans.lookups import app_dictionary, stop_list
 from adlens.plans.profiles import (FIRST_ID_SQL, USER_PROFILES_SQL, unified_profiles,
-                                   user_profiles)
+                                   user_profiles, write_components)
 from adlens.session import run_dir
 from adlens.sources.tables import AD_EVENTS, GEO_CELLS, read_table
 
@@ -154,9 +154,11 @@ def custom_tag_profiles(spark: SparkSession, data_dir: str, out_dir: str | None
     are built from them, so both hold the same tags.
     """
     out_dir = out_dir or run_dir(spark, "custom_tag_profiles")
-    users = user_profiles(spark, data_dir, out_dir, extra=[device_model_tags()])
-    unified_profiles(spark, data_dir, out_dir, users=users)
-    return users
+    components = write_components(spark, data_dir, out_dir)
+    users = user_profiles(spark, data_dir, out_dir, extra=[device_model_tags()],
+                          components=components)
+    unified_profiles(spark, data_dir, out_dir, users=users, components=components)
+    return users.select("user_id", "tag", "weight")
 
 
 def custom_tag_family(spark: SparkSession, data_dir: str, out_dir: str | None = None

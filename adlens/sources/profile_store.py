@@ -56,9 +56,9 @@ def _committed(spark: SparkSession, folder: str) -> bool:
         return False
 
 
-def _replace_day(spark: SparkSession, path: str, staged: str) -> None:
-    """Put the staged copy of a day in the place of that day's partition."""
-    (spark.read.parquet(staged).write.mode("overwrite")
+def _replace_day(rows: DataFrame, path: str) -> None:
+    """Put the rows of a day in the place of that day's partition."""
+    (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 
@@ -90,7 +90,7 @@ def merge_day(spark: SparkSession, path: str, profiles: DataFrame, key: str, day
         (merged.select(key, F.col("tags").cast(TAGS_TYPE), "day")
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("day").parquet(staged))
-    _replace_day(spark, path, staged)
+    _replace_day(spark.read.parquet(staged), path)
     return read_store(spark, path, key)
 
 
@@ -105,12 +105,15 @@ def merge_day_rows(spark: SparkSession, path: str, profiles: DataFrame, key: str
         today = F.lit(day).cast("date")
         rows = profiles.select(key, "tag", "weight", today.alias("day"))
         stored = _stored(spark, path)
-        if stored is not None:
-            # Written down before the join, so that the rows of a large key can be split.
-            fresh = profiles.select(key).distinct().checkpoint()
-            rows = rows.unionByName(
-                stored.where(F.col("day") == today).join(fresh, key, "left_anti"))
+        if stored is None:
+            # A new store has no earlier rows that a stop could lose, so nothing is staged.
+            _replace_day(rows, path)
+            return spark.read.parquet(path)
+        # Written down before the join, so that the rows of a large key can be split.
+        fresh = profiles.select(key).distinct().checkpoint()
+        rows = rows.unionByName(
+            stored.where(F.col("day") == today).join(fresh, key, "left_anti"))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("day").parquet(staged))
-    _replace_day(spark, path, staged)
+    _replace_day(spark.read.parquet(staged), path)
     return spark.read.parquet(path)

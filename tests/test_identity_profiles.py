@@ -299,3 +299,33 @@ def test_frequent_keys_are_summed_like_others(spark):
     want = [("a", "T", 3), ("a", "a", 0), ("a", "b", 0), ("c", "T", 20), ("c", "U", 8), ("c", "c", 0)]
     for limit in (0, 1, 9):
         assert sorted(map(tuple, unify_profiles(users, components, limit).collect())) == want
+
+
+def test_finished_components_leave_the_rounds(spark):
+    from adlens.operators.components import take_leaves
+    stars = [(f"s{i}z{j}", f"s{i}") for i in range(50) for j in range(3)]
+    chain = [("c3", "c2"), ("c2", "c1"), ("c4", "c3")]
+    leaves, rest = take_leaves(spark.createDataFrame(stars + chain, "hi string, lo string"))
+    assert sorted(map(tuple, rest.collect())) == [("c2", "c1"), ("c3", "c2")]
+    assert sorted(map(tuple, leaves.collect())) == sorted([*stars, ("c4", "c3")])
+
+
+def test_components_are_known_where_users_are_summed(spark, sf_small, tmp_out):
+    profiles.build_unified_profiles(spark, sf_small, tmp_out)
+    users = spark.read.parquet(f"{tmp_out}/user_profiles")
+    labels = spark.read.parquet(f"{tmp_out}/components").withColumnRenamed("id", "user_id")
+    assert_same_rows(users.select("user_id", "component").distinct(),
+                     labels.join(users, "user_id", "left_semi").select(
+                         "user_id", "component").toPandas())
+
+
+def test_labels_reach_frequent_keys_too(spark):
+    from adlens.operators.profiles import frequent_keys, sum_gathered
+    users = spark.createDataFrame([("a", "T", 1), ("c", "T", 4), ("c", "T", 16), ("b", "U", 2)],
+                                  "user_id string, tag string, weight long")
+    labels = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "c")],
+                                   "user_id string, component string")
+    for limit in (0, 1, 9):
+        got = sum_gathered(users, "user_id", frequent_keys(users, "user_id", limit), labels=labels)
+        assert sorted(map(tuple, got.select("user_id", "component", "tag", "weight").collect())) == [
+            ("a", "a", "T", 1), ("b", "a", "U", 2), ("c", "c", "T", 20)]
