@@ -42,7 +42,9 @@ def sum_gathered(rows: DataFrame, key: str, frequent: DataFrame,
     if frequent.isEmpty():
         profiles = summed(rows.repartition(key), labels)
     else:
-        # Few keys are frequent, so their labels fit into every task.
+        # Few keys are frequent, so they and their labels fit into every task, and no row
+        # is shuffled to tell whether its key is one of them.
+        frequent = F.broadcast(frequent)
         few = None if labels is None else F.broadcast(labels.join(frequent, key, "left_semi"))
         profiles = summed(rows.join(frequent, key, "left_anti").repartition(key),
                           labels).unionByName(

@@ -329,3 +329,20 @@ def test_labels_reach_frequent_keys_too(spark):
         got = sum_gathered(users, "user_id", frequent_keys(users, "user_id", limit), labels=labels)
         assert sorted(map(tuple, got.select("user_id", "component", "tag", "weight").collect())) == [
             ("a", "a", "T", 1), ("b", "a", "U", 2), ("c", "c", "T", 20)]
+
+
+def test_rows_stay_where_they_are_while_frequent_keys_are_told_apart(spark, tmp_out):
+    from adlens.operators.profiles import frequent_keys, sum_gathered
+    spark.range(1000).selectExpr("concat('u', id % 300) AS user_id", "'T' AS tag",
+                                 "1L AS weight").write.parquet(f"{tmp_out}/rows")
+    rows = spark.read.parquet(f"{tmp_out}/rows")
+    frequent = frequent_keys(rows, "user_id", 3)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # as if both sides were large
+    try:
+        got = sum_gathered(rows, "user_id", frequent)
+        assert got.count() == 300 and got.agg({"weight": "sum"}).first()[0] == 1000
+        plan = got._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
