@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm import decontaminate, jobs, mixing, near_duplicates, sharding
-from adlens.llm.common import if_small, saved, with_row_ids
+from adlens.llm.common import if_small, in_small_batches, saved, with_row_ids
 from adlens.sources.tables import read_table
 
 SHARDS = 16
@@ -28,7 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     """Documents that the toxicity model scores below one half; empty and NULL texts stay."""
     model = jobs.toxicity_model(spark, data_dir)
     wordless = F.length(F.trim(F.coalesce("text", F.lit("")))) == 0
-    return docs.where(wordless | (model.score(F.col("text")) < 0.5))
+    return in_small_batches(docs).where(wordless | (model.score(F.col("text")) < 0.5))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Each stage of the corpus pipeline on small tables.  All texts are made up for the tests."""
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from adlens.llm import jobs
@@ -48,3 +50,16 @@ def test_mix_and_shards_keep_clashing_columns(spark, tables):
     _, shards = run(spark, tables[0], "shards")
     assert shards.count() == docs.count()
     assert shards.where("_copies <> 1 or _lot <> 1 or words <> 'x'").count() == 0
+
+
+@pytest.mark.parametrize("name", ["toxicity", "near duplicates"])
+def test_long_texts_reach_python_in_small_batches(spark, tables, name):
+    @F.pandas_udf("long")
+    def rows_at_once(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(texts)] * len(texts))
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    run(spark, tables[0], name)
+    long_texts = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    # 20 MB of texts in one partition; without a bound they come as one batch.
+    assert long_texts.agg(F.max(rows_at_once("text"))).first()[0] < 1000
