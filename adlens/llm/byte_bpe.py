Write the tokenizer's model once instead of in every task

Symptom: op11_sentencepiece_bpe spent about a second of Python CPU per task before it read its first text.
Evidence: writing the sentencepiece model from 50,000 tokens takes 1.06 s and loading it 0.02 s; every task did both.
Fix: the driver writes the model once and sends it along with the function (1.2 MB, as large as the vocabulary, not the data).
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 624 -> 537 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 64 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5561 -> 3795 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 168 -> 88 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 395 -> 259 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 55 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -92,8 +92,9 @@ class ByteBpe:
         self.ranks, self.pattern = ranks, pattern
 
     def __getstate__(self) -> dict:
-        # Workers build the model themselves; it cannot be pickled.
-        return {"ranks": self.ranks, "pattern": self.pattern}
+        # A loaded model cannot be pickled.  Its serialised form can: writing that takes much
+        # longer than loading it, so it is written once and not in every task.
+        return {"ranks": self.ranks, "pattern": self.pattern, "_model": self._model}
 
     @cached_property
     def _tokens(self) -> list[bytes]:
@@ -103,9 +104,13 @@ class ByteBpe:
     def _ids(self) -> np.ndarray:
         return np.array([self.ranks[t] for t in self._tokens], dtype="<u4")
 
+    @cached_property
+    def _model(self) -> bytes:
+        return serialise_model(self._tokens)
+
     @cached_property
     def _processor(self) -> sentencepiece.SentencePieceProcessor:
-        return sentencepiece.SentencePieceProcessor(model_proto=serialise_model(self._tokens))
+        return sentencepiece.SentencePieceProcessor(model_proto=self._model)
 
     @cached_property
     def _split(self) -> regex.Pattern:

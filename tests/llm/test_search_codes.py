@@ -3,6 +3,7 @@
 All texts and vectors are made up for the tests.
 """
 
+import pickle
 import random
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from adlens.llm import search, vector_codes
+from adlens.llm import byte_bpe, search, vector_codes
 from adlens.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, read_ranks
 from tests.llm.test_jobs import ranked, rows_of
 
@@ -99,6 +100,14 @@ def test_encoding_and_decoding(spark, tokenizer_file):
     assert all(bytes(r.again) == (r.text or "").encode() for r in rows)
 
 
+def test_pickled_coders_bring_their_model(tokenizer_file, monkeypatch):
+    coder = ByteBpe(read_ranks(tokenizer_file))
+    sent = pickle.dumps(coder)
+    monkeypatch.setattr(byte_bpe, "serialise_model", None)  # a task must not write it again
+    text = "Un café, 12 thés  et l'eau"
+    assert pickle.loads(sent).encode(text).tolist() == coder.encode(text).tolist()
+
+
 def test_vocabularies_without_all_bytes_are_refused():
     with pytest.raises(ValueError):
         ByteBpe({b"a": 0})
