Do less work for each text in the tokenizer

Symptom: with the model at hand, op11_sentencepiece_bpe still spent more Python CPU around sentencepiece than the encoding needs.
Evidence: every call started and ended a thread of its own, and words were encoded twice whenever the memory of encoded words was full; over 8,000 texts the encoder took 10.6 to 14.2 s of CPU, now 8.0 to 8.5 s.
Fix: one thread serves all texts of a task, known words are sorted out by a set operation before anything is encoded, and decoding joins a plain list.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 624 -> 537 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 64 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5561 -> 3795 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 168 -> 88 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 395 -> 259 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 55 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -112,6 +112,11 @@ class ByteBpe:
     def _processor(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self._model)
 
+    @cached_property
+    def _thread(self) -> sentencepiece.ThreadPool:
+        # One for all texts; otherwise every call would start and end a thread of its own.
+        return sentencepiece.ThreadPool(1)
+
     @cached_property
     def _split(self) -> regex.Pattern:
         return regex.compile(self.pattern)
@@ -134,18 +139,19 @@ class ByteBpe:
         # All at once, then cut: a call for each pre-token would cost more than its merges.
         signs = _as_characters(b"".join(data[p] for p in merged))
         found = self._processor.encode(_cut(signs, [len(data[p]) for p in merged]),
-                                       out_type=int, num_threads=1)
+                                       out_type=int, num_threads=1, thread_pool=self._thread)
         ids = self._ids[np.fromiter(chain.from_iterable(found), dtype=np.int64)].tobytes()
         return out | dict(zip(merged, _cut(ids, [4 * len(f) for f in found])))
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of the whole ``text``; none for ``None``."""
         parts, known = self._split.findall(text or ""), self._known
-        new = self._encode_new([p for p in set(parts) if p not in known])
+        new = set(parts).difference(known)
         if len(known) + len(new) > REMEMBERED:
             known.clear()
-            new = self._encode_new(list(set(parts)))
-        known.update(new)
+            new = set(parts)
+        if new:
+            known.update(self._encode_new(list(new)))
         ids = b"".join(map(known.__getitem__, parts))
         for part in new:
             if len(part) > LONGEST_REMEMBERED:
@@ -154,7 +160,7 @@ class ByteBpe:
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that ``ids`` stand for."""
-        return b"".join(self._bytes_of[np.asarray(ids, dtype=np.int64)])
+        return b"".join(self._bytes_of[np.asarray(ids, dtype=np.int64)].tolist())
 
     def encoded(self, text: Column) -> Column:
         """The ids of a text column as an array column; empty for NULL."""

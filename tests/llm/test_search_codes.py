@@ -108,6 +108,19 @@ def test_pickled_coders_bring_their_model(tokenizer_file, monkeypatch):
     assert pickle.loads(sent).encode(text).tolist() == coder.encode(text).tolist()
 
 
+def test_texts_are_encoded_once_when_the_memory_is_full(tokenizer_file, monkeypatch):
+    coder, roomy = (ByteBpe(read_ranks(tokenizer_file)) for _ in range(2))
+    long = " " + "x" * 99  # too long to be remembered
+    texts = ["one two three", "two four five six", None, "", "six" + long, "six" + long]
+    want = [roomy.encode(t).tolist() for t in texts]
+    asked, encode_new = [], coder._encode_new
+    coder._encode_new = lambda parts: asked.append(sorted(parts)) or encode_new(parts)
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 5)
+    assert [coder.encode(t).tolist() for t in texts] == want
+    assert asked == [[" three", " two", "one"], [" five", " four", " six", "two"],
+                     [long, "six"], [long]]
+
+
 def test_vocabularies_without_all_bytes_are_refused():
     with pytest.raises(ValueError):
         ByteBpe({b"a": 0})
