@@ -43,6 +43,9 @@ CARRIER_OTHER = "D00030004"
 
 KEYWORD_MIN, KEYWORD_MAX = 3, 8
 KEYWORD_FAMILY = "K"
+# Families made from an event as logged, and those that need what ``enrich_for_tags`` adds.
+LOG_FAMILIES = ("LC", "CN", "D", KEYWORD_FAMILY, "Z")
+LOOKUP_FAMILIES = ("APP", "BA")
 
 TAG_TYPE = "array<struct<tag:string,weight:int>>"
 
@@ -160,13 +163,17 @@ def all_tag_families(extra: Sequence[Column] = ()) -> list[tuple[str, Column]]:
 
 def event_tag_rows(enriched: DataFrame, stopwords: DataFrame,
                    keep: Sequence[str] = ("sessionid",),
-                   extra: Sequence[Column] = ()) -> DataFrame:
+                   extra: Sequence[Column] = (), without: Sequence[str] = ()) -> DataFrame:
     """All tags of every event as ``(keep..., tag, weight)`` rows, repeats kept.
 
-    ``enriched`` comes from ``enrich_for_tags``.  ``extra`` adds user-defined
+    ``enriched`` comes from ``enrich_for_tags``; events as logged will do
+    ``without`` the ``LOOKUP_FAMILIES``.  ``extra`` adds user-defined
     families: ``Column`` expressions of type
     ``array<struct<tag string, weight int>>`` over the event row.
     """
-    tagged = F.concat(*[_marked(fam, mark) for mark, fam in all_tag_families(extra)])
+    tagged = F.concat(*[_marked(fam, mark) for mark, fam in all_tag_families(extra)
+                        if mark not in without])
     rows = enriched.select(*keep, F.inline(tagged))
+    if KEYWORD_FAMILY in without:
+        return rows.drop("_family")
     return drop_stopword_tags(rows, stopwords)

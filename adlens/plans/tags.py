@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators.lookups import backfill_app_name
-from adlens.operators.tags import (ad_space_tags, app_tags, channel_tags, device_tags,
-                                   enrich_for_tags, event_tag_rows, family_rows,
-                                   keyword_tag_rows, region_tags, tag, tags_of)
+from adlens.operators.tags import (LOG_FAMILIES, LOOKUP_FAMILIES, ad_space_tags, app_tags,
+                                   channel_tags, device_tags, enrich_for_tags, event_tag_rows,
+                                   family_rows, keyword_tag_rows, region_tags, tag, tags_of)
 from adlens.plans.lookups import app_dictionary, stop_list
 from adlens.plans.profiles import (FIRST_ID_SQL, USER_PROFILES_SQL, unified_profiles,
                                    user_profiles, write_components)
@@ -111,12 +111,18 @@ def tag_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_tags(spark: SparkSession, data_dir: str, extra: Sequence[Column] = (),
                cells: DataFrame | None = None) -> DataFrame:
-    """All seven tag families of every event (plus ``extra`` families), repeats kept."""
-    enriched = enrich_for_tags(_events(spark, data_dir), app_dictionary(spark, data_dir),
+    """All seven tag families of every event (plus ``extra`` families), repeats kept.
+
+    Lookups too large to broadcast have events shuffled to them.  So the families
+    that need no lookup are made in a pass of their own, and only the few columns
+    that the others read are shuffled.
+    """
+    events, stop_words = _events(spark, data_dir), stop_list(spark, data_dir)
+    enriched = enrich_for_tags(events, app_dictionary(spark, data_dir),
                                cells if cells is not None
                                else read_table(spark, data_dir, GEO_CELLS))
-    return event_tag_rows(enriched, stop_list(spark, data_dir),
-                          extra=extra)
+    return (event_tag_rows(events, stop_words, without=LOOKUP_FAMILIES)
+            .unionByName(event_tag_rows(enriched, stop_words, extra=extra, without=LOG_FAMILIES)))
 
 
 # An example user-defined family: the hour of day the event was requested

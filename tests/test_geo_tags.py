@@ -143,6 +143,40 @@ def test_event_tags_is_union_of_families(spark, sf_small):
     assert per_event.where(F.col("count") < 7).count() == 0
 
 
+EVENT_COLUMNS = """sessionid string, appid string, appname string, long string, lat string,
+    provincename string, cityname string, ispname string, networkmannername string,
+    keywords string, adspacetypename string, adspacetype int, adplatformproviderid int, client int"""
+
+
+def test_event_tags_of_odd_events(spark, tmp_out):
+    # Events, apps and areas made up for this test: NULLs, empty texts and repeated ids.
+    full = ("s1", "a1", "", "116.3", "39.9", "P", "C", "移动", "4G", "abc|stop|abc||ab",
+            "banner", 3, 7, 1)
+    events = [full, full, ("s2", "a9", *[""] * 8, "", 0, 0, 0), ("s3", None, *[None] * 12),
+              (None, "a1", "Own", "x", "39.9", *full[5:])]
+    cell = brute_geohash("116.3", "39.9")
+    lines = ["\t".join(["0", name, "2", "3", "a1"]) for name in ("Old", "New")] + ["short", None]
+    for name, rows, schema in [
+            ("ad_events", events, EVENT_COLUMNS),
+            ("app_dict_lines", list(enumerate(lines)), "line_no long, line string"),
+            ("geo_cells", [(cell, "East,,West"), (None, "Lost")], "geohash string, areas string"),
+            ("stop_words", [("stop",), ("stop",), (None,)], "word string")]:
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_out}/{name}.parquet")
+    got = sorted(map(str, tags.event_tags(spark, tmp_out, [tags.tags_of(
+        F.when(F.col("areas").isNotNull(), tags.tag(F.col("app_name"), 2)))]).collect()))
+    table = {name: spark.read.parquet(f"{tmp_out}/{name}.parquet")
+             for name in ("ad_events", "geo_cells", "stop_words")}
+    enriched = tags.enrich_for_tags(table["ad_events"], tags.app_dictionary(spark, tmp_out),
+                                    table["geo_cells"])
+    one_pass = tags.event_tag_rows(enriched, table["stop_words"], extra=[tags.tags_of(
+        F.when(F.col("areas").isNotNull(), tags.tag(F.col("app_name"), 2)))])
+    assert got == sorted(map(str, one_pass.collect()))
+    assert got.count("Row(sessionid='s1', tag='Kabc', weight=1)") == 4
+    assert got.count("Row(sessionid='s1', tag='New', weight=2)") == 2
+    assert got.count("Row(sessionid='s1', tag='West', weight=1)") == 2
+    assert not any("Kstop" in row for row in got)
+
+
 def test_custom_family_reaches_the_profiles(spark, sf_small, tmp_out):
     from adlens.functions.ids import is_identified, primary_user_id
     from adlens.plans import profiles

@@ -52,6 +52,16 @@ def test_lookups_are_broadcast_and_python_free(spark, sf_small):
         assert "title" not in schema and "uuid" not in schema
 
 
+def test_lookups_too_large_to_broadcast_shuffle_few_columns(spark, sf_small):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_text(tags.event_tags(session, sf_small))
+    shuffled = re.findall(r"^\(\d+\) Exchange *\nInput \[\d+\]: (.*)$", plan, re.M)
+    assert any("appid" in columns for columns in shuffled)
+    for columns in shuffled:
+        assert "keywords" not in columns and "cityname" not in columns
+
+
 def test_geohash_key_is_not_pushed_into_scans(spark, sf_small):
     plan = plan_text(geo.lookup_business_area(spark, sf_small))
     scans = plan.split("Scan parquet ")[1:]
